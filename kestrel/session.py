@@ -7,6 +7,7 @@ so a lost executor can always re-read what an earlier stage wrote.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,10 +37,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written intermediate tables."""
+    """The cluster's shared folder for checkpoints and written intermediate tables.
+
+    Taken from ``spark.checkpoint.dir``. A single-machine (``local``) session without that
+    setting gets a fresh folder of its own under the system temporary folder; on a cluster
+    the setting is required, because a machine-local folder is not visible to executors.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="kestrel-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach")

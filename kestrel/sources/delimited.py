@@ -43,13 +43,14 @@ def strict_timestamp(col: Column) -> Column:
 
 
 def split_fields(lines: DataFrame, fields: list[tuple[str, str]], sep: str,
-                 line_col: str = "line", count_name: str | None = "n_fields") -> DataFrame:
+                 line_col: str = "line", count_name: str | None = "n_fields",
+                 keep: list[str] | None = None) -> DataFrame:
     """Split each line at every literal ``sep`` and type the pieces by position.
 
     A piece beyond the line's length is NULL and pieces past the declared fields are
     ignored. ``count_name`` receives the number of pieces (an empty line has 1; trailing
     empty pieces count). Numbers follow :func:`strict_double`; bad values become NULL
-    instead of failing the job.
+    instead of failing the job. Columns named in ``keep`` are carried along.
     """
     parts = F.split(F.col(line_col), _literal_regex(sep), -1)
     cols = []
@@ -68,7 +69,7 @@ def split_fields(lines: DataFrame, fields: list[tuple[str, str]], sep: str,
         cols.append(value.cast(kind if kind != "long" else "bigint").alias(name))
     if count_name:
         cols.append(F.size(parts).cast("int").alias(count_name))
-    return lines.select(*cols)
+    return lines.select(*cols, *[F.col(c) for c in (keep or [])])
 
 
 def _literal_regex(sep: str) -> str:
@@ -83,7 +84,8 @@ def scan_delimited(spark: SparkSession, path: str, sep: str,
                         fields, sep, "line", count_name)
 
 
-def parse_trip_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_trip_lines(lines: DataFrame, line_col: str = "line",
+                     keep: list[str] | None = None) -> DataFrame:
     """Raw comma-separated trip lines to the 17 typed trip fields plus ``n_fields``, one
     row per line, bad and repeated lines included."""
-    return split_fields(lines, TRIP_FIELDS, ",", line_col, "n_fields")
+    return split_fields(lines, TRIP_FIELDS, ",", line_col, "n_fields", keep)
