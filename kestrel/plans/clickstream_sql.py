@@ -204,3 +204,13 @@ SELECT user_id, item_id, CAST(category_id AS DOUBLE) AS category_num, CAST(hour(
        CAST(CASE WHEN behavior = 'pv' THEN 0 WHEN behavior IN ('fav', 'cart', 'buy') THEN 1 END AS INTEGER) AS label
 FROM events
 """
+
+DAILY_TRAFFIC_SQL = PREPARED_EVENTS_CTE + """
+SELECT date, count(*) FILTER (WHERE behavior = 'pv') AS page_views, count(DISTINCT user_id) AS visitors
+FROM events GROUP BY date ORDER BY date
+"""
+
+HOURLY_BEHAVIOR_SQL = PREPARED_EVENTS_CTE + """
+SELECT date, CAST(hour(ts) AS INTEGER) AS hour, """ + BEHAVIOR_COUNTS + """
+FROM events GROUP BY 1, 2 ORDER BY 1, 2
+"""
