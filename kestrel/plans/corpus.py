@@ -354,34 +354,42 @@ def logreg_minibatch(tf: DataFrame, labels: DataFrame, n_terms: int, iters: int
     history = []
     weight_schema = StructType([StructField("term_id", IntegerType(), False),
                                 StructField("w", DoubleType(), False)])
+    # Summary rows gathered with the term gradients: residual sum, loss sum, batch size.
+    r_key, loss_key, n_key = -1, -2, -3
     for i in range(iters):
         batch_docs = sample_bernoulli(docs, batch, seed=i + 1, key_cols=["doc_id"], total=n_docs)
         wt = spark.createDataFrame([(int(t), float(v)) for t, v in enumerate(w) if v != 0.0],
                                    weight_schema)
-        batch_tf = tf_rows.join(F.broadcast(batch_docs.select("doc_id")), on="doc_id", how="left_semi")
+        batch_tf = tf_rows.join(batch_docs.select("doc_id"), on="doc_id", how="left_semi")
         margins = (batch_tf.join(F.broadcast(wt), on="term_id", how="left")
                    .groupBy("doc_id").agg(F.sum(F.col("tf") * F.coalesce(F.col("w"), F.lit(0.0))).alias("m")))
-        per_doc = (batch_docs.join(margins, on="doc_id", how="left")
-                   .select("doc_id", "y", (F.coalesce(F.col("m"), F.lit(0.0)) + F.lit(b)).alias("z")))
-        per_doc = per_doc.select(
-            "doc_id", "y", "z",
-            (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z"))) - F.col("y")).alias("r"),
-            (F.greatest(F.col("z"), F.lit(0.0)) - F.col("y") * F.col("z")
-             + F.log1p(F.exp(-F.abs(F.col("z"))))).alias("loss")).checkpoint(eager=True)
-        summary = per_doc.agg(F.count(F.lit(1)).alias("n"), F.sum("r").alias("r"),
-                              F.sum("loss").alias("loss")).collect()[0]
-        size = int(summary["n"])
+        z = F.coalesce(F.col("m"), F.lit(0.0)) + F.lit(b)
+        per_doc = batch_docs.join(margins, on="doc_id", how="left").select(
+            "doc_id",
+            (F.lit(1.0) / (F.lit(1.0) + F.exp(-z)) - F.col("y")).alias("r"),
+            (F.greatest(z, F.lit(0.0)) - F.col("y") * z + F.log1p(F.exp(-F.abs(z)))).alias("loss"))
+        term_grads = (batch_tf.join(per_doc.select("doc_id", "r"), on="doc_id", how="inner")
+                      .groupBy("term_id").agg(F.sum(F.col("r") * F.col("tf")).alias("g")))
+        sums = per_doc.agg(F.sum("r").alias("r"), F.sum("loss").alias("loss"),
+                           F.count(F.lit(1)).cast("double").alias("n"))
+        extras = sums.select(F.explode(F.array(
+            F.struct(F.lit(r_key).alias("term_id"), F.col("r").alias("g")),
+            F.struct(F.lit(loss_key).alias("term_id"), F.col("loss").alias("g")),
+            F.struct(F.lit(n_key).alias("term_id"), F.col("n").alias("g")))).alias("e")).select("e.*")
+        g = np.zeros(n_terms)
+        totals = {}
+        for row in term_grads.unionByName(extras).collect():
+            if row["term_id"] >= 0:
+                g[row["term_id"]] = row["g"]
+            else:
+                totals[row["term_id"]] = row["g"] or 0.0
+        size = int(totals.get(n_key, 0))
         if size == 0:
             history.append((i, 0, None))
             continue
-        grads = (batch_tf.join(per_doc.select("doc_id", "r"), on="doc_id", how="inner")
-                 .groupBy("term_id").agg(F.sum(F.col("r") * F.col("tf")).alias("g")).collect())
-        g = np.zeros(n_terms)
-        for row in grads:
-            g[row["term_id"]] = row["g"]
         w = w - lr * (g / size + 2 * l2 * w)
-        b = b - lr * (float(summary["r"]) / size + 2 * l2 * b)
-        cost = float(summary["loss"]) + l2 * (float(np.dot(w, w)) + b * b)
+        b = b - lr * (totals[r_key] / size + 2 * l2 * b)
+        cost = float(totals[loss_key]) + l2 * (float(np.dot(w, w)) + b * b)
         history.append((i, size, cost))
     coef_rows = [(INTERCEPT_ID, float(b))] + [(int(t), float(v)) for t, v in enumerate(w)]
     coefs = spark.createDataFrame(coef_rows, "term_id int, weight double")
