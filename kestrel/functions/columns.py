@@ -61,11 +61,14 @@ def behavior_counts(col: str = "behavior") -> list[Column]:
 _MANTISSA = (1 << 53) - 1
 
 
-def unit_hash(seed: int, *cols: Column | str) -> Column:
+def unit_hash(seed: int | Column, *cols: Column | str) -> Column:
     """A seeded value in [0, 1) computed from the row's own columns.
 
     It depends only on the seed and the values, never on partitioning or task order, so a
     sample or split drawn with it is the same on every run and after any repartitioning.
+    The seed may also be an integer column (for example a lambda variable that numbers
+    several draws at once); it hashes exactly like the same literal integer.
     """
-    hashed = F.xxhash64(F.lit(int(seed)), *[F.col(c) if isinstance(c, str) else c for c in cols])
+    seed_col = seed if isinstance(seed, Column) else F.lit(int(seed))
+    hashed = F.xxhash64(seed_col, *[F.col(c) if isinstance(c, str) else c for c in cols])
     return (hashed.bitwiseAND(F.lit(_MANTISSA))).cast("double") / F.lit(float(1 << 53))

@@ -54,6 +54,10 @@ SCORE_DECIMALS = 12
 BROADCAST_QUERY_ROWS = 1_000_000
 INTERCEPT_ID = -1
 
+# Pre-drawn classifier batches (about steps * batch size rows) up to this many rows are
+# broadcast to the TF table.
+BROADCAST_BATCH_ROWS = 2_000_000
+
 TOKEN_PATTERN = "[A-Za-z]+"
 
 
@@ -337,59 +341,77 @@ def logreg_minibatch(tf: DataFrame, labels: DataFrame, n_terms: int, iters: int
     included. An empty batch is skipped. The logged cost is the batch's summed log-loss at
     the old weights plus the L2 penalty at the new ones.
 
-    Only model-sized state reaches the driver: the per-term gradient (at most ``n_terms + 1``
-    numbers) each step. TF rows are persisted once; each step joins them with a fresh,
-    broadcast weight table, so the plan does not grow with the step count.
+    All batches are drawn in one pass before training: each document's list of steps comes
+    from the same seeded hashes a per-step sample would use, and the TF rows of the chosen
+    documents are written once under the shared folder, partitioned by step. A step then
+    reads only its own partition (about ``batch`` documents), never the whole TF table, and
+    the written batches survive a lost executor. Each batch document also gets an intercept
+    row (term -1, value 1), so one aggregation by term yields the term gradients, the
+    intercept gradient, the batch size and the batch loss.
+
+    Only model-sized state reaches the driver: at most ``n_terms + 1`` gradient rows per
+    step. The weight table broadcast to each step is bounded by the vocabulary size.
 
     Returns ``(coefficients, history)``: ``term_id, weight`` (intercept as term_id -1) and
     ``iteration, batch_docs, cost``.
     """
     spark = tf.sparkSession
-    shared_root(spark)
+    batches_path = f"{new_work_dir(spark, 'logreg-batches')}/batches"
     docs = labels.select("doc_id", F.col("label").cast("double").alias("y")).checkpoint(eager=True)
-    tf_rows = tf.select("doc_id", "term_id", "tf").checkpoint(eager=True)
     n_docs = docs.count()
+    p = min(1.0, float(batch) / n_docs) if n_docs else 0.0
+    batches = None
+    if iters > 0 and n_docs:
+        steps = F.filter(F.sequence(F.lit(0), F.lit(iters - 1)),
+                         lambda i: unit_hash(i + 1, "doc_id") < F.lit(p))
+        members = docs.select("doc_id", "y", F.explode(steps).alias("step")).checkpoint(eager=True)
+        # About iters * batch rows: broadcast when within the bound, else a shuffled join.
+        member_rows = members.count()
+        chosen = F.broadcast(members) if member_rows <= BROADCAST_BATCH_ROWS else members
+        term_rows = tf.select("doc_id", "term_id", "tf").join(chosen, on="doc_id", how="inner")
+        intercept_rows = members.select("doc_id", F.lit(INTERCEPT_ID).cast(tf.schema["term_id"].dataType)
+                                        .alias("term_id"), F.lit(1.0).alias("tf"), "y", "step")
+        if member_rows:
+            (term_rows.select("doc_id", "term_id", "tf", "y", "step").unionByName(intercept_rows)
+             .repartition("step", "doc_id").write.partitionBy("step").parquet(batches_path))
+            batches = spark.read.parquet(batches_path)
+
     w = np.zeros(n_terms)
     b = 0.0
     history = []
     weight_schema = StructType([StructField("term_id", IntegerType(), False),
                                 StructField("w", DoubleType(), False)])
-    # Summary rows gathered with the term gradients: residual sum, loss sum, batch size.
-    r_key, loss_key, n_key = -1, -2, -3
+    by_doc = Window.partitionBy("doc_id")
     for i in range(iters):
-        batch_docs = sample_bernoulli(docs, batch, seed=i + 1, key_cols=["doc_id"], total=n_docs)
-        wt = spark.createDataFrame([(int(t), float(v)) for t, v in enumerate(w) if v != 0.0],
-                                   weight_schema)
-        batch_tf = tf_rows.join(batch_docs.select("doc_id"), on="doc_id", how="left_semi")
-        margins = (batch_tf.join(F.broadcast(wt), on="term_id", how="left")
-                   .groupBy("doc_id").agg(F.sum(F.col("tf") * F.coalesce(F.col("w"), F.lit(0.0))).alias("m")))
-        z = F.coalesce(F.col("m"), F.lit(0.0)) + F.lit(b)
-        per_doc = batch_docs.join(margins, on="doc_id", how="left").select(
-            "doc_id",
-            (F.lit(1.0) / (F.lit(1.0) + F.exp(-z)) - F.col("y")).alias("r"),
-            (F.greatest(z, F.lit(0.0)) - F.col("y") * z + F.log1p(F.exp(-F.abs(z)))).alias("loss"))
-        term_grads = (batch_tf.join(per_doc.select("doc_id", "r"), on="doc_id", how="inner")
-                      .groupBy("term_id").agg(F.sum(F.col("r") * F.col("tf")).alias("g")))
-        sums = per_doc.agg(F.sum("r").alias("r"), F.sum("loss").alias("loss"),
-                           F.count(F.lit(1)).cast("double").alias("n"))
-        extras = sums.select(F.explode(F.array(
-            F.struct(F.lit(r_key).alias("term_id"), F.col("r").alias("g")),
-            F.struct(F.lit(loss_key).alias("term_id"), F.col("loss").alias("g")),
-            F.struct(F.lit(n_key).alias("term_id"), F.col("n").alias("g")))).alias("e")).select("e.*")
+        if batches is None:
+            history.append((i, 0, None))
+            continue
+        weights = [(INTERCEPT_ID, float(b))] + [(int(t), float(v)) for t, v in enumerate(w) if v != 0.0]
+        wt = spark.createDataFrame(weights, weight_schema)
+        rows = (batches.where(F.col("step") == i)
+                .join(F.broadcast(wt), on="term_id", how="left")
+                .withColumn("z", F.sum(F.col("tf") * F.coalesce(F.col("w"), F.lit(0.0))).over(by_doc)))
+        z = F.col("z")
+        r = F.lit(1.0) / (F.lit(1.0) + F.exp(-z)) - F.col("y")
+        loss = F.greatest(z, F.lit(0.0)) - F.col("y") * z + F.log1p(F.exp(-F.abs(z)))
+        is_intercept = F.col("term_id") == INTERCEPT_ID
+        grads = rows.groupBy("term_id").agg(
+            F.sum(r * F.col("tf")).alias("g"),
+            F.sum(F.when(is_intercept, loss)).alias("loss"),
+            F.count(F.lit(1)).alias("n")).collect()
         g = np.zeros(n_terms)
-        totals = {}
-        for row in term_grads.unionByName(extras).collect():
-            if row["term_id"] >= 0:
-                g[row["term_id"]] = row["g"]
+        size, g_b, batch_loss = 0, 0.0, 0.0
+        for row in grads:
+            if row["term_id"] == INTERCEPT_ID:
+                size, g_b, batch_loss = int(row["n"]), float(row["g"]), float(row["loss"])
             else:
-                totals[row["term_id"]] = row["g"] or 0.0
-        size = int(totals.get(n_key, 0))
+                g[row["term_id"]] = row["g"]
         if size == 0:
             history.append((i, 0, None))
             continue
         w = w - lr * (g / size + 2 * l2 * w)
-        b = b - lr * (totals[r_key] / size + 2 * l2 * b)
-        cost = float(totals[loss_key]) + l2 * (float(np.dot(w, w)) + b * b)
+        b = b - lr * (g_b / size + 2 * l2 * b)
+        cost = batch_loss + l2 * (float(np.dot(w, w)) + b * b)
         history.append((i, size, cost))
     coef_rows = [(INTERCEPT_ID, float(b))] + [(int(t), float(v)) for t, v in enumerate(w)]
     coefs = spark.createDataFrame(coef_rows, "term_id int, weight double")

@@ -99,6 +99,44 @@ def test_one_training_step_matches_numpy(spark):
     assert math.isclose(h.cost, 4 * math.log(2) + 0.001 * (float(w @ w) + b * b))
 
 
+def test_training_batches_follow_per_step_samples_and_numpy(spark):
+    # Forty documents, batches of about ten: each step's batch must be exactly the Bernoulli
+    # sample with seed step + 1, and the weights must follow a plain NumPy run over them.
+    ids = [f"AU{i}" if i % 3 == 0 else f"d{i}" for i in range(40)]
+    rng = np.random.default_rng(5)
+    x = np.zeros((40, 4))
+    tf_rows = []
+    for i in range(40):
+        for t in rng.choice(4, size=int(rng.integers(0, 4)), replace=False):
+            x[i, t] = float(rng.integers(1, 4))
+        if x[i].sum():
+            x[i] /= x[i].sum()
+        tf_rows += [(ids[i], int(t), float(x[i, t])) for t in range(4) if x[i, t]]
+    y = np.array([1.0 if d.startswith("AU") else 0.0 for d in ids])
+    tf = spark.createDataFrame(tf_rows, "doc_id string, term_id int, tf double")
+    labels = spark.createDataFrame([(d, int(v)) for d, v in zip(ids, y)], "doc_id string, label int")
+    coefs, history = cp.logreg_minibatch(tf, labels, n_terms=4, iters=4, lr=2.0, l2=0.01, batch=10)
+
+    w, b = np.zeros(4), 0.0
+    hist = history.orderBy("iteration").collect()
+    for i in range(4):
+        chosen = {r.doc_id for r in cp.sample_bernoulli(labels, 10, seed=i + 1, key_cols=["doc_id"]).collect()}
+        rows = [k for k, d in enumerate(ids) if d in chosen]
+        assert hist[i].batch_docs == len(rows)
+        if not rows:
+            assert hist[i].cost is None
+            continue
+        z = x[rows] @ w + b
+        r = 1 / (1 + np.exp(-z)) - y[rows]
+        loss = float(np.sum(np.logaddexp(0, z) - y[rows] * z))
+        w = w - 2.0 * (x[rows].T @ r / len(rows) + 2 * 0.01 * w)
+        b = b - 2.0 * (r.sum() / len(rows) + 2 * 0.01 * b)
+        assert math.isclose(hist[i].cost, loss + 0.01 * (float(w @ w) + b * b), rel_tol=1e-9)
+    got = {row.term_id: row.weight for row in coefs.collect()}
+    assert all(math.isclose(got[t], w[t], rel_tol=1e-9, abs_tol=1e-12) for t in range(4))
+    assert math.isclose(got[cp.INTERCEPT_ID], b, rel_tol=1e-9, abs_tol=1e-12)
+
+
 def test_confusion_counts_sum_to_rows(spark):
     preds = spark.createDataFrame([(1, 1), (1, 0), (0, 1), (0, 0), (0, 0)], "label int, prediction int")
     r = cp.confusion_f1(preds).collect()[0]
