@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The four shop behaviours, in funnel order: view, favourite, add to cart, purchase.
@@ -35,6 +35,10 @@ def epoch_to_wall_clock(epoch: Column | str, tz: str) -> Column:
     session time zone, and is then moved to ``tz`` with its full offset rules.
     """
     seconds = F.col(epoch) if isinstance(epoch, str) else epoch
+    if _session_zone_is_utc():
+        # Shift the instant to the zone's wall clock and read it back in UTC, which the
+        # session zone is here: several times cheaper per row than the general form below.
+        return F.from_utc_timestamp(F.timestamp_seconds(seconds), tz).cast("timestamp_ntz")
     utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), seconds)
     if tz.upper() in ("UTC", "Z", "+00:00"):
@@ -42,6 +46,14 @@ def epoch_to_wall_clock(epoch: Column | str, tz: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
+def _session_zone_is_utc() -> bool:
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    zone = spark.conf.get("spark.sql.session.timeZone", "") or ""
+    return zone.upper() in ("UTC", "ETC/UTC", "GMT", "Z", "+00:00")
+
+
 def wall_clock_to_epoch_bounds(start: str, end: str) -> tuple[int, int]:
     """Epoch bounds that surely contain every instant whose wall clock, in any zone, lies in
     ``[start, end)``. Used as a pushed-down pre-filter before the exact wall-clock filter;

@@ -121,6 +121,19 @@ def vocabulary(words: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
     return top.select("word", (F.row_number().over(w) - 1).cast("int").alias("term_id"), "n")
 
 
+def vocabulary_ends(vocab: DataFrame, head: int = 10, tail: int = 20) -> DataFrame:
+    """The two ends of a numbered vocabulary, to check where its size cap cut: the ``head``
+    most frequent words (``list = 'top'``) and the ``tail`` least frequent kept words
+    (``list = 'last'``), as ``list, term_id, word, n``. In a vocabulary shorter than
+    ``head + tail`` a word may stand in both lists. The vocabulary is bounded by its size
+    cap, so counting it is cheap."""
+    size = vocab.count()
+    top = vocab.where(F.col("term_id") < head).select(F.lit("top").alias("list"), "term_id", "word", "n")
+    last = vocab.where(F.col("term_id") >= size - tail).select(
+        F.lit("last").alias("list"), "term_id", "word", "n")
+    return top.unionByName(last)
+
+
 def encode_tokens(counts: DataFrame, vocab: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Map words to vocabulary positions, dropping unknown words: ``<id_col>, term_id, n``.
     The vocabulary is bounded by its size parameter and is broadcast."""
@@ -207,7 +220,16 @@ def _pad_with_smallest(scored: DataFrame, query_ids: DataFrame, candidates: Data
             .agg(F.max("score").alias("score")))
 
 
+def _by_document(doc_weights: DataFrame) -> DataFrame:
+    """Document vectors clustered by document: one shuffle of the vectors, after which a
+    document's (query, document) scores are complete inside its task, so neither the scores
+    nor the norms are shuffled again."""
+    return doc_weights.repartition("doc_id")
+
+
 def _dot_scores(query_weights: DataFrame, doc_weights: DataFrame) -> DataFrame:
+    """``query_id, doc_id, score`` for every pair sharing a term. With ``doc_weights``
+    clustered by document the sum needs no shuffle."""
     q = _query_side(query_weights.select("query_id", "term_id", F.col("weight").alias("qw")))
     return (doc_weights.join(q, on="term_id", how="inner")
             .groupBy("query_id", "doc_id")
@@ -224,24 +246,28 @@ def similar_documents(query_weights: DataFrame, doc_weights: DataFrame, k: int =
     """
     if metric not in ("dot", "cosine"):
         raise ValueError(f"unknown metric {metric!r}")
-    docs = doc_weights
+    docs = _by_document(doc_weights)
     scores = _dot_scores(query_weights, docs)
     candidates = docs.select("doc_id").distinct()
     if metric == "cosine":
         dnorm = docs.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("dn"))
-        qnorm = query_weights.groupBy("query_id").agg(
-            F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("qn"))
+        qnorm = _query_side(query_weights.groupBy("query_id").agg(
+            F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("qn")))
         candidates = dnorm.where(F.col("dn") > 0).select("doc_id")
         scores = (scores.join(dnorm.where(F.col("dn") > 0), on="doc_id", how="inner")
-                  .join(F.broadcast(qnorm), on="query_id", how="inner")
+                  .join(qnorm, on="query_id", how="inner")
                   .select("query_id", "doc_id",
                           F.when(F.col("qn") > 0, F.col("score") / (F.col("qn") * F.col("dn")))
                           .otherwise(F.lit(0.0)).alias("score")))
     scores = scores.withColumn("score", F.round("score", SCORE_DECIMALS))
+    order = [F.col("score").desc(), F.col("doc_id").asc()]
+    # Scores are never negative, so padding (score 0) can only fill places the k best
+    # positive scores leave open: cutting to k per query before padding changes nothing,
+    # and the cut runs inside each task before the shuffle by query.
+    best = top_k_per_group(scores, ["query_id"], order, k, name="__r").drop("__r")
     query_ids = query_weights.select("query_id").distinct()
-    padded = _pad_with_smallest(scores, query_ids, candidates, ["doc_id"], k)
-    ranked = top_k_per_group(padded, ["query_id"], [F.col("score").desc(), F.col("doc_id").asc()],
-                             k, name="rank")
+    padded = _pad_with_smallest(best, query_ids, candidates, ["doc_id"], k)
+    ranked = top_k_per_group(padded, ["query_id"], order, k, name="rank")
     return ranked.select("query_id", F.col("rank").cast("int"), "doc_id", "score")
 
 
@@ -262,12 +288,14 @@ def knn_neighbors(query_weights: DataFrame, doc_weights: DataFrame, links: DataF
     """
     valid = existing_links(links, doc_ids)
     linked_docs = valid.select("doc_id").distinct()
-    scores = (_dot_scores(query_weights, doc_weights).join(linked_docs, on="doc_id", how="left_semi")
-              .withColumn("score", F.round("score", SCORE_DECIMALS)))
+    docs = _by_document(doc_weights).join(linked_docs, on="doc_id", how="left_semi")
+    scores = _dot_scores(query_weights, docs).withColumn("score", F.round("score", SCORE_DECIMALS))
+    order = [F.col("score").desc(), F.col("doc_id").asc()]
+    # As in similar_documents: cut to k documents per query inside each task, then pad.
+    best = top_k_per_group(scores, ["query_id"], order, k, "__r").drop("__r")
     query_ids = query_weights.select("query_id").distinct()
-    docs_padded = _pad_with_smallest(scores, query_ids, linked_docs, ["doc_id"], k)
-    top_docs = top_k_per_group(docs_padded, ["query_id"],
-                               [F.col("score").desc(), F.col("doc_id").asc()], k, "__r")
+    docs_padded = _pad_with_smallest(best, query_ids, linked_docs, ["doc_id"], k)
+    top_docs = top_k_per_group(docs_padded, ["query_id"], order, k, "__r")
     with_links = top_docs.drop("__r").join(valid, on="doc_id", how="inner")
     ranked = top_k_per_group(with_links, ["query_id"],
                              [F.col("score").desc(), F.col("doc_id").asc(), F.col("category").asc()],
@@ -492,6 +520,11 @@ def vocabulary_job(spark, data_dir):
     return vocabulary(word_counts(term_counts(_docs(spark, data_dir))))
 
 
+def vocabulary_ends_job(spark, data_dir):
+    """The ten most frequent and the twenty least frequent words of the vocabulary."""
+    return vocabulary_ends(vocabulary(word_counts(term_counts(_docs(spark, data_dir)))))
+
+
 def encode_tokens_job(spark, data_dir):
     """Vocabulary term counts per document."""
     docs = _docs(spark, data_dir)

@@ -51,6 +51,12 @@ WITH l AS (
 SCAN_DOCUMENTS_SQL = CORPUS_CTE + "SELECT doc_id, text FROM docs"
 WORD_COUNTS_SQL = CORPUS_CTE + "SELECT word, CAST(n AS BIGINT) AS n FROM words"
 VOCABULARY_SQL = CORPUS_CTE + "SELECT word, term_id, CAST(n AS BIGINT) AS n FROM vocab ORDER BY term_id"
+VOCABULARY_ENDS_SQL = CORPUS_CTE + """
+SELECT 'top' AS list, term_id, word, CAST(n AS BIGINT) AS n FROM vocab WHERE term_id < 10
+UNION ALL
+SELECT 'last' AS list, term_id, word, CAST(n AS BIGINT) AS n FROM vocab
+WHERE term_id >= (SELECT count(*) FROM vocab) - 20
+"""
 ENCODE_TOKENS_SQL = CORPUS_CTE + "SELECT doc_id, term_id, n FROM encoded"
 TERM_FREQUENCY_SQL = CORPUS_CTE + "SELECT doc_id, term_id, tf FROM tf"
 TERM_PRESENCE_SQL = CORPUS_CTE + "SELECT doc_id, term_id, 1 AS present FROM encoded"

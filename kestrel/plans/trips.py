@@ -26,7 +26,7 @@ import math
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from kestrel.operators.ranking import top_k
 from kestrel.session import new_work_dir
@@ -321,6 +321,39 @@ def gd_linear_multi(df: DataFrame, xs: list[str] | None = None, y: str = "total_
     return gd_linear(df, xs or MULTI_FEATURES, y, names or MULTI_NAMES, lr, iters, grow)
 
 
+def ols_multi(df: DataFrame, xs: list[str] | None = None, y: str = "total_amount",
+              names: list[str] | None = None) -> DataFrame:
+    """Exact least-squares fit of ``y`` on several features, the optimum the multi-feature
+    descent is heading for: ``<names...>, b, n, r2`` in one row.
+
+    Solved from the same single moment aggregation the descent uses (centred scatter
+    matrix), so the data is read once however many features there are. Rows with a NULL
+    feature or target are skipped. Coefficients are NULL when the features are collinear
+    (or constant) or there are too few rows; ``r2`` is NULL when the target is constant.
+    """
+    xs = xs or MULTI_FEATURES
+    names = names or MULTI_NAMES
+    spark = df.sparkSession
+    usable = df.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in xs + [y])))
+    stats = moments(usable, xs, y)
+    d = len(xs)
+    n = stats["n"]
+    sxx = stats["scatter"][:d, :d]
+    sxy = stats["scatter"][:d, d]
+    syy = float(stats["scatter"][d, d])
+    coefs, b, r2 = [None] * d, None, None
+    if n > d and np.linalg.matrix_rank(sxx) == d:
+        w = np.linalg.solve(sxx, sxy)
+        coefs = [float(v) for v in w]
+        b = float(stats["mean"][d] - w @ stats["mean"][:d])
+        if syy > 0:
+            r2 = float(1.0 - max(syy - float(w @ sxy), 0.0) / syy)
+    schema = StructType([StructField(nm, DoubleType(), True) for nm in names]
+                        + [StructField("b", DoubleType(), True), StructField("n", LongType(), False),
+                           StructField("r2", DoubleType(), True)])
+    return spark.createDataFrame([(*coefs, b, n, r2)], schema)
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a data folder: each reads ``taxi_trip_lines`` from ``data_dir``. Reports that are
 # delivered as text are written as one text file in a fresh folder and returned.
@@ -432,3 +465,10 @@ def gd_multi_job(spark, data_dir):
     """100-step descent fit of total on four unscaled features, history written as text."""
     return _report(spark, gd_linear_multi(clean_regression(read_trips(spark, data_dir))),
                    "total-multi-descent")
+
+
+def ols_multi_job(spark, data_dir):
+    """Exact least-squares fit of total on the four descent features over regression rows,
+    written as text."""
+    return _report(spark, ols_multi(clean_regression(read_trips(spark, data_dir))),
+                   "total-multi-ols")

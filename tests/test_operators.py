@@ -44,6 +44,29 @@ def test_epoch_to_wall_clock_uses_zone_rules(spark):
     assert utc == ["2017-11-24 16:00:00", "2017-12-03 16:00:00"]
 
 
+def test_epoch_to_wall_clock_same_under_any_session_zone(spark):
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    # Hours around the 2017 daylight-saving changes in New York, plus the Shanghai window.
+    epochs = [1489302000 + 900 * i for i in range(-8, 9)] + [1509861600 + 900 * i for i in range(-8, 9)]
+    epochs += [1511539200, 1512316800, 1]
+    df = spark.createDataFrame([(e,) for e in epochs], "epoch bigint")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/New_York", "Asia/Shanghai", "UTC"):
+            results = []
+            for session_zone in ("UTC", "America/Los_Angeles"):
+                spark.conf.set("spark.sql.session.timeZone", session_zone)
+                results.append([str(r[0]) for r in df.select(epoch_to_wall_clock("epoch", zone)).collect()])
+            expected = [dt.datetime.fromtimestamp(e, ZoneInfo(zone)).strftime("%Y-%m-%d %H:%M:%S")
+                        for e in epochs]
+            assert results[0] == expected
+            assert results[1] == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_tile_of_matches_ntile_definition(spark):
     for total in (1, 2, 4, 5, 6, 13, 39):
         for tiles in (1, 3, 5, 7):

@@ -140,3 +140,29 @@ def test_multi_descent_matches_direct_steps(spark):
     for got, exp in zip(hist, ref):
         for a, b in zip(got[1:], exp[1:]):
             assert math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_multi_ols_matches_numpy_and_flags_collinear_features(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    x = rng.uniform(1, 50, size=(60, 4))
+    y = x @ np.array([0.01, 2.5, 1.1, 0.7]) + 3.0 + rng.normal(0, 0.5, size=60)
+    rows = [tuple(float(v) for v in (*xi, yi)) for xi, yi in zip(x, y)]
+    # A row with a NULL feature is skipped.
+    rows.append((None, 1.0, 1.0, 1.0, 100.0))
+    schema = ("trip_time_in_secs double, trip_distance double, fare_amount double, "
+              "surcharge double, total_amount double")
+    got = tr.ols_multi(spark.createDataFrame(rows, schema)).collect()[0]
+    design = np.hstack([x, np.ones((60, 1))])
+    coef, *_ = np.linalg.lstsq(design, y, rcond=None)
+    fitted = [got.w_duration, got.w_distance, got.w_fare, got.w_surcharge, got.b]
+    assert all(math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9) for a, b in zip(fitted, coef))
+    resid = y - design @ coef
+    assert got.n == 60
+    assert math.isclose(got.r2, 1 - resid @ resid / ((y - y.mean()) @ (y - y.mean())), rel_tol=1e-9)
+
+    # Surcharge always twice the distance: the features are collinear, so no unique fit.
+    collinear = [(float(i), float(i % 7), float(i * 3 % 5), 2.0 * (i % 7), float(i)) for i in range(10)]
+    got = tr.ols_multi(spark.createDataFrame(collinear, schema)).collect()[0]
+    assert got.w_distance is None and got.b is None and got.n == 10
