@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from kestrel.operators.ranking import top_k
-from kestrel.session import new_work_dir
+from kestrel.session import new_work_dir, shared_root
 from kestrel.sources.delimited import parse_trip_lines
 from kestrel.sources.files import sink_text
 from kestrel.sources.tables import read_table
@@ -360,6 +360,11 @@ def ols_multi(df: DataFrame, xs: list[str] | None = None, y: str = "total_amount
 # ---------------------------------------------------------------------------------------
 
 def _report(spark: SparkSession, result: DataFrame, label: str) -> DataFrame:
+    """Write a small report (a top-k, a fit, a step history) as text and return it. The
+    result is computed once into the shared checkpoint folder, so writing the report and
+    using the returned DataFrame do not parse the trip lines twice."""
+    shared_root(spark)
+    result = result.checkpoint(eager=True)
     sink_text(result, new_work_dir(spark, label))
     return result
 

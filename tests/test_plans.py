@@ -53,3 +53,16 @@ def test_global_ranks_avoid_single_partition(spark, small_dir):
 def test_top_k_is_not_a_full_sort(spark, small_dir):
     text = plan_text(tr.top_drivers_per_minute(tr.clean_basic(tr.read_trips(spark, small_dir))))
     assert "TakeOrderedAndProject" in text
+
+
+@pytest.mark.parametrize("job", ["similar_documents_dot_job", "similar_documents_cosine_job",
+                                 "knn_neighbors_job"])
+def test_retrieval_never_shuffles_the_score_table(spark, small_dir, job):
+    import re
+
+    text = plan_text(getattr(cp, job)(spark, small_dir))
+    # Scores are summed where the document's vector lives: no shuffle by (query, document).
+    assert not re.search(r"hashpartitioning\(query_id#\d+, doc_id#\d+", text)
+    assert re.search(r"hashpartitioning\(doc_id#\d+", text)
+    # The per-query cut runs inside each task before the shuffle by query.
+    assert "WindowGroupLimit" in text
