@@ -321,6 +321,45 @@ def gd_linear_multi(df: DataFrame, xs: list[str] | None = None, y: str = "total_
     return gd_linear(df, xs or MULTI_FEATURES, y, names or MULTI_NAMES, lr, iters, grow)
 
 
+def gd_linear_multi_scaled(df: DataFrame, xs: list[str] | None = None, y: str = "total_amount",
+                           lr: float = 0.05, iters: int = 100, grow: float = 1.01,
+                           names: list[str] | None = None) -> DataFrame:
+    """Multi-feature descent on standardised features, which converges where the unscaled
+    descent overshoots: ``iteration, <names...>, b, cost``.
+
+    Each feature is centred and divided by its population standard deviation (a constant
+    feature is only centred, so its weight stays put). The descent starts from 0.1 for every
+    standardised parameter and runs exactly as :func:`descend_linear`; each history row is
+    reported in the original units (``w = w_z / sd``, ``b = b_z - sum(w_z * mean / sd)``),
+    with the cost before the step, which does not depend on the units. Like the unscaled
+    fit it reads the data once: standardising the moment summary needs no second pass.
+    """
+    xs = xs or MULTI_FEATURES
+    names = names or MULTI_NAMES
+    spark = df.sparkSession
+    usable = df.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in xs + [y])))
+    stats = moments(usable, xs, y)
+    d = len(xs)
+    n = stats["n"]
+    sd = np.sqrt(np.diag(stats["scatter"])[:d] / n) if n else np.ones(d)
+    sd = np.where(sd > 0, sd, 1.0)
+    scale = np.append(sd, 1.0)
+    z_stats = {"n": n,
+               "mean": np.append(np.zeros(d), stats["mean"][d]),
+               "scatter": stats["scatter"] / np.outer(scale, scale)}
+    history = []
+    for row in descend_linear(z_stats, lr, iters, grow):
+        w_z = np.array(row[1:1 + d])
+        b_z = row[1 + d]
+        w = w_z / sd
+        b = b_z - float(w @ stats["mean"][:d])
+        history.append((row[0], *[float(v) for v in w], float(b), row[-1]))
+    schema = StructType([StructField("iteration", IntegerType(), False)]
+                        + [StructField(nm, DoubleType(), True) for nm in names]
+                        + [StructField("b", DoubleType(), True), StructField("cost", DoubleType(), True)])
+    return spark.createDataFrame(history, schema)
+
+
 def ols_multi(df: DataFrame, xs: list[str] | None = None, y: str = "total_amount",
               names: list[str] | None = None) -> DataFrame:
     """Exact least-squares fit of ``y`` on several features, the optimum the multi-feature
@@ -477,3 +516,17 @@ def ols_multi_job(spark, data_dir):
     written as text."""
     return _report(spark, ols_multi(clean_regression(read_trips(spark, data_dir))),
                    "total-multi-ols")
+
+
+def gd_multi_scaled_job(spark, data_dir):
+    """100-step descent fit of total on the four features, standardised, over regression
+    rows; history written as text."""
+    return _report(spark, gd_linear_multi_scaled(clean_regression(read_trips(spark, data_dir))),
+                   "total-multi-descent-scaled")
+
+
+def top_taxis_by_drivers_all_lines_job(spark, data_dir):
+    """Ten cabs with the most distinct drivers over every trip line, with no validation
+    rule (the notebook form of the ranking), written as text."""
+    return _report(spark, top_taxis_by_drivers(read_trips(spark, data_dir)),
+                   "top-taxis-by-drivers-all-lines")

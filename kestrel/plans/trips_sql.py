@@ -70,6 +70,11 @@ SELECT medallion, count(DISTINCT hack_license) AS drivers FROM basic
 GROUP BY medallion ORDER BY drivers DESC, medallion ASC LIMIT 10
 """
 
+TOP_TAXIS_BY_DRIVERS_ALL_LINES_SQL = PARSED_TRIPS_CTE + """
+SELECT medallion, count(DISTINCT hack_license) AS drivers FROM trips
+GROUP BY medallion ORDER BY drivers DESC, medallion ASC LIMIT 10
+"""
+
 TOP_DRIVERS_PER_MINUTE_SQL = PARSED_TRIPS_CTE + """
 SELECT hack_license, avg(CASE WHEN trip_time_in_secs = 0 THEN 0.0
                               ELSE total_amount / (trip_time_in_secs / 60.0) END) AS mean_rate

@@ -166,3 +166,26 @@ def test_multi_ols_matches_numpy_and_flags_collinear_features(spark):
     collinear = [(float(i), float(i % 7), float(i * 3 % 5), 2.0 * (i % 7), float(i)) for i in range(10)]
     got = tr.ols_multi(spark.createDataFrame(collinear, schema)).collect()[0]
     assert got.w_distance is None and got.b is None and got.n == 10
+
+
+def test_scaled_descent_matches_direct_standardised_steps(spark):
+    import numpy as np
+
+    data = [(600.0, 2.0, 10.0, 0.5, 14.0), (1200.0, 5.5, 20.0, 1.0, 27.5), (300.0, 1.0, 6.0, 0.0, 7.5),
+            (900.0, 3.0, 13.0, 0.5, 17.0), (1500.0, 7.0, 26.0, 1.0, 33.0), (450.0, 1.5, 8.0, 0.5, 10.5)]
+    df = spark.createDataFrame(data, "trip_time_in_secs double, trip_distance double, fare_amount double, "
+                                     "surcharge double, total_amount double")
+    hist = [tuple(r) for r in tr.gd_linear_multi_scaled(df, iters=60).orderBy("iteration").collect()]
+    x = np.array([r[:4] for r in data])
+    y = np.array([r[4] for r in data])
+    mean, sd = x.mean(axis=0), x.std(axis=0)
+    z = (x - mean) / sd
+    ref = _direct_history([(tuple(zi), yi) for zi, yi in zip(z, y)], 0.05, 60, 1.01)
+    for got, exp in zip(hist, ref):
+        w_z = np.array(exp[1:5])
+        w = w_z / sd
+        b = exp[5] - float(w @ mean)
+        for a, e in zip(got[1:], [*w, b, exp[6]]):
+            assert math.isclose(a, e, rel_tol=1e-6, abs_tol=1e-9)
+    costs = [h[-1] for h in hist]
+    assert costs[-1] < costs[0] / 10
