@@ -17,8 +17,6 @@ also pushed to the Parquet scan as a widened epoch range.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType, TimestampNTZType, DateType

@@ -17,8 +17,6 @@ Spark applies inside each map task before the shuffle.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
