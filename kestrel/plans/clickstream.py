@@ -39,7 +39,7 @@ from kestrel.session import new_work_dir
 from kestrel.sources.files import read_written_csv, sink_csv
 from kestrel.sources.tables import read_table
 
-# Defaults of the original study: shop time zone, the nine-day analysis window (end
+# Defaults: shop time zone, the nine-day analysis window (end
 # excluded), its one full Monday-to-Sunday week, the recency reference day and the size of
 # the exact sample written beside the prepared table.
 SHOP_TZ = "Asia/Shanghai"
@@ -558,7 +558,7 @@ def behavior_by_hour_job(spark, data_dir):
 
 
 def behavior_by_weekday_job(spark, data_dir):
-    """Behaviour counts per weekday of the study week."""
+    """Behaviour counts per weekday of the analysis week."""
     return behavior_by_weekday(_events(spark, data_dir))
 
 

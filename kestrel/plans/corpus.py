@@ -30,7 +30,7 @@ from kestrel.sources.files import sink_csv, sink_feature_matrix
 from kestrel.sources.tables import read_table
 from kestrel.sources.tagged_documents import parse_tagged_documents
 
-# Defaults of the original study: vocabulary size, neighbours per query, the id prefix of
+# Defaults: vocabulary size, neighbours per query, the id prefix of
 # court decisions, the keywords whose mean counts are compared between the two classes, and
 # the classifier's steps, rate, L2 weight and mini-batch size.
 VOCAB_SIZE = 20_000

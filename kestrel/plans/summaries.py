@@ -18,7 +18,7 @@ from kestrel.session import shared_root
 from kestrel.sources.files import sink_documents
 from kestrel.sources.tables import read_table
 
-# Width of the follower position buckets of the original study.
+# Width of the follower position buckets.
 BUCKET_WIDTH = 100
 # Catalogue tables up to this many rows are broadcast to rating aggregates.
 BROADCAST_CATALOGUE_ROWS = 2_000_000

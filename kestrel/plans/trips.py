@@ -527,6 +527,6 @@ def gd_multi_scaled_job(spark, data_dir):
 
 def top_taxis_by_drivers_all_lines_job(spark, data_dir):
     """Ten cabs with the most distinct drivers over every trip line, with no validation
-    rule (the notebook form of the ranking), written as text."""
+    rule, written as text."""
     return _report(spark, top_taxis_by_drivers(read_trips(spark, data_dir)),
                    "top-taxis-by-drivers-all-lines")

@@ -14,6 +14,7 @@ START = 1511539200  # 2017-11-25 00:00 in the shop's zone (UTC+8)
 DAY = 86400
 
 
+# Clickstream rows passed to this helper are made up for the tests, dirty values included.
 def raw_log(spark, rows):
     return spark.createDataFrame(rows, "user_id bigint, item_id bigint, category_id bigint, "
                                        "behavior string, epoch bigint")

@@ -15,6 +15,7 @@ def corpus_lines(spark, lines):
     return spark.createDataFrame(rows, "line string, file string, row bigint")
 
 
+# Documents built below are made up for the tests.
 def doc(doc_id, text):
     return f'<doc id="{doc_id}" url="https://example.org/{doc_id}">{text}</doc>'
 

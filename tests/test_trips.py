@@ -13,6 +13,7 @@ MED = "A" * 32
 DRV = "B" * 32
 
 
+# Trip lines below are made up for the tests, including the deliberately malformed ones.
 def line(med=MED, drv=DRV, pickup="2013-01-05 18:10:00", secs="600", dist="2.0", pay="CRD",
          fare="10.0", surcharge="1.0", tip="2.0", tolls="0.0", total="13.5", extra=None):
     fields = [med, drv, pickup, "2013-01-05 18:20:00", secs, dist, "-73.9", "40.7", "-73.9",
