@@ -592,7 +592,7 @@ def traffic_conversion_report_job(spark, data_dir):
     sink_csv(daily_unique_visitors(events), f"{work}/daily_unique_visitors", compression=None)
     report = traffic_conversion_report(events)
     sink_csv(report.coalesce(1), f"{work}/metrics", compression=None)
-    return report
+    return read_written_csv(spark, f"{work}/metrics", "metric string, value double")
 
 
 def recency_rank_job(spark, data_dir):
