@@ -39,9 +39,9 @@ from kestrel.session import new_work_dir
 from kestrel.sources.files import read_written_csv, sink_csv
 from kestrel.sources.tables import read_table
 
-# Defaults: shop time zone, the nine-day analysis window (end
-# excluded), its one full Monday-to-Sunday week, the recency reference day and the size of
-# the exact sample written beside the prepared table.
+# Defaults: shop time zone, the nine-day analysis window (end excluded), its one full
+# Monday-to-Sunday week, the recency reference day and the size of the exact sample written
+# beside the prepared table.
 SHOP_TZ = "Asia/Shanghai"
 WINDOW_START = "2017-11-25 00:00:00"
 WINDOW_END = "2017-12-04 00:00:00"

@@ -30,9 +30,9 @@ from kestrel.sources.files import sink_csv, sink_feature_matrix
 from kestrel.sources.tables import read_table
 from kestrel.sources.tagged_documents import parse_tagged_documents
 
-# Defaults: vocabulary size, neighbours per query, the id prefix of
-# court decisions, the keywords whose mean counts are compared between the two classes, and
-# the classifier's steps, rate, L2 weight and mini-batch size.
+# Defaults: vocabulary size, neighbours per query, the id prefix of court decisions, the
+# keywords whose mean counts are compared between the two classes, and the classifier's
+# steps, rate, L2 weight and mini-batch size.
 VOCAB_SIZE = 20_000
 K_NEIGHBORS = 10
 COURT_PREFIX = "AU"
@@ -519,8 +519,12 @@ def vocabulary_job(spark, data_dir):
 
 
 def vocabulary_ends_job(spark, data_dir):
-    """The ten most frequent and the twenty least frequent words of the vocabulary."""
-    return vocabulary_ends(vocabulary(word_counts(term_counts(_docs(spark, data_dir)))))
+    """The ten most frequent and the twenty least frequent words of the vocabulary. The
+    vocabulary (at most 20,000 rows) is computed once into the shared checkpoint folder, so
+    counting it and taking both ends do not tokenise the corpus three times."""
+    shared_root(spark)
+    vocab = vocabulary(word_counts(term_counts(_docs(spark, data_dir)))).checkpoint(eager=True)
+    return vocabulary_ends(vocab)
 
 
 def encode_tokens_job(spark, data_dir):
@@ -552,9 +556,7 @@ def tf_vectors_job(spark, data_dir):
     work = new_work_dir(spark, "tf-vectors")
     fitted = fit_corpus(_docs(spark, data_dir))
     vocab = fitted["vocab"].checkpoint(eager=True)
-    n_vocab = vocab.count()
-    ends = vocab.where((F.col("term_id") < 10) | (F.col("term_id") >= n_vocab - 20))
-    sink_csv(ends.orderBy("term_id").coalesce(1), f"{work}/vocabulary_ends", compression=None)
+    sink_csv(vocabulary_ends(vocab).coalesce(1), f"{work}/vocabulary_ends", compression=None)
     tf = term_frequency(encode_tokens(fitted["counts"], vocab))
     sink_feature_matrix(tf, f"{work}/vectors", "tf")
     return tf
