@@ -13,7 +13,9 @@ micro-batch). Each micro-batch is handled in ``foreachBatch``:
    dynamic partition overwrite, so a batch that is replayed after a failure rewrites exactly
    its own rows;
 4. report tables (daily traffic, hourly behaviour) are recomputed for the touched dates
-   from the prepared table and overwrite those date partitions.
+   from the rows read in step 2 plus the batch's new rows (exactly what the table now holds
+   for those dates, so the table is read once per batch) and overwrite those date
+   partitions.
 
 The stream checkpoint records which files each batch read, so a stopped job resumes with
 the next unread file; together with steps 2 and 3 every row lands exactly once. Late rows
@@ -95,6 +97,7 @@ def make_batch_handler(prepared_path: str, reports: dict[str, str] | None = None
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = _convert(distinct_rows(windowed_raw(batch, start, end, tz)), tz).persist()
+        earlier = None
         try:
             dates = [r["date"] for r in fresh.select("date").distinct().collect()]
             if not dates:
@@ -102,24 +105,30 @@ def make_batch_handler(prepared_path: str, reports: dict[str, str] | None = None
             new_rows = fresh
             if _path_exists(spark, prepared_path):
                 earlier = (spark.read.schema(PREPARED_TABLE_SCHEMA).parquet(prepared_path)
-                           .where(F.col("date").isin(dates) & (F.col("batch_id") < batch_id))
-                           .select(*KEY_COLUMNS))
-                same = [fresh[c].eqNullSafe(earlier[c]) for c in KEY_COLUMNS]
+                           .where(F.col("date").isin(dates) & (F.col("batch_id") < batch_id)))
+                if reports:
+                    # Read once: the same rows feed the anti-join and the report refresh.
+                    earlier = earlier.persist()
+                keys = earlier.select(*KEY_COLUMNS)
+                same = [fresh[c].eqNullSafe(keys[c]) for c in KEY_COLUMNS]
                 cond = same[0]
                 for c in same[1:]:
                     cond = cond & c
-                new_rows = fresh.join(earlier, on=cond, how="left_anti")
-            (new_rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                new_rows = fresh.join(keys, on=cond, how="left_anti")
+            stamped = new_rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("date", "batch_id").parquet(prepared_path))
             if reports:
-                upto = (spark.read.schema(PREPARED_TABLE_SCHEMA).parquet(prepared_path)
-                        .where(F.col("date").isin(dates) & (F.col("batch_id") <= batch_id)))
+                # The touched dates' rows up to this batch: the earlier rows plus this batch's
+                # new rows, which is what the table now holds for those dates.
+                upto = stamped if earlier is None else earlier.unionByName(stamped)
                 for name, out in reports.items():
                     (REPORTS[name](upto).write.mode("overwrite")
                      .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(out))
         finally:
             fresh.unpersist()
+            if earlier is not None:
+                earlier.unpersist()
 
     return handle
 
