@@ -641,9 +641,13 @@ def sample_bernoulli_job(spark, data_dir, expected_rows: int = BATCH_SIZE, seed:
 
 
 def _train(docs: DataFrame, iters: int = TRAIN_STEPS, lr: float = TRAIN_RATE, l2: float = TRAIN_L2):
-    fitted = fit_corpus(docs)
-    vocab = fitted["vocab"].checkpoint(eager=True)
-    tf = term_frequency(encode_tokens(fitted["counts"], vocab))
+    """Vocabulary and classifier fitted on ``docs``. The per-document word counts are
+    computed once into the shared checkpoint folder and both the vocabulary and the term
+    frequencies come from them, so the corpus text is tokenised only once."""
+    shared_root(docs.sparkSession)
+    counts = term_counts(docs).checkpoint(eager=True)
+    vocab = vocabulary(word_counts(counts)).checkpoint(eager=True)
+    tf = term_frequency(encode_tokens(counts, vocab))
     labels = label_by_prefix(docs.select("doc_id"))
     coefs, history = logreg_minibatch(tf, labels, vocab.count(), iters, lr, l2)
     return vocab, coefs, history
