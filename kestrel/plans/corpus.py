@@ -535,8 +535,9 @@ def encode_tokens_job(spark, data_dir):
 
 
 def term_frequency_job(spark, data_dir):
-    """Term frequencies per document."""
-    return fit_corpus(_docs(spark, data_dir))["tf"]
+    """Term frequencies per document (no IDF, so no document count is needed)."""
+    counts = term_counts(_docs(spark, data_dir))
+    return term_frequency(encode_tokens(counts, vocabulary(word_counts(counts))))
 
 
 def term_presence_job(spark, data_dir):
@@ -554,10 +555,10 @@ def idf_job(spark, data_dir):
 def tf_vectors_job(spark, data_dir):
     """The TF job: vocabulary ends reported, per-document TF vectors written as Parquet."""
     work = new_work_dir(spark, "tf-vectors")
-    fitted = fit_corpus(_docs(spark, data_dir))
-    vocab = fitted["vocab"].checkpoint(eager=True)
+    counts = term_counts(_docs(spark, data_dir))
+    vocab = vocabulary(word_counts(counts)).checkpoint(eager=True)
     sink_csv(vocabulary_ends(vocab).coalesce(1), f"{work}/vocabulary_ends", compression=None)
-    tf = term_frequency(encode_tokens(fitted["counts"], vocab))
+    tf = term_frequency(encode_tokens(counts, vocab))
     sink_feature_matrix(tf, f"{work}/vectors", "tf")
     return tf
 
