@@ -71,4 +71,5 @@ def block_pairs(members: DataFrame, group: list[str], rows: int) -> DataFrame:
             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
             .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-            .drop("blocks", "other"))
+            .drop("blocks", "other")
+            .repartition(*group, "low", "high"))  # else all pairs of a group share one task
