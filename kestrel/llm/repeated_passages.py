@@ -59,9 +59,12 @@ def excerpts(data: np.ndarray, offsets: np.ndarray, length: int
         yield hashes[anchor[first]], text, first + at - offsets[text], end - first - at
 
 
-def suffix_array(codes: np.ndarray, words: np.ndarray, length: int) -> np.ndarray:
+def suffix_array(codes: np.ndarray, words: np.ndarray, length: int, first: np.ndarray,
+                 last: np.ndarray) -> np.ndarray:
     """Positions of ``codes`` in the order of the text from there on, as far as ``length`` codes.
 
+    Positions from each ``first`` to its ``last`` are wanted; a few more may be in the result.
+
     Stage one sorts only the suffixes that are smaller than the one a position later. Stage two
     puts in the others: scanning the buckets of equal first codes in rising order, the suffix
     before each one found goes to the next free place of its own bucket. ``words`` holds eight
@@ -71,19 +74,24 @@ def suffix_array(codes: np.ndarray, words: np.ndarray, length: int) -> np.ndarra
     change = np.flatnonzero(codes[1:] != codes[:-1])
     following = np.searchsorted(change, np.arange(count - 1))
     later = codes[np.append(change + 1, count - 1)[following]]
-    direct = np.append(codes[:-1] < later, False)
+    direct = np.append(codes[:-1] < later, True)
     at = np.flatnonzero(direct)
+    # A suffix is put in by way of the next one that is sorted directly; nothing after is needed.
+    edges = np.zeros(count + 1, np.int64)
+    np.add.at(edges, first, 1)
+    np.add.at(edges, at[np.searchsorted(at, last)] + 1, -1)
+    wanted = np.cumsum(edges[:-1]) > 0
+    at = at[wanted[at]]
     at = at[np.lexsort([words[at + o] for o in range(0, length, 8)][::-1])]
     sorted_first = np.searchsorted(codes[at], np.arange(257))
 
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
-    waiting[codes[-1]].append(np.array([count - 1]))
     result = []
 
     def scan(found: np.ndarray) -> None:
         result.append(found)
         before = found[found > 0] - 1
-        before = before[~direct[before]]
+        before = before[wanted[before] & ~direct[before]]
         before = before[np.argsort(codes[before], kind="stable")]
         borders = np.searchsorted(codes[before], np.arange(257))
         for code in np.flatnonzero(np.diff(borders)):
@@ -104,18 +112,18 @@ def first_owners(texts: list[bytes], owners: np.ndarray, length: int) -> list[np
     words = np.zeros(len(padded) - 7, np.uint64)
     for i in range(8):
         words = words << np.uint64(8) | padded[i:i + len(words)]
-    order = suffix_array(codes, words, length)
+    sizes = np.array([len(t) + 1 for t in texts])
+    ends = np.cumsum(sizes)
+    order = suffix_array(codes, words, length, ends - sizes, ends - length - 1)
     # Neighbours whose common prefix has the full length hold the same string.
     same = np.ones(len(order) - 1, bool)
     for o in [*range(0, length - 8, 8), length - 8]:
         ahead = words[order + o]
         same &= ahead[1:] == ahead[:-1]
-    sizes = np.array([len(t) + 1 for t in texts])
     owner = np.repeat(owners, sizes)[order]
     group = np.flatnonzero(np.concatenate([[True], ~same]))
-    smallest = np.empty(len(order), np.int64)
+    smallest = np.empty(len(codes), np.int64)
     smallest[order] = np.repeat(np.minimum.reduceat(owner, group), np.diff(np.append(group, len(order))))
-    ends = np.cumsum(sizes)
     return [smallest[end - size:end - length] for end, size in zip(ends, sizes)]
 
 
@@ -164,8 +172,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                  .mapInArrow(cut_out, "key long, id long, start int, excerpt binary"), "excerpts")
     cut = cut.withColumn("digest", F.xxhash64("excerpt"))
     tasks = max(1, cut.count() // EXCERPTS)
-    owners = (cut.groupBy("key", "digest", "excerpt").agg(F.min("id").alias("owner"))
-              .groupBy(F.pmod(F.xxhash64("key"), F.lit(tasks)))
+    owners = (cut.withColumn("task", F.pmod(F.xxhash64("key"), F.lit(tasks))).repartition("task")
+              .groupBy("task", "key", "digest", "excerpt").agg(F.min("id").alias("owner")).groupBy("task")
               .applyInArrow(owned, "key long, digest long, `from` long, `to` long, owner long"))
     return (cut.drop("excerpt").join(owners, ["key", "digest"]).where("owner < id")
             .select("id", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("stop")))
@@ -196,7 +204,14 @@ def without_repeats(documents: DataFrame, length: int = 50, digests: bool = Fals
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"),
                              F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    spans = repeated_spans(texts, length).groupBy("id").agg(
+    # Of equal texts only the first takes part; the others are repeats from end to end.
+    digests_of = texts.select("id", F.octet_length("text").cast("long").alias("stop"),
+                              F.sha2(F.col("text").cast("binary"), 256).alias("digest")).where(F.col("stop") >= length)
+    first = digests_of.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    copies = stored(digests_of.join(first.where("copies > 1"), "digest").where("id > first")
+                    .select("id", F.lit(0).cast("long").alias("start"), "stop"), "copies")
+    others = texts.join(copies.select("id"), "id", "left_anti")
+    spans = repeated_spans(others, length).union(copies).groupBy("id").agg(
         F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     def trimmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
