@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The four shop behaviours, in funnel order: view, favourite, add to cart, purchase.
@@ -12,7 +12,7 @@ BEHAVIORS = ("pv", "fav", "cart", "buy")
 
 # A finite decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. Rejects nan, inf, hex and type suffixes such as 1d or 1f.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _POS_INF = float("inf")
 
@@ -28,30 +28,21 @@ def strict_double(col: Column | str) -> Column:
     return F.when(F.abs(value) < F.lit(_POS_INF), value)
 
 
+# The last second that a timestamp can hold in every time zone.
+_LAST_SECOND = 9_223_371_900_000
+
+
 def epoch_to_wall_clock(epoch: Column | str, tz: str) -> Column:
-    """Epoch seconds to a TIMESTAMP_NTZ wall-clock time in ``tz``.
+    """Epoch seconds to a TIMESTAMP_NTZ wall-clock time in ``tz``, in any session time zone.
 
-    The UTC wall clock is built with interval arithmetic, which does not depend on the
-    session time zone, and is then moved to ``tz`` with its full offset rules.
+    The instant is shifted by the zone's offset at that time, and the seconds are then counted
+    from the start of 1970. Seconds too far from 1970 for a timestamp (about 292,000 years) give
+    NULL.
     """
     seconds = F.col(epoch) if isinstance(epoch, str) else epoch
-    if _session_zone_is_utc():
-        # Shift the instant to the zone's wall clock and read it back in UTC, which the
-        # session zone is here: several times cheaper per row than the general form below.
-        return F.from_utc_timestamp(F.timestamp_seconds(seconds), tz).cast("timestamp_ntz")
-    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), seconds)
-    if tz.upper() in ("UTC", "Z", "+00:00"):
-        return utc
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
-
-
-def _session_zone_is_utc() -> bool:
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        return False
-    zone = spark.conf.get("spark.sql.session.timeZone", "") or ""
-    return zone.upper() in ("UTC", "ETC/UTC", "GMT", "Z", "+00:00")
+    seconds = F.when(F.abs(seconds) <= F.lit(_LAST_SECOND), seconds)
+    shifted = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), tz))
+    return F.timestamp_add("SECOND", shifted, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def wall_clock_to_epoch_bounds(start: str, end: str) -> tuple[int, int]:

@@ -508,7 +508,7 @@ def normalize_time_job(spark, data_dir):
 
 def time_window_job(spark, data_dir):
     """Converted rows inside the analysis window, duplicates kept."""
-    return time_window(normalize_time(read_behavior_log(spark, data_dir)))
+    return normalize_time(windowed_raw(read_behavior_log(spark, data_dir)))
 
 
 def sample_exact_job(spark, data_dir, n: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED):

@@ -44,9 +44,9 @@ BATCH_SIZE = 256
 HELD_OUT_SEED = 2024
 HELD_OUT_FRACTION = 0.2
 
-# Scores are rounded to this many decimals before ranking, so that equal scores summed in
-# a different order still tie and fall back to the key order.
-SCORE_DECIMALS = 12
+# Scores are ranked by this many significant digits, so that equal scores summed in a
+# different order still tie and fall back to the key order.
+SCORE_DIGITS = 12
 
 # Query vectors up to this many rows are broadcast to the document vectors.
 BROADCAST_QUERY_ROWS = 1_000_000
@@ -110,6 +110,11 @@ def word_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 
 
+def all_words(docs: DataFrame) -> DataFrame:
+    """Total occurrences of every word, counted without a step per document: ``word, n``."""
+    return token_rows(docs).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
 def vocabulary(words: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
     """The ``size`` most frequent words (all if fewer), ties by word, numbered from 0:
     ``word, term_id, n``. The top-k never sorts the whole word table, and the numbering
@@ -225,6 +230,13 @@ def _by_document(doc_weights: DataFrame) -> DataFrame:
     return doc_weights.repartition("doc_id")
 
 
+def _by_score() -> Column:
+    """Ranks scores, which are never negative, from high to low by their leading digits."""
+    unit = F.pow(F.lit(10.0), F.floor(F.log10("score")))
+    digits = F.round(F.col("score") / unit, SCORE_DIGITS - 1)
+    return F.when(F.col("score") > 0, digits * unit).otherwise(0.0).desc()
+
+
 def _dot_scores(query_weights: DataFrame, doc_weights: DataFrame) -> DataFrame:
     """``query_id, doc_id, score`` for every pair sharing a term. With ``doc_weights``
     clustered by document the sum needs no shuffle."""
@@ -257,8 +269,7 @@ def similar_documents(query_weights: DataFrame, doc_weights: DataFrame, k: int =
                   .select("query_id", "doc_id",
                           F.when(F.col("qn") > 0, F.col("score") / (F.col("qn") * F.col("dn")))
                           .otherwise(F.lit(0.0)).alias("score")))
-    scores = scores.withColumn("score", F.round("score", SCORE_DECIMALS))
-    order = [F.col("score").desc(), F.col("doc_id").asc()]
+    order = [_by_score(), F.col("doc_id").asc()]
     # Scores are never negative, so padding (score 0) can only fill places the k best
     # positive scores leave open: cutting to k per query before padding changes nothing,
     # and the cut runs inside each task before the shuffle by query.
@@ -287,8 +298,8 @@ def knn_neighbors(query_weights: DataFrame, doc_weights: DataFrame, links: DataF
     valid = existing_links(links, doc_ids)
     linked_docs = valid.select("doc_id").distinct()
     docs = _by_document(doc_weights).join(linked_docs, on="doc_id", how="left_semi")
-    scores = _dot_scores(query_weights, docs).withColumn("score", F.round("score", SCORE_DECIMALS))
-    order = [F.col("score").desc(), F.col("doc_id").asc()]
+    scores = _dot_scores(query_weights, docs)
+    order = [_by_score(), F.col("doc_id").asc()]
     # As in similar_documents: cut to k documents per query inside each task, then pad.
     best = top_k_per_group(scores, ["query_id"], order, k, "__r").drop("__r")
     query_ids = query_weights.select("query_id").distinct()
@@ -296,7 +307,7 @@ def knn_neighbors(query_weights: DataFrame, doc_weights: DataFrame, links: DataF
     top_docs = top_k_per_group(docs_padded, ["query_id"], order, k, "__r")
     with_links = top_docs.drop("__r").join(valid, on="doc_id", how="inner")
     ranked = top_k_per_group(with_links, ["query_id"],
-                             [F.col("score").desc(), F.col("doc_id").asc(), F.col("category").asc()],
+                             [_by_score(), F.col("doc_id").asc(), F.col("category").asc()],
                              k, name="rank")
     return ranked.select("query_id", F.col("rank").cast("int"), "doc_id", "category", "score")
 
@@ -510,12 +521,12 @@ def tokenize_job(spark, data_dir):
 
 def word_counts_job(spark, data_dir):
     """Occurrences of every word."""
-    return word_counts(term_counts(_docs(spark, data_dir)))
+    return all_words(_docs(spark, data_dir))
 
 
 def vocabulary_job(spark, data_dir):
     """The numbered vocabulary."""
-    return vocabulary(word_counts(term_counts(_docs(spark, data_dir))))
+    return vocabulary(all_words(_docs(spark, data_dir)))
 
 
 def vocabulary_ends_job(spark, data_dir):
@@ -523,7 +534,7 @@ def vocabulary_ends_job(spark, data_dir):
     vocabulary (at most 20,000 rows) is computed once into the shared checkpoint folder, so
     counting it and taking both ends do not tokenise the corpus three times."""
     shared_root(spark)
-    vocab = vocabulary(word_counts(term_counts(_docs(spark, data_dir)))).checkpoint(eager=True)
+    vocab = vocabulary(all_words(_docs(spark, data_dir))).checkpoint(eager=True)
     return vocabulary_ends(vocab)
 
 
@@ -558,7 +569,7 @@ def tf_vectors_job(spark, data_dir):
     counts = term_counts(_docs(spark, data_dir))
     vocab = vocabulary(word_counts(counts)).checkpoint(eager=True)
     sink_csv(vocabulary_ends(vocab).coalesce(1), f"{work}/vocabulary_ends", compression=None)
-    tf = term_frequency(encode_tokens(counts, vocab))
+    tf = term_frequency(encode_tokens(counts, vocab)).checkpoint(eager=True)
     sink_feature_matrix(tf, f"{work}/vectors", "tf")
     return tf
 
@@ -566,7 +577,8 @@ def tf_vectors_job(spark, data_dir):
 def tfidf_vectors_job(spark, data_dir):
     """The TF-IDF job: per-document TF-IDF vectors written as Parquet."""
     work = new_work_dir(spark, "tfidf-vectors")
-    weights = fit_corpus(_docs(spark, data_dir))["weights"]
+    shared_root(spark)
+    weights = fit_corpus(_docs(spark, data_dir))["weights"].checkpoint(eager=True)
     sink_feature_matrix(weights, f"{work}/vectors", "weight")
     return weights
 

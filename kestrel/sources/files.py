@@ -2,16 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # Text form of wall-clock timestamps in written CSV files, read back with the same pattern.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# NULL marker in written CSV files, so that NULL and the empty string stay distinct.
+# NULL marker in written CSV files. Written text never equals it: there, a backslash is doubled,
+# and line breaks become ``\\n`` and ``\\r``, so every record stays on one line.
 NULL_TOKEN = "\\N"
 
 
+def _escaped(text: Column) -> Column:
+    for plain, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    # Doubled backslashes are taken out first, so that none of them is read as part of a break.
+    parts = F.transform(F.split(text, r"\\\\", -1), lambda part: F.replace(
+        F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(parts, "\\")
+
+
+def _each_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*(change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType)
+                       else F.col(f"`{f.name}`") for f in df.schema))
+
+
 def scan_csv_header(spark: SparkSession, path: str) -> DataFrame:
     """CSV (plain or compressed) with names from the header; every value stays text."""
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
@@ -27,7 +48,8 @@ def scan_csv_schema(spark: SparkSession, path: str, schema: StructType | str,
               .option("timestampNTZFormat", TIMESTAMP_FORMAT)
               .option("timestampFormat", TIMESTAMP_FORMAT)
               .option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False))
+              .option("ignoreTrailingWhiteSpace", False)
+              .option("escape", '"'))
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     return reader.csv(path)
@@ -35,7 +57,7 @@ def scan_csv_schema(spark: SparkSession, path: str, schema: StructType | str,
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back a table written by :func:`sink_csv`, with its schema."""
-    return scan_csv_schema(spark, path, schema, header=True, null_value=NULL_TOKEN)
+    return _each_text(scan_csv_schema(spark, path, schema, header=True, null_value=NULL_TOKEN), _unescaped)
 
 
 def scan_category_links(spark: SparkSession, path: str) -> DataFrame:
@@ -57,13 +79,15 @@ def sink_text(df: DataFrame, path: str, sep: str = ",", single_file: bool = True
 
 def sink_csv(df: DataFrame, path: str, compression: str | None = "gzip",
              mode: str = "overwrite") -> None:
-    """Write CSV with a header. Values are written exactly (no trimming; NULL as
-    ``NULL_TOKEN``, distinct from the empty string). Compressed output keeps one file per
-    task, so reading it back stays parallel."""
-    writer = (df.write.mode(mode).option("header", True)
+    """Write CSV with a header that :func:`read_written_csv` reads back without loss (no
+    trimming; NULL as ``NULL_TOKEN``, distinct from the empty string; backslashes and line
+    breaks escaped). Compressed output keeps one file per task, so reading it back stays
+    parallel."""
+    writer = (_each_text(df, _escaped).write.mode(mode).option("header", True)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
               .option("nullValue", NULL_TOKEN)
+              .option("escape", '"')
               .option("timestampNTZFormat", TIMESTAMP_FORMAT)
               .option("timestampFormat", TIMESTAMP_FORMAT))
     if compression:
@@ -82,8 +106,9 @@ def sink_feature_matrix(weights: DataFrame, path: str, value_col: str,
 
 
 def sink_documents(df: DataFrame, path: str) -> None:
-    """Append nested records to a JSON document collection; earlier records stay."""
-    df.write.mode("append").json(path)
+    """Append nested records to a JSON document collection; earlier records stay. Fields that
+    are NULL are written as such."""
+    df.write.mode("append").option("ignoreNullFields", False).json(path)
 
 
 def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:

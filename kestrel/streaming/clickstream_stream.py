@@ -65,9 +65,16 @@ def _convert(rows: DataFrame, tz: str) -> DataFrame:
         ts.cast("date").alias("date"))
 
 
+def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table written by the stream; without a single row in the window there is none yet."""
+    if not _path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_prepared_table(spark: SparkSession, path: str) -> DataFrame:
     """The prepared rows written by the stream, in the prepared-events layout."""
-    return spark.read.schema(PREPARED_TABLE_SCHEMA).parquet(path).select(*PREPARED_COLUMNS)
+    return _read_output(spark, path, PREPARED_TABLE_SCHEMA).select(*PREPARED_COLUMNS)
 
 
 def daily_traffic(events: DataFrame) -> DataFrame:
@@ -167,28 +174,34 @@ def run_available(spark: SparkSession, source_dir: str, work_dir: str, file_glob
 
 
 # ---------------------------------------------------------------------------------------
-# Jobs over a data folder: stream ``behavior_log`` of ``data_dir`` into a fresh folder.
+# Jobs over a data folder: stream ``behavior_log`` of ``data_dir`` into a work folder. Given the
+# same ``work_dir`` again, a job goes on where it stopped; without one it starts anew.
 # ---------------------------------------------------------------------------------------
 
-def stream_prepare_job(spark: SparkSession, data_dir: str) -> DataFrame:
+FILES_PER_BATCH = 64
+
+
+def _run_log(spark: SparkSession, data_dir: str, work_dir: str | None, *reports: str) -> dict[str, str]:
+    # The log is one file or a folder of part files. Only a pattern may name either to a stream.
+    return run_available(spark, f"{data_dir.rstrip('/')}/behavior_log.parque[t]",
+                         work_dir or new_work_dir(spark, "behavior-stream"),
+                         reports=reports, files_per_batch=FILES_PER_BATCH)
+
+
+def stream_prepare_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The prepared clickstream built by the stream."""
-    paths = run_available(spark, data_dir, new_work_dir(spark, "behavior-stream"),
-                          file_glob="behavior_log.parquet")
-    return read_prepared_table(spark, paths["prepared"])
+    return read_prepared_table(spark, _run_log(spark, data_dir, work_dir)["prepared"])
 
 
-def stream_daily_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_traffic_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Daily page views and distinct visitors maintained by the stream."""
-    paths = run_available(spark, data_dir, new_work_dir(spark, "behavior-stream"),
-                          file_glob="behavior_log.parquet", reports=("daily_traffic",))
-    return (spark.read.schema("page_views bigint, visitors bigint, date date")
-            .parquet(paths["daily_traffic"]).select("date", "page_views", "visitors").orderBy("date"))
+    path = _run_log(spark, data_dir, work_dir, "daily_traffic")["daily_traffic"]
+    return (_read_output(spark, path, "page_views bigint, visitors bigint, date date")
+            .select("date", "page_views", "visitors").orderBy("date"))
 
 
-def stream_hourly_behavior_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_behavior_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Behaviour counts per date and hour maintained by the stream."""
-    paths = run_available(spark, data_dir, new_work_dir(spark, "behavior-stream"),
-                          file_glob="behavior_log.parquet", reports=("hourly_behavior",))
-    return (spark.read.schema("hour int, pv bigint, fav bigint, cart bigint, buy bigint, date date")
-            .parquet(paths["hourly_behavior"])
+    path = _run_log(spark, data_dir, work_dir, "hourly_behavior")["hourly_behavior"]
+    return (_read_output(spark, path, "hour int, pv bigint, fav bigint, cart bigint, buy bigint, date date")
             .select("date", "hour", "pv", "fav", "cart", "buy").orderBy("date", "hour"))
