@@ -22,7 +22,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.resources import read_table, tokenizer_file
+from kestrel.llm.resources import tokenizer_file
+from kestrel.sources.tables import read_table
 
 #: The visible mark that pieces hold in place of a space.
 SPACE = "▁"

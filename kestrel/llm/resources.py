@@ -1,13 +1,9 @@
-"""Small files and tables that every task of a job needs."""
+"""Vocabulary files that every task of a job needs."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-
-from kestrel.session import table_path
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """One vocabulary file (a few MB at most) from ``folder``, by default ``$TOKENIZER_DIR``.
@@ -16,8 +12,3 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))

@@ -18,7 +18,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.resources import read_table, tokenizer_file
+from kestrel.llm.resources import tokenizer_file
+from kestrel.sources.tables import read_table
 
 #: The word pattern of byte-level vocabularies: contractions, letters, digits, signs, white space.
 PRE_TOKEN = regex.compile(
