@@ -35,7 +35,7 @@ from kestrel.operators.profile import (
 )
 from kestrel.operators.ranking import global_dense_rank, global_ntile, running_totals
 from kestrel.operators.sampling import sample_exact, split_train_test
-from kestrel.session import new_work_dir
+from kestrel.session import new_work_dir, shared_root
 from kestrel.sources.files import read_written_csv, sink_csv
 from kestrel.sources.tables import read_table
 
@@ -344,7 +344,8 @@ def rf_score(events: DataFrame, as_of: str = AS_OF, tiles: int = 5) -> DataFrame
     from (f_rank, user_id); ``score`` is their sum. Ranks and tiles are computed with
     distributed global numbering, not a single-partition window.
     """
-    rf = buyer_recency_frequency(events, as_of)
+    shared_root(events.sparkSession)
+    rf = buyer_recency_frequency(events, as_of).checkpoint(eager=True)  # one row per buyer
     rf = global_dense_rank(rf, "r", ascending=True, name="r_rank")
     rf = global_dense_rank(rf, "f", ascending=False, name="f_rank")
     rf = global_ntile(rf, ["r_rank", "user_id"], tiles, name="__r_tile")
@@ -429,8 +430,12 @@ def intent_logreg(rows: DataFrame, max_iter: int = 200, tol: float = 1e-10):
     test = data.where(F.col("split") == "test")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0,
                             elasticNetParam=0.0, fitIntercept=True, standardization=True,
-                            maxIter=max_iter, tol=tol)
-    model = lr.fit(train)
+                            maxIter=max_iter, tol=tol, weightCol="weight")
+    # Rows with equal features and label are one row with their number as weight: the likelihood
+    # is the same, and each pass reads a table that no longer grows with the number of events.
+    grouped = (rows.where(F.col("split") == "train").groupBy("category_num", "hour", "label")
+               .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    model = lr.fit(assembler.transform(grouped))
     scored = model.transform(test)
     prob = vector_to_array("probability")[1]
     predictions = scored.select(

@@ -280,6 +280,19 @@ def similar_documents(query_weights: DataFrame, doc_weights: DataFrame, k: int =
     return ranked.select("query_id", F.col("rank").cast("int"), "doc_id", "score")
 
 
+# Two fields, each quoted (with inner quotes doubled) or bare, and nothing else on the line.
+LINK_LINE = r'''\A(?:"((?:[^"]++|"")*+)"|([^",]*+)),(?:"((?:[^"]++|"")*+)"|([^",]*+))\z'''
+
+
+def parse_link_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw quoted link lines as ``doc_id, category``, and the malformed lines as they are."""
+    good = F.coalesce(F.col("line").rlike(LINK_LINE), F.lit(False))
+    fields = [F.concat(F.replace(F.regexp_extract("line", LINK_LINE, i), F.lit('""'), F.lit('"')),
+                       F.regexp_extract("line", LINK_LINE, i + 1)) for i in (1, 3)]
+    return (lines.where(good).select(fields[0].alias("doc_id"), fields[1].alias("category")),
+            lines.where(~good))
+
+
 def existing_links(links: DataFrame, doc_ids: DataFrame) -> DataFrame:
     """Distinct exact (doc_id, category) pairs whose document exists in the corpus."""
     return (links.select("doc_id", "category").distinct()
@@ -365,7 +378,9 @@ def keyword_mean_count(counts: DataFrame, words: tuple[str, ...] = KEYWORDS,
 
 _HISTORY_SCHEMA = StructType([StructField("iteration", IntegerType(), False),
                               StructField("batch_docs", LongType(), False),
-                              StructField("cost", DoubleType(), True)])
+                              StructField("cost", DoubleType(), True),
+                              StructField("loss", DoubleType(), True),
+                              StructField("penalty", DoubleType(), True)])
 
 
 def logreg_minibatch(tf: DataFrame, labels: DataFrame, n_terms: int, iters: int = TRAIN_STEPS,
@@ -383,14 +398,13 @@ def logreg_minibatch(tf: DataFrame, labels: DataFrame, n_terms: int, iters: int
     documents are written once under the shared folder, partitioned by step. A step then
     reads only its own partition (about ``batch`` documents), never the whole TF table, and
     the written batches survive a lost executor. Each batch document also gets an intercept
-    row (term -1, value 1), so one aggregation by term yields the term gradients, the
-    intercept gradient, the batch size and the batch loss.
+    row (term -1, value 1).
 
-    Only model-sized state reaches the driver: at most ``n_terms + 1`` gradient rows per
-    step. The weight table broadcast to each step is bounded by the vocabulary size.
+    The steps themselves run on the driver, which holds one batch at a time: about ``batch``
+    documents with at most ``n_terms + 1`` rows each.
 
     Returns ``(coefficients, history)``: ``term_id, weight`` (intercept as term_id -1) and
-    ``iteration, batch_docs, cost``.
+    ``iteration, batch_docs, cost, loss, penalty``, where the cost is the sum of the last two.
     """
     spark = tf.sparkSession
     batches_path = f"{new_work_dir(spark, 'logreg-batches')}/batches"
@@ -416,40 +430,29 @@ def logreg_minibatch(tf: DataFrame, labels: DataFrame, n_terms: int, iters: int
     w = np.zeros(n_terms)
     b = 0.0
     history = []
-    weight_schema = StructType([StructField("term_id", IntegerType(), False),
-                                StructField("w", DoubleType(), False)])
-    by_doc = Window.partitionBy("doc_id")
     for i in range(iters):
-        if batches is None:
-            history.append((i, 0, None))
-            continue
-        weights = [(INTERCEPT_ID, float(b))] + [(int(t), float(v)) for t, v in enumerate(w) if v != 0.0]
-        wt = spark.createDataFrame(weights, weight_schema)
-        rows = (batches.where(F.col("step") == i)
-                .join(F.broadcast(wt), on="term_id", how="left")
-                .withColumn("z", F.sum(F.col("tf") * F.coalesce(F.col("w"), F.lit(0.0))).over(by_doc)))
-        z = F.col("z")
-        r = F.lit(1.0) / (F.lit(1.0) + F.exp(-z)) - F.col("y")
-        loss = F.greatest(z, F.lit(0.0)) - F.col("y") * z + F.log1p(F.exp(-F.abs(z)))
-        is_intercept = F.col("term_id") == INTERCEPT_ID
-        grads = rows.groupBy("term_id").agg(
-            F.sum(r * F.col("tf")).alias("g"),
-            F.sum(F.when(is_intercept, loss)).alias("loss"),
-            F.count(F.lit(1)).alias("n")).collect()
-        g = np.zeros(n_terms)
-        size, g_b, batch_loss = 0, 0.0, 0.0
-        for row in grads:
-            if row["term_id"] == INTERCEPT_ID:
-                size, g_b, batch_loss = int(row["n"]), float(row["g"]), float(row["loss"])
-            else:
-                g[row["term_id"]] = row["g"]
-        if size == 0:
-            history.append((i, 0, None))
+        # One batch, about ``batch`` documents, is small enough for one machine.
+        rows = None if batches is None else batches.where(F.col("step") == i).toArrow()
+        if rows is None or not rows.num_rows:
+            history.append((i, 0, None, None, float(l2 * (np.sum(w * w) + b * b))))
             continue
+        ids, at = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
+        term, value = rows["term_id"].to_numpy(), rows["tf"].to_numpy()
+        size = len(ids)
+        y = np.zeros(size)
+        y[at] = rows["y"].to_numpy()
+        is_word = term != INTERCEPT_ID
+        weights = np.where(is_word, w[np.where(is_word, term, 0)] if n_terms else 0.0, b)
+        z = np.bincount(at, value * weights, size)
+        batch_loss = float(np.sum(np.logaddexp(0.0, z) - y * z))
+        residual = np.exp(-np.logaddexp(0.0, -z)) - y
+        slope = residual[at] * value
+        g = np.bincount(term[is_word], slope[is_word], n_terms)
+        g_b = float(slope[~is_word].sum())
         w = w - lr * (g / size + 2 * l2 * w)
         b = b - lr * (g_b / size + 2 * l2 * b)
-        cost = batch_loss + l2 * (float(np.dot(w, w)) + b * b)
-        history.append((i, size, cost))
+        penalty = l2 * (float(np.dot(w, w)) + b * b)
+        history.append((i, size, batch_loss + penalty, batch_loss, penalty))
     coef_rows = [(INTERCEPT_ID, float(b))] + [(int(t), float(v)) for t, v in enumerate(w)]
     coefs = spark.createDataFrame(coef_rows, "term_id int, weight double")
     return coefs, spark.createDataFrame(history, _HISTORY_SCHEMA)
@@ -698,3 +701,25 @@ def court_classifier_eval_job(spark, data_dir, seed: int = HELD_OUT_SEED,
     predictions = classify_documents(test_tf, test_docs.select("doc_id"), coefs)
     labelled = predictions.join(label_by_prefix(test_docs.select("doc_id")), on="doc_id")
     return confusion_f1(labelled)
+
+
+def import_category_links_job(spark, data_dir):
+    """A delivery of raw category links; malformed lines go to a quarantine beside the run."""
+    links, malformed = parse_link_lines(read_table(spark, data_dir, "category_link_lines").select("line"))
+    malformed.write.parquet(f"{new_work_dir(spark, 'category-links')}/quarantine")
+    return links
+
+
+def court_logreg_long_job(spark, data_dir, iters: int = 100, lr: float = 29.75, l2: float = 0.0002475):
+    """Cost history of the court classifier's long preset; final weights are written beside the run."""
+    shared_root(spark)
+    docs = _docs(spark, data_dir)
+    counts = term_counts(docs).checkpoint(eager=True)
+    vocab = vocabulary(word_counts(counts)).checkpoint(eager=True)
+    tf = term_frequency(encode_tokens(counts, vocab))
+    labels = label_by_prefix(tf.select("doc_id"))
+    coefs, history = logreg_minibatch(tf, labels, vocab.count(), iters, lr, l2)
+    coefs.write.parquet(f"{new_work_dir(spark, 'court-logreg-long')}/weights")
+    return history.select((F.col("iteration") + 1).alias("step"), F.col("batch_docs").alias("documents"),
+                          F.coalesce("loss", F.lit(0.0)).alias("loss"), "penalty",
+                          (F.coalesce("loss", F.lit(0.0)) + F.col("penalty")).alias("cost"))

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
+from kestrel.functions.columns import strict_double
 from kestrel.operators.ranking import top_k
 from kestrel.session import new_work_dir, shared_root
 from kestrel.sources.delimited import parse_trip_lines
@@ -530,3 +531,32 @@ def top_taxis_by_drivers_all_lines_job(spark, data_dir):
     rule, written as text."""
     return _report(spark, top_taxis_by_drivers(read_trips(spark, data_dir)),
                    "top-taxis-by-drivers-all-lines")
+
+
+def route_flows(lines: DataFrame) -> DataFrame:
+    """Trips, mean fare and mean minutes between cells of a hundredth of a degree.
+
+    Cells are worked out on the written decimals, since a binary number can fall just below the
+    border that its text names. Lines that fail the basic rule or hold a missing, zero or
+    impossible coordinate are left out.
+    """
+    part = F.split("line", ",", -1)
+    numbers = {name: strict_double(part[i]) for i, name in ((4, "seconds"), (5, "distance"), (11, "fare"))}
+    places = ("from_lon", "from_lat", "to_lon", "to_lat")
+    rows = lines.where(F.size(part) == 17).select(
+        *(value.alias(name) for name, value in numbers.items()),
+        *(strict_double(part[6 + i]).alias(name) for i, name in enumerate(places)),
+        *(F.trim(part[6 + i]).alias(f"{name}_text") for i, name in enumerate(places)))
+    valid = (F.col("distance") != 0) & (F.col("fare") != 0)
+    for name in places:
+        valid &= (F.col(name) != 0) & (F.abs(name) <= (180 if name.endswith("lon") else 90))
+    cells = [F.floor(F.col(f"{name}_text").try_cast("decimal(38,20)") * 100).cast("int").alias(name)
+             for name in places]
+    return (rows.where(valid).groupBy(*cells)
+            .agg(F.count(F.lit(1)).alias("trips"), F.avg("fare").alias("mean_fare"),
+                 (F.avg("seconds") / 60).alias("mean_minutes")))
+
+
+def route_flows_job(spark, data_dir):
+    """Traffic between every two areas of the city."""
+    return route_flows(read_table(spark, data_dir, "taxi_trip_lines"))
