@@ -56,7 +56,8 @@ def excerpts(data: np.ndarray, offsets: np.ndarray, length: int
         end = np.minimum(end, offsets[text + 1] - length + 1)
         real = end > first + at
         first, end, text = first[real], end[real], text[real]
-        yield hashes[anchor[first]], text, first + at - offsets[text], end - first - at
+        # 48 bits tell anchors apart well enough, and anchors are most of what is shuffled.
+        yield hashes[anchor[first]] >> np.uint64(16), text, first + at - offsets[text], end - first - at
 
 
 def suffix_array(codes: np.ndarray, words: np.ndarray, length: int, first: np.ndarray,
