@@ -84,17 +84,21 @@ SELECT category, count(*) AS links,
 FROM category_links GROUP BY category ORDER BY documents DESC, category ASC
 """
 
+# Scores rank by twelve digits, so that sums taken in another order still tie.
+LEADING_DIGITS = """CASE WHEN score > 0 THEN round(score / pow(10, floor(log10(score))), 11)
+    * pow(10, floor(log10(score))) ELSE 0 END"""
+
 SIMILAR_DOCUMENTS_DOT_SQL = CORPUS_CTE + """
 , dot AS (
     SELECT q.query_id, d.doc_id, sum(q.weight * d.weight) AS score
     FROM q_weights q JOIN weights d USING (term_id) GROUP BY 1, 2
 ), pairs AS (
-    SELECT q.query_id, d.doc_id, round(coalesce(dot.score, 0.0), 12) AS score
+    SELECT q.query_id, d.doc_id, coalesce(dot.score, 0.0) AS score
     FROM (SELECT DISTINCT query_id FROM q_weights) q
     CROSS JOIN (SELECT DISTINCT doc_id FROM weights) d
     LEFT JOIN dot ON dot.query_id = q.query_id AND dot.doc_id = d.doc_id
 )
-SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank,
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY """ + LEADING_DIGITS + """ DESC, doc_id) AS INTEGER) AS rank,
        doc_id, score
 FROM pairs QUALIFY rank <= 10
 """
@@ -107,11 +111,11 @@ SIMILAR_DOCUMENTS_COSINE_SQL = CORPUS_CTE + """
 qn AS (SELECT query_id, sqrt(sum(weight * weight)) AS qn FROM q_weights GROUP BY 1),
 pairs AS (
     SELECT qn.query_id, dn.doc_id,
-           round(CASE WHEN qn.qn > 0 THEN coalesce(dot.score, 0.0) / (qn.qn * dn.dn) ELSE 0.0 END, 12) AS score
+           CASE WHEN qn.qn > 0 THEN coalesce(dot.score, 0.0) / (qn.qn * dn.dn) ELSE 0.0 END AS score
     FROM qn CROSS JOIN dn
     LEFT JOIN dot ON dot.query_id = qn.query_id AND dot.doc_id = dn.doc_id
 )
-SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank,
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY """ + LEADING_DIGITS + """ DESC, doc_id) AS INTEGER) AS rank,
        doc_id, score
 FROM pairs QUALIFY rank <= 10
 """
@@ -121,11 +125,11 @@ KNN_NEIGHBORS_SQL = CORPUS_CTE + """
     SELECT q.query_id, d.doc_id, sum(q.weight * d.weight) AS score
     FROM q_weights q JOIN weights d USING (term_id) GROUP BY 1, 2
 ), pairs AS (
-    SELECT q.query_id, k.doc_id, k.category, round(coalesce(dot.score, 0.0), 12) AS score
+    SELECT q.query_id, k.doc_id, k.category, coalesce(dot.score, 0.0) AS score
     FROM (SELECT DISTINCT query_id FROM q_weights) q CROSS JOIN links k
     LEFT JOIN dot ON dot.query_id = q.query_id AND dot.doc_id = k.doc_id
 )
-SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id, category) AS INTEGER) AS rank,
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY """ + LEADING_DIGITS + """ DESC, doc_id, category) AS INTEGER) AS rank,
        doc_id, category, score
 FROM pairs QUALIFY rank <= 10
 """
