@@ -123,7 +123,17 @@ def documents_of(batches: Iterator[pa.RecordBatch], text_col: int = 1, size: int
             row = end
 
 
+def _running_sums(data: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * _UP[:len(data)], dtype=np.uint64)])
+
+
 def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` bytes from each position on, for at most ``BLOCK`` bytes."""
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * _UP[:len(data)], dtype=np.uint64)])
+    total = _running_sums(data)
     return (total[size:] - total[:-size]) * _DOWN[:len(data) - size + 1]
+
+
+def range_hashes(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start to its stop, for at most ``BLOCK`` bytes."""
+    total = _running_sums(data)
+    return mixed((total[stop] - total[start]) * _DOWN[start])

@@ -4,8 +4,8 @@ A byte is removed if a string of ``length`` bytes around it also starts in a doc
 smaller id. Suffixes of the whole corpus do not fit one machine, so texts are first cut into
 overlapping excerpts by their own content: every string of ``length`` bytes has an anchor, its
 short substring with the smallest hash, and equal strings have equal anchors. Only excerpts whose
-anchor occurs in several documents can hold a repeat. They are gathered by anchor, equal ones
-counting once, and each task builds the suffix array of its excerpts.
+anchor occurs in several documents can hold a repeat. Of equal excerpts the first document's stands
+for all. These are gathered by anchor, and each task builds the suffix array of its excerpts.
 """
 
 from __future__ import annotations
@@ -15,22 +15,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.byte_text import BLOCK, documents_of, mixed, rolling_hashes
+from kestrel.llm.byte_text import BLOCK, documents_of, mixed, range_hashes, rolling_hashes
 from kestrel.llm.components import stored
 from kestrel.sources.tables import read_table
 
 #: Bytes of an anchor.
 ANCHOR = 16
-#: Excerpts whose suffixes are sorted together.
-EXCERPTS = 30_000
+#: Bytes of text whose excerpts are sorted together.
+SHARE = 2 << 20
 
 
 def excerpts(data: np.ndarray, offsets: np.ndarray, length: int
-             ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Anchor, text, start and number of the strings of ``length`` bytes that share an anchor.
+             ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Anchor, hash, text, start and number of the strings of ``length`` bytes that share an anchor.
 
     Strings in a row with one anchor form one excerpt; starts count from the start of the text.
     """
@@ -57,7 +58,8 @@ def excerpts(data: np.ndarray, offsets: np.ndarray, length: int
         real = end > first + at
         first, end, text = first[real], end[real], text[real]
         # 48 bits tell anchors apart well enough, and anchors are most of what is shuffled.
-        yield hashes[anchor[first]] >> np.uint64(16), text, first + at - offsets[text], end - first - at
+        yield (hashes[anchor[first]] >> np.uint64(16), range_hashes(part, first, end - at + length - 1),
+               text, first + at - offsets[text], end - first - at)
 
 
 def suffix_array(codes: np.ndarray, words: np.ndarray, length: int, first: np.ndarray,
@@ -128,67 +130,107 @@ def first_owners(texts: list[bytes], owners: np.ndarray, length: int) -> list[np
     return [smallest[end - size:end - length] for end, size in zip(ends, sizes)]
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+def _runs(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal runs that spans cover; touching spans are one run."""
+    order = np.argsort(start)
+    start, stop = start[order], np.maximum.accumulate(stop[order])
+    new = np.flatnonzero(np.concatenate([[True], start[1:] > stop[:-1]]))
+    return start[new], stop[np.append(new[1:] - 1, len(stop) - 1)]
+
+
+def repeated_spans(texts: DataFrame, length: int, left_out: DataFrame) -> DataFrame:
     """Where documents repeat earlier ones: ``id``, ``start`` and ``stop``, in bytes.
 
-    ``texts`` has ``id`` and ``text``. Spans can overlap.
+    ``texts`` has ``id`` and ``text``. Spans can overlap. Ids in ``left_out`` take no part, nor do
+    texts without an id.
     """
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in documents_of(batches):
+        named = (batch.filter(pc.is_valid(batch.column(0))) for batch in batches)
+        for batch, data, offsets in documents_of(named):
             ids = batch.column(0).to_numpy()
-            for key, text, start, count in excerpts(data, offsets, length):
-                yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(ids[text]),
-                                       pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))],
-                                      names=["key", "id", "start", "count"])
+            for key, digest, text, start, count in excerpts(data, offsets, length):
+                yield pa.record_batch([pa.array(digest.view(np.int64)), pa.array(key.view(np.int64)),
+                                       pa.array(ids[text]), pa.array(start * length + count)],
+                                      names=["digest", "key", "id", "place"])
+
+    def borders(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        start, count = np.divmod(place, length)
+        return start, start + count + length - 1
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The excerpts to sort, with their places; without an excerpt, runs known to be repeats."""
         for batch in batches:
             for row in range(batch.num_rows):
-                text = batch.column(1)[row].as_py().encode()
-                found = batch.column(2)[row].values
-                starts, counts = (found.field(c).to_numpy() for c in ("start", "count"))
-                cut = [text[s:s + n + length - 1] for s, n in zip(starts.tolist(), counts.tolist())]
-                yield pa.record_batch([found.field("key"), pa.array(np.full(len(cut), batch.column(0)[row].as_py())),
-                                       found.field("start"), pa.array(cut, pa.binary())],
-                                      names=["key", "id", "start", "excerpt"])
+                known, unsure = batch.column(2)[row].values, batch.column(3)[row].values
+                if known is None:
+                    continue
+                text, owner = batch.column(1)[row].as_py().encode(), batch.column(0)[row].as_py()
+                place, group = np.divmod(unsure.to_numpy(), tasks)
+                places: dict[tuple[int, bytes], list[int]] = {}
+                for t, a, b in zip(group.tolist(), *(x.tolist() for x in borders(place))):
+                    places.setdefault((t, text[a:b]), []).append(a)
+                task, cut = [t for t, _ in places], [e for _, e in places]
+                starts, stops = list(places.values()), [None] * len(places)
+                if len(known):
+                    runs = _runs(*borders(known.to_numpy()))
+                    task.append(owner % tasks)
+                    cut.append(None)
+                    starts.append(runs[0])
+                    stops.append(runs[1])
+                lists = pa.list_(pa.int64())
+                yield pa.record_batch([pa.array(task, pa.int64()), pa.array([owner] * len(task), pa.int64()),
+                                       pa.array(cut, pa.binary()), pa.array(starts, lists), pa.array(stops, lists)],
+                                      names=["task", "id", "excerpt", "starts", "stops"])
 
     def owned(table: pa.Table) -> pa.Table:
-        results = first_owners(table["excerpt"].to_pylist(), table["owner"].to_numpy(), length)
-        row, start, stop, owner = [], [], [], []
-        for i, smallest in enumerate(results):
-            change = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
-            row += [i] * len(change)
-            start += change.tolist()
-            stop += (np.append(change[1:], len(smallest)) + length - 1).tolist()
-            owner += smallest[change].tolist()
-        return pa.table({"key": table["key"].take(pa.array(row)), "digest": table["digest"].take(pa.array(row)),
-                         "from": start, "to": stop, "owner": owner})
-
-    group = Window.partitionBy("key")
-    shared = (texts.mapInArrow(anchored, "key long, id long, start int, count int")
-              .withColumn("least", F.min("id").over(group)).withColumn("most", F.max("id").over(group))
-              .where("least < most").groupBy("id").agg(F.collect_list(F.struct("key", "start", "count")).alias("found")))
-    cut = stored(texts.join(shared, "id").select("id", "text", "found")
-                 .mapInArrow(cut_out, "key long, id long, start int, excerpt binary"), "excerpts")
-    cut = cut.withColumn("digest", F.xxhash64("excerpt"))
-    tasks = max(1, cut.count() // EXCERPTS)
-    owners = (cut.withColumn("task", F.pmod(F.xxhash64("key"), F.lit(tasks))).repartition("task")
-              .groupBy("task", "key", "digest", "excerpt").agg(F.min("id").alias("owner")).groupBy("task")
-              .applyInArrow(owned, "key long, digest long, `from` long, `to` long, owner long"))
-    return (cut.drop("excerpt").join(owners, ["key", "digest"]).where("owner < id")
-            .select("id", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("stop")))
+        table = table.combine_chunks()
+        known = table.filter(pc.is_null(table["excerpt"]))
+        result = [pa.table({"id": known["id"].take(pc.list_parent_indices(known["starts"])),
+                            "start": pc.list_flatten(known["starts"]), "stop": pc.list_flatten(known["stops"])})]
+        table = table.filter(pc.is_valid(table["excerpt"]))
+        if table.num_rows:
+            ids = table["id"].to_numpy()
+            # One entry for each string, and one that ends each excerpt.
+            earlier = [np.append(smallest < own, False) for smallest, own in zip(
+                first_owners(table["excerpt"].to_pylist(), ids, length), ids)]
+            first = np.cumsum([0, *map(len, earlier)])
+            edges = np.flatnonzero(np.diff(np.concatenate(earlier), prepend=False))
+            begin, end = edges[::2], edges[1::2]
+            row = np.searchsorted(first, begin, "right") - 1
+            places = table["starts"].take(pa.array(row))
+            span = pc.list_parent_indices(places).to_numpy()
+            start = pc.list_flatten(places).to_numpy() + (begin - first[row])[span]
+            result.append(pa.table({"id": ids[row][span], "start": start,
+                                    "stop": start + (end - begin + length - 1)[span]}))
+        return pa.concat_tables(result)
+
+    tasks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARE + 1
+    # One sort by anchor, excerpt and id serves both windows.
+    anchor = Window.partitionBy("key").orderBy("digest", "id").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = (texts.join(left_out, "id", "left_anti").select("id", "text")
+              .mapInArrow(anchored, "digest long, key long, id long, place long")
+              .withColumn("several", F.min("id").over(anchor) < F.max("id").over(anchor))
+              .withColumn("differ", F.min("digest").over(anchor) < F.max("digest").over(anchor))
+              .where("several")
+              .withColumn("known", F.rank().over(Window.partitionBy("key", "digest").orderBy("id")) > 1)
+              # The first of excerpts that are all equal repeats nothing.
+              .where("known or differ")
+              .groupBy("id").agg(F.collect_list(F.when(F.col("known"), F.col("place"))).alias("known"),
+                                 F.collect_list(F.when(~F.col("known"), F.col("place") * tasks + F.col("key") % tasks))
+                                 .alias("unsure")))
+    # A left join, as the one that trims the texts, so that both use one shuffle of the texts.
+    return (texts.join(shared, "id", "left").select("id", "text", "known", "unsure")
+            .mapInArrow(cut_out, "task long, id long, excerpt binary, starts array<long>, stops array<long>")
+            .groupBy("task").applyInArrow(owned, "id long, start long, stop long"))
 
 
 def _kept(text: bytes, spans: pa.StructArray | None) -> tuple[bytes, int]:
     """A text without its spans, and how many runs of bytes were removed."""
     if spans is None or not len(spans):
         return text, 0
-    start, stop = (spans.field(c).to_numpy() for c in ("start", "stop"))
-    order = np.argsort(start)
-    start, stop = start[order], np.maximum.accumulate(stop[order])
-    new = np.concatenate([[True], start[1:] > stop[:-1]])
-    starts, stops = start[new], stop[np.append(np.flatnonzero(new)[1:] - 1, len(stop) - 1)]
+    starts, stops = _runs(*(spans.field(c).to_numpy() for c in ("start", "stop")))
     pieces = [text[a:b] for a, b in zip([0, *stops.tolist()], [*starts.tolist(), len(text)])]
     return b"".join(pieces), len(starts)
 
@@ -211,8 +253,7 @@ def without_repeats(documents: DataFrame, length: int = 50, digests: bool = Fals
     first = digests_of.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     copies = stored(digests_of.join(first.where("copies > 1"), "digest").where("id > first")
                     .select("id", F.lit(0).cast("long").alias("start"), "stop"), "copies")
-    others = texts.join(copies.select("id"), "id", "left_anti")
-    spans = repeated_spans(others, length).union(copies).groupBy("id").agg(
+    spans = repeated_spans(texts, length, copies.select("id")).union(copies).groupBy("id").agg(
         F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     def trimmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
