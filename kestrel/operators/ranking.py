@@ -17,9 +17,6 @@ from kestrel.session import shared_root
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
-# Distinct rank values that may be broadcast back to the rows after ranking them.
-BROADCAST_ROWS = 2_000_000
-
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -90,16 +87,13 @@ def global_dense_rank(df: DataFrame, value_col: str, ascending: bool = True,
                       name: str = "dense_rank", partitions: int | None = None) -> DataFrame:
     """``dense_rank() over (order by value_col)`` for the whole table.
 
-    Distinct values are numbered (see :func:`numbered`) and joined back. The distinct
-    values are broadcast only when their counted number is at most ``BROADCAST_ROWS``;
-    otherwise a shuffle join with adaptive skew handling is used.
+    Distinct values are numbered (see :func:`numbered`) and joined back; Spark picks the
+    join by their size.
     """
     values = df.select(value_col).where(F.col(value_col).isNotNull()).distinct()
     key = F.col(value_col).asc() if ascending else F.col(value_col).desc()
-    ranks, n_values = numbered(values, [key], name, partitions)
+    ranks, _ = numbered(values, [key], name, partitions)
     ranks = ranks.withColumn(name, F.col(name).cast("int"))
-    if n_values <= BROADCAST_ROWS:
-        ranks = F.broadcast(ranks)
     return df.join(ranks, on=value_col, how="left")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import unit_hash
+from kestrel.session import shared_root
 
 # Rows of one hash-prefix bucket that may be ordered in a single task when the cut of an
 # exact-size sample falls inside it; larger buckets are split on further hash bits.
@@ -31,6 +32,7 @@ def sample_exact(df: DataFrame, n: int, seed: int, key_cols: list[str] | None =
     holding the cut is ordered, after splitting it on further hash bits until it holds at
     most ``BOUNDARY_ROWS`` rows.
     """
+    shared_root(df.sparkSession)  # makes sure checkpoints go to the shared folder
     keys = _key_cols(df, key_cols)
     hashed = df.withColumn("__h", F.xxhash64(F.lit(int(seed)), *[F.col(f"`{c}`") for c in keys]))
     unsigned_h = F.col("__h")
@@ -55,10 +57,12 @@ def sample_exact(df: DataFrame, n: int, seed: int, key_cols: list[str] | None =
                 cut_bucket, cut_size = row["__b"], row["__n"]
                 break
             cumulative += row["__n"]
+        # Little more than the sample itself; everything from here on reads this copy.
+        candidates = scope.where(bucket <= F.lit(cut_bucket)).checkpoint(eager=True)
         if cumulative > 0:
-            kept_parts.append(scope.where(bucket < F.lit(cut_bucket)))
+            kept_parts.append(candidates.where(bucket < F.lit(cut_bucket)))
         need -= cumulative
-        scope = scope.where(bucket == F.lit(cut_bucket))
+        scope = candidates.where(bucket == F.lit(cut_bucket))
         bits = level_bits
         if cut_size <= BOUNDARY_ROWS or bits >= 64:
             order = [F.col("__h")] + [F.col(f"`{c}`").asc_nulls_first() for c in keys]

@@ -2,10 +2,10 @@
 grades, and movie records with embedded ratings or reference lists.
 
 Scale notes: ratings are aggregated per movie (partial aggregation) before they meet the
-catalogue, so a blockbuster's millions of ratings never cross a join; the catalogue is a
-bounded table and is broadcast only after its size is checked. Embedding all ratings of a
-movie into one record is what the document shape asks for: that record necessarily lives in
-one task, so very popular movies make large records.
+catalogue, so a blockbuster's millions of ratings never cross a join; Spark picks
+the join by the catalogue's size. Embedding all ratings of a movie into one record is what the
+document shape asks for: that record necessarily lives in one task, so very popular movies make
+large records.
 """
 
 from __future__ import annotations
@@ -20,16 +20,10 @@ from kestrel.sources.tables import read_table
 
 # Width of the follower position buckets.
 BUCKET_WIDTH = 100
-# Catalogue tables up to this many rows are broadcast to rating aggregates.
-BROADCAST_CATALOGUE_ROWS = 2_000_000
 
 RATING_FIELDS = ["user_id", "rating", "rated_at"]
 
 
-def _catalogue_side(movies: DataFrame) -> DataFrame:
-    return F.broadcast(movies) if movies.count() <= BROADCAST_CATALOGUE_ROWS else movies
-
-
 def rating_histogram(ratings: DataFrame) -> DataFrame:
     """Number of ratings at each non-NULL rating value: ``rating, n``."""
     return (ratings.where(F.col("rating").isNotNull()).groupBy("rating")
@@ -95,14 +89,15 @@ def group_by_genre_rating(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     the movies that received that rating. Ratings are reduced to distinct (movie, rating)
     pairs before they meet the catalogue."""
     pairs = ratings.where(F.col("rating").isNotNull()).select("movie_id", "rating").distinct()
-    joined = pairs.join(_catalogue_side(movies.select("movie_id", "genres")), on="movie_id", how="inner")
+    joined = pairs.join(movies.select("movie_id", "genres"), on="movie_id", how="inner")
     return group_references(joined, ["genres", "rating"], "movie_id", "movies")
 
 
 def write_documents(movies: DataFrame, ratings: DataFrame, collection: str) -> DataFrame:
     """Append movie documents with embedded ratings to a JSON collection folder (earlier
-    records stay) and return the appended rows."""
-    docs = embed_ratings(movies, ratings)
+    records stay) and return the appended rows, which are computed once."""
+    shared_root(movies.sparkSession)  # makes sure checkpoints go to the shared folder
+    docs = embed_ratings(movies, ratings).checkpoint(eager=True)
     sink_documents(docs, collection)
     return docs
 

@@ -185,3 +185,11 @@ def test_nested_shapes(spark):
     assert set(nested.info.asDict()) == {"rating", "rated_at"}
     refs = {(r.movie_id,): r.users for r in group_references(kids, ["movie_id"], "user_id", "users").collect()}
     assert refs[(1,)] == [3, 9]
+
+
+def test_exact_sample_reads_its_result_from_one_stored_copy(spark):
+    numbers = spark.range(5_000).withColumn("twice", F.col("id") * 2)
+    sample = sample_exact(numbers, 700, seed=3)
+    plan = sample._jdf.queryExecution().optimizedPlan().toString()
+    assert "Range (" not in plan
+    assert sample.distinct().count() == sample.count() == 700
