@@ -6,15 +6,17 @@ the two distributions times the number of occurrences. A word is scored by the l
 before it; what that context has not often seen is left to the next shorter one, down to smoothed
 word counts.
 
-Contexts and their followers need a fixed share of all training words. So there are at most
-1 / SHARE of each length, whatever the size of the corpus, and every task can hold the tree. Word
-counts have no such bound: only frequent words go to every task, the others are joined.
+A context with its follower needs a fixed number of occurrences, so the tree grows with the corpus.
+It is a table, keyed by the hash of the words: texts are scored in groups, and each group gets the
+part of the tree that its own words ask for. Sieves of bounded size only spare work: they leave out
+runs of words that are surely too rare, or surely not in the tree, before these are shuffled.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from copy import deepcopy
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,22 +25,26 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.byte_text import documents_of, mixed, words
 from kestrel.llm.components import stored
+from kestrel.session import new_work_dir
 from kestrel.sources.tables import read_table
 
 #: Words in the longest context.
 DEPTH = 3
-#: Share of the training words that a context with its follower must have.
-SHARE = 2e-5
+#: Times that a context with its follower must occur in the training texts.
+LEAST_COUNT = 5
 #: Share from which on a word's count goes to every task: a million words at most.
 COMMON = 1e-6
-#: Words counted together before word runs too rare to matter are left out.
-STRETCH = 2_000_000
+#: Words counted together before they are shuffled.
+STRETCH = 3_000_000
+#: Bytes of text scored together, and the most bits of a sieve, as a power of two.
+GROUP_BYTES = 64 << 20
+SIEVE_BITS = 28
 #: Nats by which a follower, and a context as a whole, must improve the training text's likelihood.
 LEAST_GAIN = 8.0
 DISCOUNT = 0.5
 #: The token that ends every text.
 END = np.uint64(0x5EED0FE2D)
-_PLACES = np.array([0x9DDFEA08EB382D69, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
+_PLACES = np.array([0x9DDFEA08EB382D69, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
 def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,14 +53,25 @@ def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.insert(hashes, ends[1:], END), np.repeat(np.arange(len(ends) - 1), np.diff(ends) + 1)
 
 
+def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The hash of a run from those of the run without its last token and without its first."""
+    return mixed(context * _PLACES[0] + shorter * _PLACES[1])
+
+
 def runs(tokens: np.ndarray, size: int) -> np.ndarray:
     """The hash of the ``size`` tokens from each place on; of one token, the token itself."""
-    if size == 1:
-        return tokens
-    total = np.full(max(0, len(tokens) - size + 1), size, np.uint64)
-    for i in range(size):
-        total += tokens[i:i + len(total)] * _PLACES[i]
-    return mixed(total)
+    for _ in range(size - 1):
+        tokens = joined(tokens[:-1], tokens[1:])
+    return tokens
+
+
+def in_one_text(tokens: np.ndarray, size: int) -> np.ndarray:
+    """Whether the ``size`` tokens from each place on belong to one text."""
+    inner = tokens != END
+    able = np.ones(max(0, len(tokens) - size + 1), bool)
+    for i in range(size - 1):
+        able &= inner[i:i + len(able)]
+    return able
 
 
 class Table:
@@ -76,107 +93,177 @@ class Table:
         return at[real], place[real]
 
 
-def _counts(texts: DataFrame) -> DataFrame:
-    """Counts of all words, and of longer runs where they are frequent, by stretch of text.
+def free_shuffles(df: DataFrame) -> None:
+    """Let Spark delete the shuffle files of ended queries now; it does so when the JVM collects garbage."""
+    df.sparkSession.sparkContext._jvm.System.gc()
+
+
+class Sieve:
+    """Tells of 64-bit hashes which are surely not among those it was made of.
 
-    A run with half the wanted share in no stretch of its own cannot have the whole share overall.
+    Hashes come from the tasks in ``2 ** deal`` parts by their first bits, 32 further bits of each
+    with its count; the sieve holds those that reach ``LEAST_COUNT``. ``words`` sets its size.
     """
-    names = ["run", "size", "count", "context", "shorter", "last"]
 
+    FORM = "part long, hashes binary, counts binary"
+
+    def __init__(self, words: int):
+        self.size = min(SIEVE_BITS, max(16, words.bit_length() + 2))
+        self.deal = min(self.size - 3, max(2, (words >> 19).bit_length()))
+        self.bits = np.zeros(2**self.size // 8, np.uint8)
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        at = hashes >> np.uint64(64 - self.size)
+        return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+    @staticmethod
+    def packed(hashes: np.ndarray, deal: int, least: int = 1) -> pa.RecordBatch:
+        """The distinct hashes, each counted ``least`` times or as often as it is there."""
+        keys, counts = np.unique(hashes >> np.uint64(32 - deal), return_counts=True)
+        counts = np.clip(counts, least, LEAST_COUNT).astype(np.uint8)
+        ends = np.searchsorted(keys, np.arange(2**deal + 1, dtype=np.uint64) << np.uint64(32)).astype(np.int32)
+        columns = [pa.Array.from_buffers(pa.binary(), 2**deal, [None, pa.py_buffer(ends * v.itemsize), pa.py_buffer(v)])
+                   for v in (keys.astype(np.uint32), counts)]
+        return pa.record_batch([pa.array(np.arange(2**deal)), *columns], names=["part", "hashes", "counts"])
+
+    def add(self, packed: DataFrame) -> None:
+        width = self.size - self.deal
+
+        def often(table: pa.Table) -> pa.Table:
+            keys, counts = (np.frombuffer(b"".join(table[c].to_pylist()), kind)
+                            for c, kind in (("hashes", np.uint32), ("counts", np.uint8)))
+            order = np.argsort(keys)
+            keys = keys[order]
+            first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            total = np.add.reduceat(counts[order], first, dtype=np.int64) if len(first) else first
+            held = np.zeros(2**width, bool)
+            held[keys[first[total >= LEAST_COUNT]] >> np.uint32(32 - width)] = True
+            return pa.table({"part": table["part"][:1], "bits": [np.packbits(held, bitorder="little").tobytes()]})
+
+        found = packed.groupBy("part").applyInArrow(often, "part long, bits binary").toArrow()
+        for part, bits in zip(found["part"].to_pylist(), found["bits"]):
+            at = part * 2**width // 8
+            self.bits[at:at + 2**width // 8] |= np.frombuffer(bits.as_buffer(), np.uint8)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The tokens of many texts at once."""
+    kept, held = [], 0
+    for _, data, offsets in documents_of(batches, 0, 1 << 22):
+        kept.append(tokens_of(data, offsets)[0])
+        held += len(kept[-1])
+        if held >= STRETCH:
+            yield np.concatenate(kept)
+            kept, held = [], 0
+    if held:
+        yield np.concatenate(kept)
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, held = [], 0
-        for _, data, offsets in documents_of(batches, 0):
-            kept.append(tokens_of(data, offsets))
-            held += len(kept[-1][0])
-            if held >= STRETCH:
-                yield from stretch(kept)
-                kept, held = [], 0
-        if held:
-            yield from stretch(kept)
-
-    def stretch(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        tokens = np.concatenate([t for t, _ in parts])
-        ended = np.concatenate([[0], np.cumsum(tokens == END)[:-1]])
-        for size in range(1, DEPTH + 2):
-            found = runs(tokens, size)
-            inside = np.flatnonzero(ended[:len(found)] == ended[size - 1:])
-            values, first, count = np.unique(found[inside], return_index=True, return_counts=True)
-            if size > 1:
-                often = count >= SHARE / 2 * len(tokens)
-                values, first, count = values[often], first[often], count[often]
-            at = inside[first]
-            context = runs(tokens, size - 1)[at] if size > 1 else values
-            shorter = runs(tokens, size - 1)[at + 1] if size > 1 else values
-            columns = [values, np.full(len(at), size), count, context, shorter, tokens[at + size - 1]]
-            yield pa.record_batch([pa.array(c.view(np.int64)) for c in columns], names=names)
-
-    return texts.mapInArrow(counted, ", ".join(f"{name} long" for name in names))
-
-
-def _exact_counts(texts: DataFrame, wanted: np.ndarray) -> dict[int, int]:
-    """How often each wanted run of two or more tokens occurs in all texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+        for tokens in _stretches(batches):
+            values, count = np.unique(tokens, return_counts=True)
+            yield pa.record_batch([pa.array(values.view(np.int64)), pa.array(count)], names=["run", "count"])
+
+    return texts.mapInArrow(counted, "run long, count long").groupBy("run").agg(F.sum("count").alias("count"))
+
+
+def _frequent_runs(texts: DataFrame, words: int) -> DataFrame:
+    """All runs of two or more tokens that occur ``LEAST_COUNT`` times, with their exact counts.
+
+    ``context`` is the run without its last token, ``shorter`` the run without its first.
+    """
+    context = texts.sparkSession.sparkContext
+    sieve = Sieve(words)
+    deal = sieve.deal
+    for sizes in ([2], range(3, DEPTH + 2)):  # a run is no more frequent than the pairs in it
+        shared = context.broadcast(sieve)
+
+        def packed(batches: Iterator[pa.RecordBatch], sizes=sizes, shared=shared) -> Iterator[pa.RecordBatch]:
+            for tokens in _stretches(batches):
+                pairs = shared.value.may_hold(runs(tokens, 2)) if sizes[0] > 2 else np.ones(len(tokens) - 1, bool)
+                found = []
+                for size in sizes:
+                    able = in_one_text(tokens, size)
+                    for i in range(size - 1):
+                        able &= pairs[i:i + len(able)]
+                    found.append(runs(tokens, size)[able])
+                yield Sieve.packed(np.concatenate(found), deal)
+
+        sieve = deepcopy(sieve)
+        sieve.add(texts.mapInArrow(packed, Sieve.FORM))
+        shared.unpersist()
+        free_shuffles(texts)
+    shared = context.broadcast(sieve)
+    names = ["size", "context", "shorter", "count"]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = Table(shared.value, shared.value)
-        counts = np.zeros(len(table.keys), np.int64)
-        for _, data, offsets in documents_of(batches, 0, 1 << 21):
-            tokens, text = tokens_of(data, offsets)
+        for tokens in _stretches(batches):
+            shorter = tokens
             for size in range(2, DEPTH + 2):
-                at, place = table.find(runs(tokens, size))
-                counts += np.bincount(place[text[at] == text[at + size - 1]], minlength=len(counts))
-        some = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(table.keys[some].view(np.int64)), pa.array(counts[some])],
-                              names=["run", "count"])
-
-    total = texts.mapInArrow(counted, "run long, count long").groupBy("run").agg(F.sum("count")).toArrow()
-    return dict(zip(total.column(0).to_numpy().view(np.uint64).tolist(), total.column(1).to_pylist()))
-
-
-class SuffixTree:
-    """Kept contexts with the share they leave to shorter ones, and followers' probabilities."""
-
-    def __init__(self) -> None:
-        self.left: dict[int, float] = {}
-        self.follows: dict[int, float] = {}
-
-    def grow(self, rows: list[tuple[int, int, int, int, int, int]], root: dict[int, float],
-             counts: dict[int, int]) -> None:
-        """Add contexts from short to long; ``rows`` hold run, size, count, context, shorter, last."""
-        shorter = {run: short for run, _, _, _, short, _ in rows}
-        followers: dict[tuple[int, int], list] = {}
-        for row in rows:
-            followers.setdefault((row[1], row[3]), []).append(row)
-
-        def by_suffix(run: int, context: int, size: int, last: int) -> float:
-            """What the kept contexts shorter than this one predict for a follower."""
-            share = 1.0
-            while size > 2:
-                run, context, size = shorter.get(run, 0), shorter.get(context, 0), size - 1
-                if context in self.left:
-                    if run in self.follows:
-                        return share * self.follows[run]
-                    share *= self.left[context]
-            return share * root[last]
-
-        for (size, context), found in sorted(followers.items()):
-            total = counts.get(context, 0)
-            news = []
-            for run, _, count, _, _, last in found:
-                expected = by_suffix(run, context, size, last)
-                if total and count * math.log(count / total / expected) >= LEAST_GAIN:
-                    news.append((run, count, expected))
-            left = 1 - sum(count - DISCOUNT for _, count, _ in news) / max(1, total)
-            chances = {run: (count - DISCOUNT) / total + left * expected for run, count, expected in news}
-            gain = sum(count * math.log(chances[run] / expected) for run, count, expected in news)
-            gain += (total - sum(count for _, count, _ in news)) * math.log(left) if news else 0
-            if news and gain >= LEAST_GAIN:
-                self.left[context] = left
-                self.follows |= chances
-
-    def tables(self) -> tuple[Table, Table]:
-        return tuple(Table(np.array(list(d), np.uint64), np.log10(np.array(list(d.values()), float)))
-                     for d in (self.left, self.follows))
+                found = joined(shorter[:-1], shorter[1:])
+                able = np.flatnonzero(shared.value.may_hold(found) & in_one_text(tokens, size))
+                _, first, count = np.unique(found[able], return_index=True, return_counts=True)
+                at = able[first]
+                columns = [np.full(len(at), size), shorter[at], shorter[at + 1], count]
+                yield pa.record_batch([pa.array(c.view(np.int64)) for c in columns], names=names)
+                shorter = found
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            run = joined(*(batch[c].to_numpy().view(np.uint64) for c in ("context", "shorter")))
+            yield batch.append_column("run", pa.array(run.view(np.int64)))
+
+    form = ", ".join(f"{name} long" for name in names)
+    frequent = (texts.mapInArrow(counted, form).groupBy(names[:-1]).agg(F.sum("count").alias("count"))
+                .where(F.col("count") >= LEAST_COUNT))
+    return frequent.mapInArrow(named, f"{form}, run long")
+
+
+def _grown(frequent: DataFrame, known: DataFrame, slots: int) -> DataFrame:
+    """The tree: for each ``run`` what it leaves to shorter contexts (``left``) if it is a kept
+    context, and its last word's probability (``follows``) if it is a kept context's follower.
+    """
+    spark = known.sparkSession
+    folder = new_work_dir(spark, "tree-steps")
+
+    def step(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    frequent = step(frequent, "runs")
+    free_shuffles(known)
+    below = known.select("run", "count", ((F.col("count") + 1) / F.lit(slots)).alias("chance"))
+    lefts, follows = [], []
+    for size in range(2, DEPTH + 2):
+        rows = (frequent.where(F.col("size") == size).select("run", "context", "shorter", "count")
+                .join(below.select(F.col("run").alias("context"), F.col("count").alias("total")), "context")
+                .join(below.select(F.col("run").alias("shorter"), F.col("chance").alias("expected")), "shorter")
+                .withColumn("new", F.expr("count * ln(count / total / expected)") >= LEAST_GAIN))
+        rows = step(rows.drop("shorter"), f"followers-{size}")
+        left = (rows.where("new").groupBy("context", "total")
+                .agg(F.sum("count").alias("seen"), (1 - F.sum(F.col("count") - DISCOUNT) / F.col("total")).alias("left")))
+        rows = (rows.drop("total").join(left, "context", "left")
+                .withColumn("chance", (F.col("count") - DISCOUNT) / F.col("total") + F.col("left") * F.col("expected")))
+        kept = step(
+            rows.where("new").groupBy("context", "total", "seen", "left")
+            .agg(F.sum(F.expr("count * ln(chance / expected)")).alias("gain"))
+            .where(F.expr("gain + (total - seen) * ln(left)") >= LEAST_GAIN).select("context", "left"), f"contexts-{size}")
+        below = step(
+            rows.drop("left").join(kept, "context", "left")
+            .select("run", "count", (F.col("new") & F.col("left").isNotNull()).alias("kept"),
+                    F.when(F.col("new") & F.col("left").isNotNull(), F.col("chance"))
+                    .otherwise(F.coalesce("left", F.lit(1.0)) * F.col("expected")).alias("chance")), f"chances-{size}")
+        lefts.append(kept.select(F.col("context").alias("run"), F.log10("left").alias("left"),
+                                 F.lit(None).cast("double").alias("follows")))
+        follows.append(below.where("kept").select("run", F.lit(None).cast("double").alias("left"),
+                                                  F.log10("chance").alias("follows")))
+    entries = reduce(DataFrame.union, lefts + follows)
+    tree = stored(entries.groupBy("run").agg(F.max("left").alias("left"), F.max("follows").alias("follows")), "tree")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    free_shuffles(known)
+    return tree
 
 
 def score_texts(texts: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -189,33 +276,41 @@ def score_texts(texts: DataFrame, learns: Column, id_col: str = "doc_id", text_c
     """
     text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
     training = texts.where(learns).select(text)
-    counted = stored(_counts(training), "counts")
-    known = stored(counted.where("size = 1").groupBy("run").agg(F.sum("count").alias("count")), "words")
+    known = stored(_word_counts(training), "words")
     total, distinct = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     slots = total + distinct + 1
+    tree = _grown(_frequent_runs(training, total), known, slots)
 
-    likely = (counted.where("size > 1").groupBy("run", "size", "context", "shorter", "last")
-              .agg(F.sum("count").alias("count")).where(F.col("count") >= SHARE / 2 * total).toArrow())
-    table = {c: likely[c].to_numpy().view(np.uint64) for c in ("run", "context", "shorter", "last")}
-    exact = _exact_counts(training, np.unique(table["run"]))
+    sieve = Sieve(total)
+    deal = sieve.deal
+    sieve.add(tree.select("run").mapInArrow(
+        lambda batches: (Sieve.packed(b.column(0).to_numpy().view(np.uint64), deal, LEAST_COUNT) for b in batches),
+        Sieve.FORM))
     common = known.where(F.col("count") >= COMMON * total).toArrow()
-    words_held = common["run"].to_numpy().view(np.uint64)
-    chance = (common["count"].to_numpy() + 1) / slots
-    root = dict(zip(words_held.tolist(), chance.tolist()))
-    rows = [(run, size, exact[run], context, short, last) for run, size, context, short, last in zip(
-        table["run"].tolist(), likely["size"].to_pylist(), table["context"].tolist(),
-        table["shorter"].tolist(), table["last"].tolist()) if exact[run] >= SHARE * total]
-    tree = SuffixTree()
-    tree.grow(rows, root, exact | dict(zip(words_held.tolist(), common["count"].to_pylist())))
-    shared = texts.sparkSession.sparkContext.broadcast((Table(words_held, np.log10(chance)), *tree.tables()))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, left, follows = shared.value
-        for batch, data, offsets in documents_of(batches, size=1 << 21):
+    frequent_words = Table(common["run"].to_numpy().view(np.uint64), np.log10((common["count"].to_numpy() + 1) / slots))
+    shared = texts.sparkSession.sparkContext.broadcast((frequent_words, sieve))
+
+    def asked(group: pa.Table) -> pa.Table:
+        """The runs in a group's texts that the tree may have."""
+        found = [np.zeros(0, np.uint64)]
+        for _, data, offsets in documents_of(group.to_batches(), size=1 << 21):
+            tokens, _ = tokens_of(data, offsets)
+            for size in range(1, DEPTH + 2):
+                run = runs(tokens, size)
+                found.append(np.unique(run[shared.value[1].may_hold(run)]))
+        run = np.unique(np.concatenate(found)).view(np.int64)
+        return pa.table({"group": np.full(len(run), group["group"][0].as_py()), "run": run})
+
+    def scored(group: pa.Table, branches: pa.Table) -> pa.Table:
+        words_held = shared.value[0]
+        left, follows = (Table(some["run"].to_numpy().view(np.uint64), some[c].to_numpy()) for c, some in (
+            (c, branches.filter(branches[c].is_valid())) for c in ("left", "follows")))
+        found = []
+        for batch, data, offsets in documents_of(group.to_batches(), size=1 << 21):
             tokens, owner = tokens_of(data, offsets)
             base = np.full(len(tokens), np.nan)
-            at, place = frequent.find(tokens)
-            base[at] = frequent.values[place]
+            at, place = words_held.find(tokens)
+            base[at] = words_held.values[place]
             change = np.zeros(len(tokens))
             open_ = np.ones(len(tokens), bool)
             for size in range(DEPTH, 0, -1):
@@ -231,14 +326,18 @@ def score_texts(texts: DataFrame, learns: Column, id_col: str = "doc_id", text_c
             rare = np.flatnonzero(np.isnan(base))
             ends = np.searchsorted(owner[rare], np.arange(count + 1))
             sums = [np.bincount(owner, w, count) for w in (np.nan_to_num(base), change)]
-            yield pa.record_batch(
+            found.append(pa.record_batch(
                 [batch.column(0), pa.array(np.bincount(owner, minlength=count)), *map(pa.array, sums),
                  pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(tokens[rare].view(np.int64)))],
-                names=["id", "n_tokens", "base", "change", "rare"])
+                names=["id", "n_tokens", "base", "change", "rare"]))
+        return pa.Table.from_batches(found)
 
     narrow = texts.select(F.col(id_col).alias("id"), text)
+    groups = 1 + narrow.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // GROUP_BYTES
+    grouped = narrow.withColumn("group", F.pmod(F.xxhash64("id", "text"), F.lit(groups))).repartition("group")
+    branches = grouped.groupBy("group").applyInArrow(asked, "group long, run long").join(tree, "run")
     id_type = narrow.schema["id"].dataType.simpleString()
-    parts = stored(narrow.mapInArrow(
+    parts = stored(grouped.groupBy("group").cogroup(branches.groupBy("group")).applyInArrow(
         scored, f"id {id_type}, n_tokens long, base double, change double, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "parts")
     count = F.coalesce("count", F.lit(0))

@@ -218,6 +218,13 @@ def test_text_scores(spark, documents, nothing, rows):
     assert told.score > 0.2 * told.base_score
 
 
+def test_text_scores_keep_what_is_rare_in_a_large_corpus(spark):
+    phrase = spark.createDataFrame([(i, "red green blue black " * 10) for i in range(5)], "doc_id long, text string")
+    filler = spark.range(10, 40).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', 100000)").alias("text"))
+    told = suffix_tree_lm.score_texts(phrase.union(filler), F.col("doc_id") > 0).where("doc_id = 0").first()
+    assert told.train_tokens > 3_000_000 and told.score > 0.2 * told.base_score
+
+
 def test_chats_of_every_layout(spark):
     # Made-up chats whose texts hold template marks.
     turns = [("user", "a <turn user>"), ("assistant", "b </turn>\n <\\/turn \\ é")]
