@@ -9,20 +9,17 @@ best score found.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.llm.vector_blocks import SCORE, against_all, inner_products, long_score, score_array, whole_vectors
 from kestrel.sources.tables import read_table
 
 #: Pivots, chosen far from each other among this many sampled vectors.
 PIVOTS = 32
 PIVOT_SAMPLE = 2000
-#: Queries that one pass over the candidates answers.
-QUERY_BLOCK = 2048
 #: Components are rounded down to whole multiples of 1 / SCALE.
 SCALE = 1024
 
@@ -33,14 +30,6 @@ def finite(vector: Column) -> Column:
         F.abs(x.cast("double")) < float("inf"), F.lit(False)) & ~F.isnan(x)), F.lit(False))
 
 
-def whole_vectors(column: pa.Array) -> list[np.ndarray]:
-    """Vectors in whole steps; components beyond 2**21 count as that, so products fit a long."""
-    ends = column.offsets.to_numpy()
-    values = column.values.to_numpy(zero_copy_only=False).astype(np.float64)
-    steps = np.clip(np.floor(SCALE * values), -2**31, 2**31).astype(np.int64)
-    return [steps[a:b] for a, b in zip(ends[:-1], ends[1:])]
-
-
 def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.stack([np.sqrt(((vectors - p)**2).sum(axis=1)) for p in pivots])
 
@@ -60,15 +49,17 @@ class TopScores:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, k: int):
         self.ids, self.vectors, self.pivots, self.k = ids, vectors, pivots, k
-        self.to_pivots = _distances(vectors.astype(float), pivots)
-        self.squares = (vectors.astype(float)**2).sum(axis=1)
-        self.best = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in ids]
+        self.real = vectors.astype(float)
+        self.to_pivots = _distances(self.real, pivots)
+        self.squares = (self.real**2).sum(axis=1)
+        self.best = [(np.zeros(0), np.zeros(0, np.int64)) for _ in ids]
         self.evaluated = 0
 
     def offer(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Let a batch of candidates compete."""
         real = vectors.astype(float)
         to_pivots, squares = _distances(real, self.pivots), (real**2).sum(axis=1)
+        exact = squares.max(initial=0) * self.squares.max(initial=0) < 2.0**104  # in doubles
         for q, own in enumerate(self.ids):
             apart = np.abs(to_pivots - self.to_pivots[:, q:q + 1]).max(axis=0)
             bound = (self.squares[q] + squares - apart**2) / 2
@@ -82,9 +73,10 @@ class TopScores:
                 if not len(some) or len(scores) >= self.k and bound[some[0]] < scores[-1]:
                     break
                 self.evaluated += len(some)
-                scores = np.concatenate([scores, vectors[some] @ self.vectors[q]])
-                names = np.concatenate([names, ids[some]])
-                top = np.lexsort((names, -scores))[:self.k]
+                new = real[some] @ self.real[q] if exact else inner_products(vectors[some], self.vectors[q:q + 1])[:, 0]
+                scores, names = np.concatenate([scores, new]), np.concatenate([names, ids[some]])
+                by_name = np.argsort(names, kind="stable")
+                top = by_name[np.argsort(-scores[by_name], kind="stable")[:self.k]]
                 scores, names = scores[top], names[top]
             self.best[q] = scores, names
 
@@ -95,58 +87,44 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
 
     Queries are the rows where ``is_query`` holds; candidates are all rows with another id.
     Returns ``query_id``, ``rank`` from 1, the candidate's id and ``score``; ties go to the
-    smaller id. Vectors that are NULL, empty or hold a NULL or non-finite component take no part;
-    vectors of different length are not compared. Rows with equal ids count as rows of their own,
-    except that a query never meets its own id. Other columns are ignored.
+    smaller id. Ranks go by exact scores; one that no long holds is returned as the nearest long.
+    Components beyond 2**45 count as that.
+    Vectors that are NULL, empty or hold a NULL or non-finite component take no part; vectors of
+    different length are not compared. Rows with equal ids count as rows of their own, except that a
+    query never meets its own id. Other columns are ignored.
     """
-    spark = vectors.sparkSession
     usable = vectors.where(finite(F.col(vector_col))).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"),
         is_query.alias("asks"))
     sample = usable.orderBy(F.xxhash64("id"), "id").limit(PIVOT_SAMPLE).select("v").toArrow()
     pivots: dict[int, np.ndarray] = {}
-    sampled = whole_vectors(sample["v"].combine_chunks()) if sample.num_rows else []
+    sampled = whole_vectors(sample["v"], SCALE) if sample.num_rows else []
     for length in {len(v) for v in sampled}:
         pivots[length] = choose_pivots(np.stack([v for v in sampled if len(v) == length]).astype(float))
 
-    blocks = max(1, -(-usable.where("asks").count() // QUERY_BLOCK))
-    found = None
-    for block in range(blocks):
-        asked = (usable.where("asks").where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)
-                 .select("id", "v").toArrow())
-        part = usable.select("id", "v").mapInArrow(
-            _searcher(spark.sparkContext.broadcast((asked, pivots)), k),
-            "query_id long, vec_id long, score long")
-        found = part if found is None else found.union(part)
+    found = against_all(usable.where("asks").select("id", "v"), usable.select("id", "v"), _searcher(pivots, k),
+                        f"query_id long, vec_id long, score {SCORE}")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("vec_id").alias(id_col), "score"))
-
-
-def _searcher(shared, k: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked, pivots = shared.value
-        tops: dict[int, TopScores] = {}
-        if asked.num_rows:
-            ids, asking = asked["id"].to_numpy(), whole_vectors(asked["v"].combine_chunks())
-            lengths = np.array([len(v) for v in asking])
-            for length in np.unique(lengths):
-                at = np.flatnonzero(lengths == length)
-                far = pivots.get(length, np.zeros((1, length)))
-                tops[length] = TopScores(ids[at], np.stack([asking[i] for i in at]), far, k)
-        for batch in batches:
-            ids, offered = batch.column(0).to_numpy(), whole_vectors(batch.column(1))
-            lengths = np.array([len(v) for v in offered])
-            for length in set(lengths.tolist()) & set(tops):
-                at = np.flatnonzero(lengths == length)
-                tops[length].offer(ids[at], np.stack([offered[i] for i in at]))
-        for top in tops.values():
-            counts = [len(names) for _, names in top.best]
-            yield pa.record_batch([
-                pa.array(np.repeat(top.ids, counts)),
-                pa.array(np.concatenate([names for _, names in top.best])),
-                pa.array(np.concatenate([scores for scores, _ in top.best]))],
-                names=["query_id", "vec_id", "score"])
+            .select("query_id", "rank", F.col("vec_id").alias(id_col), long_score("score").alias("score")))
+
+
+def _searcher(pivots: dict[int, np.ndarray], k: int):
+    def search(asking: pa.Table, rows: pa.Table) -> pa.Table:
+        asked, offered = whole_vectors(asking["v"], SCALE), whole_vectors(rows["v"], SCALE)
+        asked_lengths, lengths = (np.array([len(v) for v in side], int) for side in (asked, offered))
+        queries, names, scores = [], [], []
+        for length in set(asked_lengths.tolist()) & set(lengths.tolist()):
+            own, at = np.flatnonzero(asked_lengths == length), np.flatnonzero(lengths == length)
+            top = TopScores(asking["id"].to_numpy()[own], np.stack([asked[i] for i in own]),
+                            pivots.get(length, np.zeros((1, length))), k)
+            top.offer(rows["id"].to_numpy()[at], np.stack([offered[i] for i in at]))
+            for query, (found, ids) in zip(top.ids, top.best):
+                queries.extend([query] * len(ids))
+                names.extend(ids)
+                scores.extend(found)
+        return pa.table({"query_id": pa.array(queries, pa.int64()), "vec_id": pa.array(names, pa.int64()),
+                         "score": score_array(scores)})
     return search
 
 

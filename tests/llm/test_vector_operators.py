@@ -43,6 +43,18 @@ def test_nearest_vectors(spark, plain, vectors):
     assert nearest_vectors(vectors.limit(0), asks).count() == 0
 
 
+def test_nearest_vectors_with_large_components(spark):
+    vectors = [[1.0, 0.0], [3e6, 0.0], [4e6, 0.0], [3e9, 1.0], [3e9, 2.0], [9e12, 0.0], [1e13, 0.0], [-4e6, 0.0]]
+    table = spark.createDataFrame([(i, v, 0, 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int, cell int")
+    steps = np.floor(1024 * np.array(vectors)).astype(object)
+    steps = np.array([[int(x) for x in v] for v in steps], object)
+    for query in (0, 4):
+        scores = steps @ steps[query]
+        expected = [(i, max(-2**63, min(int(scores[i]), 2**63 - 1))) for i in sorted(range(8), key=lambda i: -scores[i]) if i != query]
+        found = nearest_vectors(table, F.col("vec_id") == query).orderBy("rank").collect()
+        assert [(r.vec_id, r.score) for r in found] == expected
+
+
 def test_pivots_rule_candidates_out():
     centres = np.random.default_rng(1).normal(size=(20, 16)) * 4000
     points = (centres[np.arange(4000) % 20] + np.random.default_rng(2).normal(size=(4000, 16)) * 50).astype(int)
