@@ -28,6 +28,21 @@ def strict_double(col: Column | str) -> Column:
     return F.when(F.abs(value) < F.lit(_POS_INF), value)
 
 
+def written_floor(number: Column, places: int) -> Column:
+    """``10 ** places`` times a decimal number given as text, rounded down to an integer.
+
+    The digits are cut from the text, so neither a binary fraction nor a limit on the number of
+    decimals moves a value across a border. Text with an exponent is read as a decimal of 20 places.
+    """
+    text = F.trim(number)
+    plain = r"^([+-]?)([0-9]*)\.?([0-9]*)\z"
+    sign, whole, fraction = (F.regexp_extract(text, plain, part) for part in (1, 2, 3))
+    kept = F.concat(F.lit("0"), whole, F.rpad(F.substring(fraction, 1, places), places, "0")).try_cast("long")
+    below = F.substr(fraction, F.lit(places + 1)).rlike("[1-9]").cast("long")
+    return F.when(text.rlike(plain), F.when(sign == "-", -kept - below).otherwise(kept)).otherwise(
+        F.floor(text.try_cast("decimal(38,20)") * 10**places))
+
+
 # The last second that a timestamp can hold in every time zone.
 _LAST_SECOND = 9_223_371_900_000
 

@@ -39,7 +39,7 @@ def sample_exact(df: DataFrame, n: int, seed: int, key_cols: list[str] | None =
     kept_parts: list[DataFrame] = []
     need = int(n)
     # Rows in the current candidate range: hash prefix (of `bits` bits) equal to `prefix`.
-    scope = hashed
+    scope = hashed.checkpoint(eager=True)  # the input is computed once; all else reads this copy
     bits = 0
     while True:
         level_bits = min(64, bits + PREFIX_BITS)
@@ -57,12 +57,10 @@ def sample_exact(df: DataFrame, n: int, seed: int, key_cols: list[str] | None =
                 cut_bucket, cut_size = row["__b"], row["__n"]
                 break
             cumulative += row["__n"]
-        # Little more than the sample itself; everything from here on reads this copy.
-        candidates = scope.where(bucket <= F.lit(cut_bucket)).checkpoint(eager=True)
         if cumulative > 0:
-            kept_parts.append(candidates.where(bucket < F.lit(cut_bucket)))
+            kept_parts.append(scope.where(bucket < F.lit(cut_bucket)))
         need -= cumulative
-        scope = candidates.where(bucket == F.lit(cut_bucket))
+        scope = scope.where(bucket == F.lit(cut_bucket))
         bits = level_bits
         if cut_size <= BOUNDARY_ROWS or bits >= 64:
             order = [F.col("__h")] + [F.col(f"`{c}`").asc_nulls_first() for c in keys]

@@ -18,6 +18,7 @@ Spark applies inside each map task before the shuffle.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
@@ -41,6 +42,8 @@ TRAIN_STEPS = 20
 TRAIN_RATE = 5.0
 TRAIN_L2 = 0.001
 BATCH_SIZE = 256
+# Mini-batches that are read in one job.
+STEPS_AT_ONCE = 10
 HELD_OUT_SEED = 2024
 HELD_OUT_FRACTION = 0.2
 
@@ -175,11 +178,13 @@ def fit_corpus(docs: DataFrame, size: int = VOCAB_SIZE) -> dict:
 
     Returns DataFrames ``counts`` (doc_id, word, n), ``words``, ``vocab``, ``encoded``,
     ``tf``, ``idf``, ``weights`` (TF-IDF) and the integer ``n_docs`` (distinct ids,
-    including documents without vocabulary tokens).
+    including documents without vocabulary tokens). The text is tokenised once: everything
+    comes from the checkpointed word counts.
     """
-    counts = term_counts(docs)
+    shared_root(docs.sparkSession)
+    counts = term_counts(docs).checkpoint(eager=True)
     words = word_counts(counts)
-    vocab = vocabulary(words, size)
+    vocab = vocabulary(words, size).checkpoint(eager=True)
     encoded = encode_tokens(counts, vocab)
     tf = term_frequency(encoded)
     n_docs = docs.select("doc_id").distinct().count()
@@ -238,9 +243,10 @@ def _by_score() -> Column:
 
 
 def _dot_scores(query_weights: DataFrame, doc_weights: DataFrame) -> DataFrame:
-    """``query_id, doc_id, score`` for every pair sharing a term. With ``doc_weights``
-    clustered by document the sum needs no shuffle."""
-    q = _query_side(query_weights.select("query_id", "term_id", F.col("weight").alias("qw")))
+    """``query_id, doc_id, score`` for every pair sharing a term that has weight. With
+    ``doc_weights`` clustered by document the sum needs no shuffle. Words of every document
+    weigh 0; without them, a common word doesn't join all documents."""
+    q = _query_side(query_weights.where("weight <> 0").select("query_id", "term_id", F.col("weight").alias("qw")))
     return (doc_weights.join(q, on="term_id", how="inner")
             .groupBy("query_id", "doc_id")
             .agg(F.sum(F.col("qw") * F.col("weight")).alias("score")))
@@ -400,8 +406,8 @@ def logreg_minibatch(tf: DataFrame, labels: DataFrame, n_terms: int, iters: int
     the written batches survive a lost executor. Each batch document also gets an intercept
     row (term -1, value 1).
 
-    The steps themselves run on the driver, which holds one batch at a time: about ``batch``
-    documents with at most ``n_terms + 1`` rows each.
+    The steps themselves run on the driver, which holds ``STEPS_AT_ONCE`` batches: about ``batch``
+    documents each, with at most ``n_terms + 1`` rows each.
 
     Returns ``(coefficients, history)``: ``term_id, weight`` (intercept as term_id -1) and
     ``iteration, batch_docs, cost, loss, penalty``, where the cost is the sum of the last two.
@@ -419,7 +425,9 @@ def logreg_minibatch(tf: DataFrame, labels: DataFrame, n_terms: int, iters: int
         # About iters * batch rows: broadcast when within the bound, else a shuffled join.
         member_rows = members.count()
         chosen = F.broadcast(members) if member_rows <= BROADCAST_BATCH_ROWS else members
-        term_rows = tf.select("doc_id", "term_id", "tf").join(chosen, on="doc_id", how="inner")
+        # Spark moves this filter below the term frequencies, which only chosen documents need.
+        picked = tf.select("doc_id", "term_id", "tf").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+        term_rows = picked.join(chosen, on="doc_id", how="inner")
         intercept_rows = members.select("doc_id", F.lit(INTERCEPT_ID).cast(tf.schema["term_id"].dataType)
                                         .alias("term_id"), F.lit(1.0).alias("tf"), "y", "step")
         if member_rows:
@@ -430,9 +438,12 @@ def logreg_minibatch(tf: DataFrame, labels: DataFrame, n_terms: int, iters: int
     w = np.zeros(n_terms)
     b = 0.0
     history = []
+    ahead = None
     for i in range(iters):
-        # One batch, about ``batch`` documents, is small enough for one machine.
-        rows = None if batches is None else batches.where(F.col("step") == i).toArrow()
+        # A few batches, of about ``batch`` documents each, are small enough for one machine.
+        if batches is not None and i % STEPS_AT_ONCE == 0:
+            ahead = batches.where(F.col("step").between(i, i + STEPS_AT_ONCE - 1)).toArrow()
+        rows = None if ahead is None else ahead.filter(pc.equal(ahead["step"], i))
         if rows is None or not rows.num_rows:
             history.append((i, 0, None, None, float(l2 * (np.sum(w * w) + b * b))))
             continue
@@ -588,11 +599,9 @@ def tfidf_vectors_job(spark, data_dir):
 
 def _query_and_doc_weights(spark, data_dir):
     fitted = fit_corpus(_docs(spark, data_dir))
-    shared_root(spark)
-    vocab = F.broadcast(fitted["vocab"].checkpoint(eager=True))
     idf = fitted["idf"].checkpoint(eager=True)
-    doc_weights = tfidf(term_frequency(encode_tokens(fitted["counts"], vocab)), idf).checkpoint(eager=True)
-    query_weights = vectorize_with_vocabulary(_queries(spark, data_dir), vocab, idf).checkpoint(eager=True)
+    doc_weights = tfidf(fitted["tf"], idf).checkpoint(eager=True)
+    query_weights = vectorize_with_vocabulary(_queries(spark, data_dir), fitted["vocab"], idf).checkpoint(eager=True)
     return fitted, query_weights, doc_weights
 
 

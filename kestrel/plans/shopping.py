@@ -39,33 +39,73 @@ CART_ABANDONMENT_SQL = r"""
     GROUP BY item_id
 """
 
+#: Visits with a cart event and no purchase.
+ABANDONED_VISITS_SQL = """
+    WITH events AS (
+        SELECT *, to_timestamp(epoch) AT TIME ZONE 'Asia/Shanghai' AS ts FROM (SELECT DISTINCT * FROM behavior_log)
+        WHERE epoch > 0 AND to_timestamp(epoch) AT TIME ZONE 'Asia/Shanghai' >= '2017-11-25'
+          AND to_timestamp(epoch) AT TIME ZONE 'Asia/Shanghai' < '2017-12-04'),
+    starts AS (SELECT *, coalesce(epoch - lag(epoch) OVER (PARTITION BY user_id ORDER BY epoch) > 1800, true) AS new
+               FROM events),
+    visits AS (SELECT *, sum(new::INT) OVER (PARTITION BY user_id ORDER BY epoch) AS visit FROM starts)
+    SELECT user_id::VARCHAR AS user_id, min(ts) AS start_ts, max(ts) AS end_ts,
+           count(DISTINCT item_id) FILTER (behavior = 'cart') AS cart_items
+    FROM visits GROUP BY visits.user_id, visit
+    HAVING count_if(behavior = 'cart') > 0 AND count_if(behavior = 'buy') = 0
+"""
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_events(read_behavior_log(spark, data_dir))
 
 
+def _by_pause(rows: DataFrame, keys: list[str], start: str, end: str, name: str, minutes: int) -> DataFrame:
+    """Number each key's rows by stretch in ``name``; a pause of more than ``minutes`` starts the next."""
+    pause = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
+    order = Window.partitionBy(*keys).orderBy(start)
+    new = F.coalesce(F.col(start) > F.lag(end).over(order) + pause, F.lit(True))
+    return rows.withColumn("new", new).withColumn(name, F.sum(F.col("new").cast("long")).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("new")
+
+
 def sessions(events: DataFrame, minutes: int = 30) -> DataFrame:
     """Visits of each user; a pause of more than ``minutes`` starts the next one.
 
-    Events are first joined to stretches within a day, so that a very busy user's events are
-    spread over tasks; only the stretches are then ordered per user.
+    Events of one second are first counted together, wherever they are, and then joined to stretches
+    within a day: a very busy user has at most 86,400 rows in a task. Only stretches are ordered per user.
     """
-    pause = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
-
-    def numbered(rows: DataFrame, keys: list[str], start: str, end: str, name: str) -> DataFrame:
-        order = Window.partitionBy(*keys).orderBy(start)
-        new = F.coalesce(F.col(start) > F.lag(end).over(order) + pause, F.lit(True))
-        return rows.withColumn("new", new).withColumn(name, F.sum(F.col("new").cast("long")).over(
-            order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
-    stretches = (numbered(events, ["user_id", "date"], "ts", "ts", "stretch")
+    seconds = events.groupBy("user_id", "date", "ts").agg(F.count(F.lit(1)).alias("events"), *behavior_counts())
+    counts = [F.sum(c).alias(c) for c in ("events", *BEHAVIORS)]
+    stretches = (_by_pause(seconds, ["user_id", "date"], "ts", "ts", "stretch", minutes)
                  .groupBy("user_id", "date", "stretch")
-                 .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
-                      F.count(F.lit(1)).alias("events"), *behavior_counts()))
-    return (numbered(stretches, ["user_id"], "start_ts", "end_ts", "session")
+                 .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), *counts))
+    return (_by_pause(stretches, ["user_id"], "start_ts", "end_ts", "session", minutes)
+            .groupBy("user_id", "session")
+            .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), *counts))
+
+
+def visit_parts(events: DataFrame, minutes: int = 30) -> DataFrame:
+    """The stretches of visits that lie within one date: ``user_id, date, stretch, start_ts, end_ts``,
+    the different ``carted`` items, whether anything was ``filled`` into the cart and ``bought``."""
+    cart, flags = F.col("behavior") == "cart", [F.max(c).alias(c) for c in ("filled", "bought")]
+    seconds = events.groupBy("user_id", "date", "ts").agg(
+        F.collect_set(F.when(cart, F.col("item_id"))).alias("carted"),
+        F.coalesce(F.bool_or(cart), F.lit(False)).alias("filled"),
+        F.coalesce(F.bool_or(F.col("behavior") == "buy"), F.lit(False)).alias("bought"))
+    return (_by_pause(seconds, ["user_id", "date"], "ts", "ts", "stretch", minutes)
+            .groupBy("user_id", "date", "stretch")
+            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
+                 F.array_distinct(F.flatten(F.collect_list("carted"))).alias("carted"), *flags))
+
+
+def abandoned_visits(parts: DataFrame, minutes: int = 30) -> DataFrame:
+    """Visits that filled a cart but bought nothing, from their parts, which may meet at midnight."""
+    items = F.size(F.array_distinct(F.flatten(F.collect_list("carted")))).cast("long")
+    return (_by_pause(parts, ["user_id"], "start_ts", "end_ts", "session", minutes)
             .groupBy("user_id", "session")
-            .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
-                 *(F.sum(c).alias(c) for c in ("events", *BEHAVIORS))))
+            .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), items.alias("cart_items"),
+                 F.max("filled").alias("filled"), F.max("bought").alias("bought"))
+            .where("filled AND NOT bought").select("user_id", "start_ts", "end_ts", "cart_items"))
 
 
 def retention(events: DataFrame, end: str = WINDOW_END) -> DataFrame:

@@ -24,11 +24,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from kestrel.functions.columns import strict_double
+from kestrel.functions.columns import strict_double, written_floor
 from kestrel.operators.ranking import top_k
 from kestrel.session import new_work_dir, shared_root
 from kestrel.sources.delimited import parse_trip_lines
@@ -546,12 +547,11 @@ def route_flows(lines: DataFrame) -> DataFrame:
     rows = lines.where(F.size(part) == 17).select(
         *(value.alias(name) for name, value in numbers.items()),
         *(strict_double(part[6 + i]).alias(name) for i, name in enumerate(places)),
-        *(F.trim(part[6 + i]).alias(f"{name}_text") for i, name in enumerate(places)))
+        *(part[6 + i].alias(f"{name}_text") for i, name in enumerate(places)))
     valid = (F.col("distance") != 0) & (F.col("fare") != 0)
     for name in places:
         valid &= (F.col(name) != 0) & (F.abs(name) <= (180 if name.endswith("lon") else 90))
-    cells = [F.floor(F.col(f"{name}_text").try_cast("decimal(38,20)") * 100).cast("int").alias(name)
-             for name in places]
+    cells = [written_floor(F.col(f"{name}_text"), 2).try_cast("int").alias(name) for name in places]
     return (rows.where(valid).groupBy(*cells)
             .agg(F.count(F.lit(1)).alias("trips"), F.avg("fare").alias("mean_fare"),
                  (F.avg("seconds") / 60).alias("mean_minutes")))
@@ -560,3 +560,49 @@ def route_flows(lines: DataFrame) -> DataFrame:
 def route_flows_job(spark, data_dir):
     """Traffic between every two areas of the city."""
     return route_flows(read_table(spark, data_dir, "taxi_trip_lines"))
+
+
+def pickup_hotspots(lines: DataFrame, least_share: float = 0.0001) -> DataFrame:
+    """Connected areas of busy cells, each a thousandth of a degree wide, by their busiest cell.
+
+    A cell is busy if it holds at least ``least_share`` of all pickups, so however many trips there
+    are, no more than 1 / ``least_share`` cells are left to connect, which one task does.
+    """
+    part = F.split("line", ",", -1)
+    numbers = {name: strict_double(part[i]) for i, name in ((5, "distance"), (11, "fare"), (6, "lon"), (7, "lat"))}
+    valid = (F.col("distance") != 0) & (F.col("fare") != 0) & (F.col("lon") != 0) & (F.col("lat") != 0)
+    valid &= (F.abs("lon") <= 180) & (F.abs("lat") <= 90)
+    cells = (lines.where(F.size(part) == 17)
+             .select(*(value.alias(name) for name, value in numbers.items()),
+                     written_floor(part[6], 3).try_cast("int").alias("cell_lon"),
+                     written_floor(part[7], 3).try_cast("int").alias("cell_lat"))
+             .where(valid).groupBy("cell_lon", "cell_lat").agg(F.count(F.lit(1)).alias("pickups")))
+    shared_root(lines.sparkSession)
+    cells = cells.checkpoint()
+    total = cells.agg(F.sum("pickups")).first()[0] or 0
+    least = -(-round(total * least_share * 10**9) // 10**9)
+    return cells.where(F.col("pickups") >= least).groupBy().applyInPandas(
+        lambda busy: _connected(busy, total),
+        "peak_lon int, peak_lat int, cells long, pickups long, share double")
+
+
+def _connected(busy: pd.DataFrame, total: int) -> pd.DataFrame:
+    """Groups of cells that touch by side or corner, with their busiest cell."""
+    left = {(lon, lat): n for lon, lat, n in busy.itertuples(index=False)}
+    areas = []
+    while left:
+        start = next(iter(left))
+        reached = [(start, left.pop(start))]
+        for (lon, lat), _ in reached:  # grows while it is read
+            for cell in [(lon + x, lat + y) for x in (-1, 0, 1) for y in (-1, 0, 1)]:
+                if cell in left:
+                    reached.append((cell, left.pop(cell)))
+        peak = min(reached, key=lambda cell: (-cell[1], cell[0]))[0]
+        pickups = sum(n for _, n in reached)
+        areas.append((*peak, len(reached), pickups, pickups / total))
+    return pd.DataFrame(areas, columns=["peak_lon", "peak_lat", "cells", "pickups", "share"])
+
+
+def pickup_hotspots_job(spark, data_dir):
+    """Where most trips begin."""
+    return pickup_hotspots(read_table(spark, data_dir, "taxi_trip_lines"))

@@ -34,8 +34,9 @@ def _each_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
 
 
 def scan_csv_header(spark: SparkSession, path: str) -> DataFrame:
-    """CSV (plain or compressed) with names from the header; every value stays text."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """CSV (plain or compressed) with names from the header; every value stays text. A quote inside
+    a quoted value is written twice."""
+    return spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
 
 
 def scan_csv_schema(spark: SparkSession, path: str, schema: StructType | str,

@@ -12,7 +12,7 @@ micro-batch). Each micro-batch is handled in ``foreachBatch``:
 3. the remaining rows are written to the partitions ``batch_id = <this batch>`` with
    dynamic partition overwrite, so a batch that is replayed after a failure rewrites exactly
    its own rows;
-4. report tables (daily traffic, hourly behaviour) are recomputed for the touched dates
+4. report tables (daily traffic, hourly behaviour, the parts of visits within a date) are recomputed for the touched dates
    from the rows read in step 2 plus the batch's new rows (exactly what the table now holds
    for those dates, so the table is read once per batch) and overwrite those date
    partitions.
@@ -40,6 +40,7 @@ from kestrel.plans.clickstream import (
     WINDOW_START,
     windowed_raw,
 )
+from kestrel.plans.shopping import abandoned_visits, visit_parts
 from kestrel.session import new_work_dir
 
 RAW_SCHEMA = "user_id bigint, item_id bigint, category_id bigint, behavior string, epoch bigint"
@@ -91,6 +92,7 @@ def hourly_behavior(events: DataFrame) -> DataFrame:
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "daily_traffic": daily_traffic,
     "hourly_behavior": hourly_behavior,
+    "visit_parts": visit_parts,
 }
 
 
@@ -205,3 +207,14 @@ def stream_hourly_behavior_job(spark: SparkSession, data_dir: str, work_dir: str
     path = _run_log(spark, data_dir, work_dir, "hourly_behavior")["hourly_behavior"]
     return (_read_output(spark, path, "hour int, pv bigint, fav bigint, cart bigint, buy bigint, date date")
             .select("date", "hour", "pv", "fav", "cart", "buy").orderBy("date", "hour"))
+
+
+def stream_abandoned_visits_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Visits that filled a cart but bought nothing, from the visits that the stream maintains.
+
+    A late event changes the visits of its date only, so it may lengthen or join visits, or withdraw one.
+    """
+    path = _run_log(spark, data_dir, work_dir, "visit_parts")["visit_parts"]
+    return abandoned_visits(_read_output(spark, path, (
+        "user_id string, stretch bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, carted array<string>, "
+        "filled boolean, bought boolean, date date")))

@@ -39,6 +39,13 @@ def test_written_csv_reads_back_any_text(spark, folder):
         assert [r.text for r in back.orderBy("id").collect()] == texts
 
 
+def test_headed_csv_keeps_quotes_and_commas(spark, folder):
+    texts = ['say "x", y', '"', "a,b", "plain", '""', "end,"]
+    sink_csv(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), f"{folder}/head", None)
+    rows = scan_csv_header(spark, f"{folder}/head").collect()
+    assert {int(r.id): r.text for r in rows} == dict(enumerate(texts))
+
+
 def test_other_sinks_read_back(spark, folder):
     sink_text(spark.createDataFrame([(1, "a"), (2, None)], "x int, y string").orderBy("x"), f"{folder}/text")
     assert [r.value for r in spark.read.text(f"{folder}/text").collect()] == ["1,a", "2,"]

@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from kestrel.plans import clickstream as ck
+from kestrel.plans.shopping import ABANDONED_VISITS_SQL, abandoned_visits
 from kestrel.streaming import clickstream_stream as st
-from tests.duck import assert_same_rows, spark_rows
+from tests.duck import assert_same_rows, duck_connection, duck_rows, spark_rows
 
 
 def _split_log(spark, small_dir, parts):
@@ -35,12 +36,12 @@ def test_stream_with_restart_equals_batch(spark, small_dir):
     for i in range(2):
         pq.write_table(tables[i], f"{staged}/part{i:02d}.parquet")
     st.run_available(spark, staged, work, file_glob="*.parquet",
-                     reports=("daily_traffic", "hourly_behavior"))
+                     reports=("daily_traffic", "hourly_behavior", "visit_parts"))
     # Restart with the remaining parts added.
     for i in range(2, 4):
         pq.write_table(tables[i], f"{staged}/part{i:02d}.parquet")
     paths = st.run_available(spark, staged, work, file_glob="*.parquet",
-                             reports=("daily_traffic", "hourly_behavior"))
+                             reports=("daily_traffic", "hourly_behavior", "visit_parts"))
     expected = ck.prepare_events(ck.read_behavior_log(spark, small_dir))
     assert_same_rows(spark_rows(st.read_prepared_table(spark, paths["prepared"])), spark_rows(expected))
     daily = spark.read.parquet(paths["daily_traffic"]).select("date", "page_views", "visitors")
@@ -49,3 +50,6 @@ def test_stream_with_restart_equals_batch(spark, small_dir):
     assert_same_rows(spark_rows(daily), spark_rows(ref))
     hourly = spark.read.parquet(paths["hourly_behavior"]).select("date", "hour", "pv", "fav", "cart", "buy")
     assert_same_rows(spark_rows(hourly), spark_rows(st.hourly_behavior(expected)))
+    parts = spark.read.parquet(paths["visit_parts"])
+    assert_same_rows(spark_rows(abandoned_visits(parts)),
+                     duck_rows(duck_connection(small_dir), ABANDONED_VISITS_SQL))
