@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,46 +62,69 @@ _LAYOUTS = [
     Layout(frozenset({"prompt", "response"}), fields=(("user", ("prompt",)), ("assistant", ("response",)))),
     Layout(frozenset({"question", "answer"}), fields=(("user", ("question",)), ("assistant", ("answer",)))),
 ]
-#: Mappings by fingerprint; earlier ones win when a table has the fields of several.
+#: Mappings by fingerprint.
 LAYOUTS = {fingerprint(set(layout.paths)): layout for layout in _LAYOUTS}
 #: Roles as other layouts name them.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
-def layout_of(schema: T.StructType) -> Layout:
-    """The mapping whose fingerprint the table's own fields give; further fields are allowed."""
+def layouts_of(schema: T.StructType) -> dict[str, Layout]:
+    """The known layouts, by fingerprint, whose fields a table has; further fields are allowed."""
     paths = field_paths(schema)
-    for known, layout in LAYOUTS.items():
-        if fingerprint(paths & layout.paths) == known:
-            return layout
-    raise ValueError(f"no known chat layout has the fields {', '.join(sorted(paths))}")
+    fitting = {known: layout for known, layout in LAYOUTS.items() if layout.paths <= paths}
+    if not fitting:
+        raise ValueError(f"no known chat layout has the fields {', '.join(sorted(paths))}")
+    return fitting
+
+
+def _is_filled(path: str) -> Column:
+    """Whether a row has anything under a field path."""
+    column = F.col(path.split("[]")[0])
+    if "[]" in path:
+        return F.coalesce(F.size(column) > 0, F.lit(False))
+    return F.coalesce(column.cast("string") != "", F.lit(False))
+
+
+def _turns_of(layout: Layout) -> Column:
+    """What a row of one layout says: an array of ``turn``, ``role`` and ``text``."""
+    if layout.turn:
+        turn, role, text = map(F.col, layout.turn)
+        return F.array(F.struct(turn.cast("long").alias("turn"), role.alias("role"), text.alias("text")))
+    if layout.messages:
+        column, role, text = layout.messages
+        messages = F.transform(column, lambda m: F.struct(m[role].alias("role"), m[text].alias("text")))
+    else:
+        messages = F.filter(F.array(*(
+            F.struct(F.lit(role).alias("role"), F.array_join(F.filter(
+                F.array(*map(F.col, names)), lambda v: v != ""), "\n\n").alias("text"))
+            for role, names in layout.fields)), lambda m: m["text"] != "")
+    other = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
+    return F.transform(messages, lambda m, i: F.struct(
+        i.cast("long").alias("turn"), F.coalesce(other[F.lower(m["role"])], m["role"]).alias("role"), m["text"].alias("text")))
 
 
 def canonical_turns(chats: DataFrame, id_col: str = "conv_id") -> DataFrame:
     """Turns of a table in any known layout: ``id_col``, ``turn``, ``role`` and ``text``.
 
-    NULL roles and texts become empty. Fields that are NULL or empty make no turn of their own in
-    layouts of one row per exchange; a NULL or empty message array gives no turn. Further columns
-    are ignored. An unknown layout raises ``ValueError``.
+    A table may have the fields of several layouts. Then each row's mapping is looked up by the
+    fingerprint of the fields that it fills; a row that fills those of no layout exactly takes the first
+    layout of which it fills a field. NULL roles and texts become empty. Fields that are NULL or empty
+    make no turn of their own in layouts of one row per exchange; a NULL or empty message array gives no
+    turn. Further columns are ignored. An unknown layout raises ``ValueError``.
     """
-    layout = layout_of(chats.schema)
-    key = F.col(id_col)
-    if layout.turn:
-        turn, role, text = map(F.col, layout.turn)
-        turns = chats.select(key, turn.alias("turn"), role.alias("role"), text.alias("text"))
+    fitting = layouts_of(chats.schema)
+    layouts = list(fitting.values())
+    if len(layouts) == 1 and layouts[0].turn:
+        turns = chats.select(id_col, *(F.col(c).alias(name) for c, name in zip(layouts[0].turn, ("turn", "role", "text"))))
     else:
-        if layout.messages:
-            column, role, text = layout.messages
-            messages = F.transform(column, lambda m: F.struct(m[role].alias("role"), m[text].alias("text")))
-        else:
-            messages = F.filter(F.array(*(
-                F.struct(F.lit(role).alias("role"), F.array_join(F.filter(
-                    F.array(*map(F.col, names)), lambda v: v != ""), "\n\n").alias("text"))
-                for role, names in layout.fields)), lambda m: m["text"] != "")
-        turns = chats.select(key, F.posexplode(messages).alias("turn", "m")).select(
-            id_col, F.col("turn").cast("long").alias("turn"), "m.role", "m.text")
-        other = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
-        turns = turns.withColumn("role", F.coalesce(other[F.lower("role")], "role"))
+        paths = sorted(set().union(*(layout.paths for layout in layouts)))
+        filled = F.array_compact(F.array(*(F.when(_is_filled(path), F.lit(path)) for path in paths)))
+        own = F.sha2(F.array_join(filled, "\n").cast("binary"), 256)
+        said = [(known, layout, _turns_of(layout)) for known, layout in fitting.items()]
+        exact = [F.when(F.col("fields") == known, turns) for known, _, turns in said]
+        partly = [F.when(reduce(Column.__or__, map(_is_filled, sorted(layout.paths))), turns) for _, layout, turns in said]
+        turns = (chats.withColumn("fields", own).select(F.col(id_col), F.explode(F.coalesce(*exact, *partly)).alias("m"))
+                 .select(id_col, "m.turn", "m.role", "m.text"))
     return turns.withColumns({c: F.coalesce(c, F.lit("")) for c in ("role", "text")})
 
 

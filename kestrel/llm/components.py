@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.session import new_work_dir
@@ -60,13 +60,19 @@ def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
         label = new
 
 
-def block_pairs(members: DataFrame, group: list[str], rows: int) -> DataFrame:
+def block_pairs(members: DataFrame, group: list[str], rows: int, size: Column | None = None,
+                most: int = 1) -> DataFrame:
     """Deal the members of each group out to pairs of blocks of about ``rows`` rows.
 
+    With ``size``, the sizes of a block's rows also add up to about ``most`` at most.
+
     Every two members of a group meet in the task of one pair (``low``, ``high``); ``own`` is a
     member's block. A group that fits one block is one pair. ``members`` has the column ``id``.
     """
-    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / rows).cast("long").alias("blocks"))
+    blocks = F.ceil(F.count("*") / rows)
+    if size is not None:
+        blocks = F.greatest(blocks, F.ceil(F.sum(size) / most))
+    sizes = members.groupBy(group).agg(blocks.cast("long").alias("blocks"))
     return (members.join(sizes, group)
             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
             .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))

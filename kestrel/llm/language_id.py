@@ -136,16 +136,17 @@ def train_network(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     Rows without a label or a letter are left out; None if no row is left. Only the sampled
     windows, ``WINDOWS_PER_TEXT`` spread over each text, reach the driver.
     """
-    turn = F.xxhash64(F.col(id_col))
-    usable = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    chosen = (usable.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), turn.alias("turn"))
-              .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("turn", "id")))
-              .where(F.col("place") <= TEXTS_PER_LANGUAGE).select("id", "label").distinct())
+    usable = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
+        F.col(label_col).alias("label"), F.xxhash64(F.col(id_col)).alias("turn"), F.col(text_col).alias("text"))
+    # One row for each label says up to which hash its texts are chosen, so no text is shuffled.
+    last = (usable.select("label", "turn")
+            .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("turn")))
+            .where(F.col("place") <= TEXTS_PER_LANGUAGE).groupBy("label").agg(F.max("turn").alias("last")))
     spread = F.expr(f"""transform(sequence(0, {WINDOWS_PER_TEXT - 1}), i -> substring(text, int(
         1 + i * greatest(length(text) - {WINDOW}, 0) / {WINDOWS_PER_TEXT - 1}), {WINDOW}))""")
-    sample = (usable.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-              .join(chosen, "id").select("label", F.explode(F.array_distinct(spread)).alias("text"))
-              .orderBy("label", "text").toArrow())
+    sample = (usable.join(F.broadcast(last), "label").where("turn <= last")
+              .select("label", "turn", F.explode(F.array_distinct(spread)).alias("text")).distinct()
+              .orderBy("label", "text").select("label", "text").toArrow())
     if not sample.num_rows:
         return None
     labels, codes = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)

@@ -28,7 +28,7 @@ from kestrel.sources.tables import read_table
 #: The visible mark that pieces hold in place of a space.
 SPACE = "▁"
 #: Encodings of short stretches kept per Python worker; the store starts again when it is full.
-KNOWN_STRETCHES = 600_000
+KNOWN_STRETCHES = 200_000
 
 
 class PieceCodec:

@@ -28,6 +28,8 @@ from kestrel.sources.tables import read_table
 FREQUENCY_BITS = 18
 #: Documents of a candidate group that are compared in one block.
 BLOCK_ROWS = 1000
+#: Bytes of their shingle sets, of eight bytes a shingle.
+BLOCK_BYTES = 8 << 20
 _PLACES = np.array([0x9DDFEA08EB382D69, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                     0x85EBCA77C2B2AE63, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -155,7 +157,7 @@ def _verified(members: DataFrame, width: int, percent: int) -> DataFrame:
         return pa.table({"a": ids[tied], "b": ids[root[tied]]})
 
     sets = members.mapInArrow(as_set, "id long, candidate long, shingles binary")
-    return (block_pairs(sets, ["candidate"], BLOCK_ROWS)
+    return (block_pairs(sets, ["candidate"], BLOCK_ROWS, F.octet_length("shingles"), BLOCK_BYTES)
             .groupBy("candidate", "low", "high").applyInArrow(compared, "a long, b long"))
 
 

@@ -5,14 +5,16 @@ of times. The whole part of that number is taken as it is. The fraction left bec
 probability, and the cube method turns the probabilities into yes or no: three undecided
 documents at a time move along the direction that changes neither the expected number of
 documents nor that of words, until one of them is decided. What is left of each block, two
-documents at most, goes into the next, smaller round; only the last two documents of a source are
-rounded.
+documents at most, goes into the next, smaller round. In the last round of a source, its last two
+documents are rounded, and decided ones then change places while that brings the words taken nearer to
+the target.
 """
 
 from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +85,27 @@ def balance(sizes: list[int], chances: list[float], seed: int, finish: bool) ->
     return chances
 
 
+def settle(sizes: np.ndarray, taken: np.ndarray, wanted: float) -> np.ndarray:
+    """Take in one document, leave one out, or both at once, as long as ``wanted`` comes nearer."""
+    taken = taken.copy()
+    while True:
+        gap = wanted - sizes[taken].sum()
+        outside, inside = np.flatnonzero(~taken), np.flatnonzero(taken)
+        outside = outside[np.argsort(sizes[outside], kind="stable")]
+        # A size of 0 on either side stands for no document.
+        new, old = np.concatenate([[0], sizes[outside], [np.inf]]), np.append(0, sizes[inside])
+        after = np.clip(np.searchsorted(new, gap + old), 1, len(new) - 1)
+        place = after - (np.abs(gap + old - new[after - 1]) <= np.abs(gap + old - new[after]))
+        left = np.abs(gap + old - new[place])
+        best = int(left.argmin())
+        if left[best] >= abs(gap) - _EDGE:
+            return taken
+        if best:
+            taken[inside[best - 1]] = False
+        if place[best]:
+            taken[outside[place[best] - 1]] = True
+
+
 def _move(sizes: list[int], chances: list[float], active: list[int], draw: random.Random) -> None:
     """One step along the null space of the constraints; decides at least one of ``active``."""
     if len(active) == 3:
@@ -107,8 +130,10 @@ def _decided(undecided: DataFrame, most_rows: int, seed: int) -> DataFrame:
         def balanced(table: pa.Table) -> pa.Table:
             # Long documents first, so that those left for rounding are short.
             table = table.sort_by([("size", "descending"), ("turn", "ascending"), ("id", "ascending")])
-            chances = balance(table["size"].to_pylist(), table["chance"].to_pylist(),
-                              table["turn"][0].as_py(), finish)
+            sizes, before = table["size"].to_numpy(), table["chance"].to_numpy()
+            chances = balance(sizes.tolist(), before.tolist(), table["turn"][0].as_py(), finish)
+            if finish:
+                chances = settle(sizes, np.array(chances) > 0.5, float(sizes @ before)).astype(float)
             at = table.schema.get_field_index("chance")
             return table.set_column(at, "chance", pa.array(chances, pa.float64()))
         return balanced

@@ -1,8 +1,9 @@
 """Near-duplicate vectors: cells by spherical k-means, then cosines within cells.
 
 Cell centres are fitted on a bounded sample. Every vector lives in the cell of its nearest centre
-and also visits the cells whose centres are almost as near, so that near-duplicates on both sides
-of a border still meet. Within a cell, blocks of vectors are multiplied with each other.
+and also visits each cell whose centre is at most the angle of a near-duplicate farther away. Of two
+near-duplicates, the one farther from its own centre thus always visits the other's cell, and no link is
+lost. Within a cell, blocks of vectors are multiplied with each other.
 """
 
 from __future__ import annotations
@@ -25,9 +26,6 @@ MOST_CENTRES = 4096
 #: Vectors wanted in a cell, and those compared at once.
 CELL_ROWS = 2000
 BLOCK_ROWS = 1000
-#: A vector visits up to this many cells whose centre's cosine is this close to the best one.
-VISITS = 4
-MARGIN = 0.12
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -49,15 +47,14 @@ def spherical_centres(sample: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
-def cells_of(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Home cell and visited cells of each vector; -1 where it visits fewer."""
-    near = unit(vectors) @ centres.T
-    cells = np.argsort(-near, axis=1)[:, :VISITS]
-    close = np.take_along_axis(near, cells, 1)
-    return np.where(close >= close[:, :1] - MARGIN, cells, -1)
+def cells_of(vectors: np.ndarray, centres: np.ndarray, least: float) -> list[np.ndarray]:
+    """The cells that each vector lives in or visits to meet all vectors of cosine ``least`` or more."""
+    angles = np.arccos(np.clip(unit(vectors) @ centres.T, -1, 1))
+    reach = angles.min(axis=1, keepdims=True) + np.arccos(least) + 1e-6
+    return [np.flatnonzero(row) for row in angles <= reach]
 
 
-def _in_cells(vectors: DataFrame, centres: dict[int, np.ndarray]) -> DataFrame:
+def _in_cells(vectors: DataFrame, centres: dict[int, np.ndarray], least: float) -> DataFrame:
     """One row for each cell that a vector lives in or visits, with the list of all its cells."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
@@ -68,9 +65,8 @@ def _in_cells(vectors: DataFrame, centres: dict[int, np.ndarray]) -> DataFrame:
             cells: list[list[int]] = [[0]] * len(rows)  # for lengths that the sample lacked
             for length in set(lengths.tolist()) & set(shared.value):
                 at = np.flatnonzero(lengths == length)
-                near = cells_of(np.array([rows[i] for i in at]), shared.value[length])
-                for i, row in zip(at, near.tolist()):
-                    cells[i] = [c for c in row if c >= 0]
+                for i, near in zip(at, cells_of(np.array([rows[i] for i in at]), shared.value[length], least)):
+                    cells[i] = near.tolist()
             yield batch.append_column("cells", pa.array(cells, pa.list_(pa.int64())))
 
     assigned_rows = vectors.mapInArrow(
@@ -122,7 +118,7 @@ def duplicate_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "ve
         centres[length] = spherical_centres(some, min(MOST_CENTRES, -(-count // CELL_ROWS)))
 
     group = ["label", "length", "cell"]
-    found = stored(block_pairs(_in_cells(distinct, centres), group, BLOCK_ROWS)
+    found = stored(block_pairs(_in_cells(distinct, centres, least), group, BLOCK_ROWS)
                    .groupBy(*group, "low", "high")
                    .applyInArrow(_compared(least), "a long, b long, links long"), "links")
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))

@@ -19,7 +19,7 @@ from kestrel.llm.piece_encoding import PieceCodec, decode, encode, round_trip_di
 from kestrel.llm.repeated_passages import first_owners, without_repeats
 from kestrel.llm.resources import tokenizer_file
 from kestrel.llm.sketch_join import similar_documents
-from kestrel.llm.source_mixing import balance, mix_sources
+from kestrel.llm.source_mixing import balance, mix_sources, settle
 from kestrel.llm.token_counts import TokenCounter, count_tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -174,7 +174,38 @@ def test_balancing_keeps_count_and_size():
     assert balance([5], [0.5], 1, True) in ([0.0], [1.0]) and balance([], [], 1, True) == []
 
 
-def test_mixture_meets_its_targets(documents, nothing, rows):
+def test_settling_comes_as_near_as_single_swaps_can():
+    draw = np.random.default_rng(6)
+    for count in (1, 2, 5, 12):
+        sizes, taken, wanted = draw.integers(1, 900, count), draw.random(count) < 0.5, float(draw.integers(0, 900 * count // 2))
+        done = settle(sizes, taken, wanted)
+        gap = abs(wanted - sizes[done].sum())
+        assert gap <= abs(wanted - sizes[taken].sum())
+        options = [0, *sizes[~done]], [0, *sizes[done]]
+        assert gap <= min(abs(wanted - sizes[done].sum() - a + b) for a in options[0] for b in options[1]) + 1e-6
+
+
+def test_each_source_comes_near_its_target(spark):
+    table = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
+    size = Counter()
+    for row in table.select("source", "text").collect():
+        size[row.source] += len(word_list(row.text))
+    order = sorted(size, key=lambda source: (source is None, source or ""))
+    weight = {source: (5, 2, 1)[i % 3] for i, source in enumerate(order)}
+    target, open_sources = {}, set(order)
+    while open_sources:  # sources that their share would overfill stop at three times their size
+        level = (sum(size.values()) - sum(target.values())) / sum(weight[s] for s in open_sources)
+        full = {s for s in open_sources if level * weight[s] > 3 * size[s]}
+        target |= {s: 3 * size[s] if s in full else level * weight[s] for s in full or open_sources}
+        open_sources -= full or open_sources
+    taken = Counter()
+    for row in mix_sources(table).join(table.select("doc_id", "source"), "doc_id").collect():
+        taken[row.source] += row.taken
+        assert row.target == pytest.approx(target[row.source]) and row.taken <= 3 * row["size"]
+    assert all(taken[s] == pytest.approx(target[s], rel=0.01) for s in order)
+
+
+def test_mixture_of_odd_documents(documents, nothing, rows):
     result = mix_sources(documents).collect()
     assert len(result) == len(rows)
     sizes = {i: len(word_list(t)) for i, t, *_ in rows}
@@ -247,3 +278,16 @@ def test_chats_of_every_layout(spark):
     assert [tuple(t) for t in row.turns] == [("", ""), ("a b>", "x"), ("a b>", "x")]
     with pytest.raises(ValueError):
         chat_format.canonical_turns(spark.range(1))
+
+
+def test_chats_of_several_layouts_in_one_table(spark):
+    """Every row's layout is told by what it fills; made-up chats."""
+    table = spark.createDataFrame([
+        (1, [("human", "a"), ("assistant", "b")], None, None, None), (2, None, "c", "d", None), (3, [], "e", None, None),
+        (4, None, "f", None, "g"), (5, [("user", "h")], "i", "j", "k"), (6, None, None, None, None)],
+        "conv_id long, messages array<struct<role string, content string>>, prompt string, completion string, response string")
+    found = {}
+    for row in chat_format.canonical_turns(table).orderBy("conv_id", "turn").collect():
+        found.setdefault(row.conv_id, []).append((row.turn, row.role, row.text))
+    assert found == {1: [(0, "user", "a"), (1, "assistant", "b")], 2: [(0, "user", "c"), (1, "assistant", "d")],
+                     3: [(0, "user", "e")], 4: [(0, "user", "f"), (1, "assistant", "g")], 5: [(0, "user", "h")]}

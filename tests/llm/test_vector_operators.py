@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.llm import vector_duplicates
 from kestrel.llm.components import local_components
 from kestrel.llm.vector_duplicates import duplicate_vectors
 from kestrel.llm.vector_search import TopScores, choose_pivots, nearest_vectors
@@ -63,7 +64,10 @@ def test_pivots_rule_candidates_out():
     assert top.evaluated < 2000
 
 
-def test_duplicate_vectors(plain, vectors):
+@pytest.mark.parametrize("cell_rows", [2000, 10])
+def test_duplicate_vectors(plain, vectors, monkeypatch, cell_rows):
+    """Also with many small cells, no link is lost."""
+    monkeypatch.setattr(vector_duplicates, "CELL_ROWS", cell_rows)
     unit = plain.astype(float) / np.linalg.norm(plain.astype(float), axis=1, keepdims=True)
     label = np.arange(len(plain)) % 3
     linked = (unit @ unit.T >= 0.93) & (label[:, None] == label)
