@@ -124,35 +124,47 @@ def _move(sizes: list[int], chances: list[float], active: list[int], draw: rando
 
 
 def _decided(undecided: DataFrame, most_rows: int, seed: int) -> DataFrame:
-    """Rounds of balancing until every ``chance`` is 0 or 1."""
+    """Rounds of balancing until every ``chance`` is 0 or 1.
+
+    The last round gets one block of each source again, so that it has short documents to settle with.
+    """
 
     def balancer(finish: bool):
         def balanced(table: pa.Table) -> pa.Table:
-            # Long documents first, so that those left for rounding are short.
+            # Long documents first, so that those left for rounding are mostly short.
             table = table.sort_by([("size", "descending"), ("turn", "ascending"), ("id", "ascending")])
             sizes, before = table["size"].to_numpy(), table["chance"].to_numpy()
-            chances = balance(sizes.tolist(), before.tolist(), table["turn"][0].as_py(), finish)
+            chances, open_ = before.copy(), np.flatnonzero((before > 0) & (before < 1))
+            chances[open_] = balance(sizes[open_].tolist(), before[open_].tolist(), table["turn"][0].as_py(), finish)
             if finish:
-                chances = settle(sizes, np.array(chances) > 0.5, float(sizes @ before)).astype(float)
+                chances = settle(sizes, chances > 0.5, float(sizes @ before)).astype(float)
             at = table.schema.get_field_index("chance")
             return table.set_column(at, "chance", pa.array(chances, pa.float64()))
         return balanced
 
-    done = []
+    done: list[DataFrame] = []
+    spare = None
     while True:
         last = most_rows <= BLOCK_ROWS
         blocks = F.lit(1) if last else F.ceil(F.col("rows") / BLOCK_ROWS)
-        undecided = undecided.withColumn(
+        if last and spare is not None:
+            undecided = undecided.union(spare)
+        blocked = undecided.withColumn(
             "block", F.pmod(F.xxhash64("id", F.lit(seed + len(done))), blocks).cast("long"))
-        moved = stored(undecided.groupBy("code", "block").applyInArrow(balancer(last), undecided.schema)
-                       .drop("block"), "balanced")
+        moved = stored(blocked.groupBy("code", "block").applyInArrow(balancer(last), blocked.schema), "balanced")
         if last:
-            return _union([*done, moved])
-        done.append(moved.where("chance in (0, 1)"))
-        undecided = moved.where("chance not in (0, 1)")
+            return _union([*done, moved.drop("block")])
+        settled = F.col("chance").isin(0, 1)
+        if spare is None:
+            spare = moved.where(settled & (F.col("block") == 0)).drop("block")
+            settled_rest = moved.where(settled & (F.col("block") != 0))
+        else:
+            settled_rest = moved.where(settled)
+        done.append(settled_rest.drop("block"))
+        undecided = moved.where(~settled).drop("block")
         left = undecided.groupBy("code").agg(F.count("*").alias("rows"))
         most_rows = left.agg(F.max("rows")).first()[0] or 0
-        undecided = undecided.drop("rows").join(left, "code").select(moved.columns)
+        undecided = undecided.drop("rows").join(left, "code").select(spare.columns)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

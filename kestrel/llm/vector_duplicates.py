@@ -1,9 +1,9 @@
 """Near-duplicate vectors: cells by spherical k-means, then cosines within cells.
 
 Cell centres are fitted on a bounded sample. Every vector lives in the cell of its nearest centre
-and also visits each cell whose centre is at most the angle of a near-duplicate farther away. Of two
-near-duplicates, the one farther from its own centre thus always visits the other's cell, and no link is
-lost. Within a cell, blocks of vectors are multiplied with each other.
+and also visits each cell whose border is within half the angle of near-duplicates. Of two of these in
+different cells, one thus always visits the other's, and no link is lost. Within a cell, blocks of vectors
+are multiplied with each other.
 """
 
 from __future__ import annotations
@@ -48,10 +48,16 @@ def spherical_centres(sample: np.ndarray, count: int) -> np.ndarray:
 
 
 def cells_of(vectors: np.ndarray, centres: np.ndarray, least: float) -> list[np.ndarray]:
-    """The cells that each vector lives in or visits to meet all vectors of cosine ``least`` or more."""
-    angles = np.arccos(np.clip(unit(vectors) @ centres.T, -1, 1))
-    reach = angles.min(axis=1, keepdims=True) + np.arccos(least) + 1e-6
-    return [np.flatnonzero(row) for row in angles <= reach]
+    """The cells that each vector lives in or visits to meet all vectors of cosine ``least`` or more.
+
+    The border of two cells is a plane through the origin. Vectors on both sides of it are at least the
+    sum of their angles to it apart, so one of two near-duplicates is within half their angle.
+    """
+    near = unit(vectors) @ centres.T
+    home = near.argmax(axis=1)
+    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[home]
+    above = near[np.arange(len(near)), home][:, None] - near
+    return [np.flatnonzero(row) for row in above <= np.sin(np.arccos(least) / 2) * apart + 1e-9]
 
 
 def _in_cells(vectors: DataFrame, centres: dict[int, np.ndarray], least: float) -> DataFrame:
