@@ -21,14 +21,16 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from kestrel.llm.byte_text import documents_of
 from kestrel.llm.resources import tokenizer_file
 from kestrel.sources.tables import read_table
 
 #: The visible mark that pieces hold in place of a space.
 SPACE = "▁"
 #: Encodings of short stretches kept per Python worker; the store starts again when it is full.
-KNOWN_STRETCHES = 200_000
+KNOWN_STRETCHES = 600_000
 
 
 class PieceCodec:
@@ -150,19 +152,24 @@ def _codec(model: bytes) -> PieceCodec:
 
 def encode(texts: DataFrame, model: bytes, text_col: str = "text",
            ids_col: str = "token_ids") -> DataFrame:
-    """Add the ids of every text, begin and end ids included, as an array column.
+    """Add the ids of every text, begin and end ids included, as an array column at the end.
 
     A NULL text is encoded as an empty one. All other columns stay; a column that already has
-    the name ``ids_col`` is replaced.
+    the name ``ids_col`` is replaced. Texts are encoded and handed back a megabyte at a time.
     """
     shared = texts.sparkSession.sparkContext.broadcast(model)
+    rest = texts.select(*(F.col(f"`{c}`") for c in texts.columns if c != ids_col))
+    at = rest.columns.index(text_col)
 
-    @F.pandas_udf("array<int>")
-    def ids_of(column):
+    def with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
-        return column.map(lambda text: codec.encode(text).astype("i4"))
+        for part, _, _ in documents_of(batches, at, 1 << 20):
+            ids = [codec.encode(text.as_py() or "") for text in part.column(at)]
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            yield part.append_column(ids_col, pa.ListArray.from_arrays(
+                pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32))))
 
-    return texts.withColumn(ids_col, ids_of(F.coalesce(F.col(text_col), F.lit(""))))
+    return rest.mapInArrow(with_ids, T.StructType([*rest.schema, T.StructField(ids_col, T.ArrayType(T.IntegerType()))]))
 
 
 def decode(encoded: DataFrame, model: bytes, ids_col: str = "token_ids",
