@@ -35,8 +35,10 @@ LEAST_COUNT = 5
 #: Share from which on a word's count goes to every task: a million words at most.
 COMMON = 1e-6
 #: Words counted together before they are shuffled.
-STRETCH = 3_000_000
-#: Bytes of text scored together, and the most bits of a sieve, as a power of two.
+STRETCH = 1_500_000
+#: Runs that a task puts in order or sends at a time.
+PORTION = 1 << 18
+#: Bytes of text scored with one part of the tree, and the most bits of a sieve, as a power of two.
 GROUP_BYTES = 64 << 20
 SIEVE_BITS = 28
 #: Nats by which a follower, and a context as a whole, must improve the training text's likelihood.
@@ -259,7 +261,7 @@ def _grown(frequent: DataFrame, known: DataFrame, slots: int) -> DataFrame:
         follows.append(below.where("kept").select("run", F.lit(None).cast("double").alias("left"),
                                                   F.log10("chance").alias("follows")))
     entries = reduce(DataFrame.union, lefts + follows)
-    tree = stored(entries.groupBy("run").agg(F.max("left").alias("left"), F.max("follows").alias("follows")), "tree")
+    tree = stored(entries.groupBy("run").agg(*(F.max(c).cast("float").alias(c) for c in ("left", "follows"))), "tree")
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
     free_shuffles(known)
@@ -290,23 +292,41 @@ def score_texts(texts: DataFrame, learns: Column, id_col: str = "doc_id", text_c
     frequent_words = Table(common["run"].to_numpy().view(np.uint64), np.log10((common["count"].to_numpy() + 1) / slots))
     shared = texts.sparkSession.sparkContext.broadcast((frequent_words, sieve))
 
-    def asked(group: pa.Table) -> pa.Table:
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The runs in a group's texts that the tree may have."""
-        found = [np.zeros(0, np.uint64)]
-        for _, data, offsets in documents_of(group.to_batches(), size=1 << 21):
+        found, fresh, place = [np.zeros(0, np.uint64)], 0, None
+        for batch, data, offsets in documents_of(batches, size=1 << 21):
+            place = batch["place"][0]
             tokens, _ = tokens_of(data, offsets)
             for size in range(1, DEPTH + 2):
                 run = runs(tokens, size)
                 found.append(np.unique(run[shared.value[1].may_hold(run)]))
+                fresh += len(found[-1])
+            if fresh > len(found[0]) + PORTION:
+                found, fresh = [np.unique(np.concatenate(found))], 0
         run = np.unique(np.concatenate(found)).view(np.int64)
-        return pa.table({"group": np.full(len(run), group["group"][0].as_py()), "run": run})
+        for at in range(0, len(run), PORTION):
+            some = run[at:at + PORTION]
+            yield pa.record_batch([pa.repeat(place, len(some)), pa.array(some)], names=["place", "run"])
 
-    def scored(group: pa.Table, branches: pa.Table) -> pa.Table:
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Scores a group's texts as they come, after its part of the tree."""
+        kept, tables = [], None
+        for batch in batches:
+            branches = batch.num_rows - batch["run"].null_count
+            if branches:
+                part = batch.slice(0, branches)
+                kept.append([part[c].to_numpy(zero_copy_only=False) for c in ("run", "left", "follows")])
+            if branches < batch.num_rows:
+                if tables is None:
+                    run, *values = map(np.concatenate, zip(*kept)) if kept else np.zeros((3, 0), np.int64)
+                    tables = [Table(run[real].view(np.uint64), v[real]) for v in values for real in [~np.isnan(v)]]
+                    kept.clear()
+                yield from scored_texts(batch.slice(branches), *tables)
+
+    def scored_texts(texts: pa.RecordBatch, left: Table, follows: Table) -> Iterator[pa.RecordBatch]:
         words_held = shared.value[0]
-        left, follows = (Table(some["run"].to_numpy().view(np.uint64), some[c].to_numpy()) for c, some in (
-            (c, branches.filter(branches[c].is_valid())) for c in ("left", "follows")))
-        found = []
-        for batch, data, offsets in documents_of(group.to_batches(), size=1 << 21):
+        for batch, data, offsets in documents_of([texts], size=1 << 21):
             tokens, owner = tokens_of(data, offsets)
             base = np.full(len(tokens), np.nan)
             at, place = words_held.find(tokens)
@@ -326,19 +346,21 @@ def score_texts(texts: DataFrame, learns: Column, id_col: str = "doc_id", text_c
             rare = np.flatnonzero(np.isnan(base))
             ends = np.searchsorted(owner[rare], np.arange(count + 1))
             sums = [np.bincount(owner, w, count) for w in (np.nan_to_num(base), change)]
-            found.append(pa.record_batch(
+            yield pa.record_batch(
                 [batch.column(0), pa.array(np.bincount(owner, minlength=count)), *map(pa.array, sums),
                  pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(tokens[rare].view(np.int64)))],
-                names=["id", "n_tokens", "base", "change", "rare"]))
-        return pa.Table.from_batches(found)
+                names=["id", "n_tokens", "base", "change", "rare"])
 
     narrow = texts.select(F.col(id_col).alias("id"), text)
     groups = 1 + narrow.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // GROUP_BYTES
-    grouped = narrow.withColumn("group", F.pmod(F.xxhash64("id", "text"), F.lit(groups))).repartition("group")
-    branches = grouped.groupBy("group").applyInArrow(asked, "group long, run long").join(tree, "run")
+    # A group is a partition. As both sides are dealt alike, they meet without another shuffle of the texts.
+    grouped = narrow.withColumn("place", F.xxhash64("id", "text")).repartition(groups, "place")
+    branches = grouped.mapInArrow(asked, "place long, run long").join(tree, "run").repartition(groups, "place")
     id_type = narrow.schema["id"].dataType.simpleString()
-    parts = stored(grouped.groupBy("group").cogroup(branches.groupBy("group")).applyInArrow(
-        scored, f"id {id_type}, n_tokens long, base double, change double, rare array<long>")
+    parts = stored(
+        branches.unionByName(grouped, allowMissingColumns=True).repartition(groups, "place")
+        .select("id", "text", "run", "left", "follows").sortWithinPartitions(F.col("run").isNull())
+        .mapInArrow(scored, f"id {id_type}, n_tokens long, base double, change double, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "parts")
     count = F.coalesce("count", F.lit(0))
     rest = (parts.select("row", F.explode("rare").alias("run")).join(known, "run", "left").groupBy("row")
