@@ -37,7 +37,7 @@ COMMON = 1e-6
 #: Words counted together before they are shuffled.
 STRETCH = 1_500_000
 #: Runs that a task puts in order or sends at a time.
-PORTION = 1 << 18
+PORTION = 1 << 20
 #: Bytes of text scored with one part of the tree, and the most bits of a sieve, as a power of two.
 GROUP_BYTES = 64 << 20
 SIEVE_BITS = 28
@@ -76,22 +76,40 @@ def in_one_text(tokens: np.ndarray, size: int) -> np.ndarray:
     return able
 
 
+def unique(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; for millions of them, sorting is faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 class Table:
-    """Values by 64-bit key, looked up for whole arrays."""
+    """Values by 64-bit key, looked up for whole arrays.
+
+    Keys are evenly spread hashes, so few share their leading bits and a search starts at the first
+    key that does.
+    """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         order = np.argsort(keys)
-        self.keys, self.values = keys[order], values[order]
+        self.keys = np.append(keys[order], ~np.uint64(0))  # one more key ends every search
+        self.values = values[order]
         self.mask = np.uint64(2 ** max(10, 4 * len(keys)).bit_length() - 1)
         self.maybe = np.zeros(int(self.mask) + 1, bool)
-        self.maybe[self.keys & self.mask] = True
+        self.maybe[self.keys[:-1] & self.mask] = True
+        bits = max(1, len(keys).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(self.keys, np.arange(2**bits, dtype=np.uint64) << self.shift).astype(np.int32)
 
     def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``wanted`` whose key is known, and the places of these keys here."""
         at = np.flatnonzero(self.maybe[wanted & self.mask])
-        place = np.searchsorted(self.keys, wanted[at])
-        place[place == len(self.keys)] = 0
-        real = self.keys[place] == wanted[at] if len(self.keys) else np.zeros(len(at), bool)
+        looked = wanted[at]
+        place = self.first[looked >> self.shift]
+        behind = np.flatnonzero(self.keys[place] < looked)
+        while len(behind):
+            place[behind] += 1
+            behind = behind[self.keys[place[behind]] < looked[behind]]
+        real = (self.keys[place] == looked) & (place < len(self.values))
         return at[real], place[real]
 
 
@@ -300,11 +318,11 @@ def score_texts(texts: DataFrame, learns: Column, id_col: str = "doc_id", text_c
             tokens, _ = tokens_of(data, offsets)
             for size in range(1, DEPTH + 2):
                 run = runs(tokens, size)
-                found.append(np.unique(run[shared.value[1].may_hold(run)]))
+                found.append(unique(run[shared.value[1].may_hold(run)]))
                 fresh += len(found[-1])
             if fresh > len(found[0]) + PORTION:
-                found, fresh = [np.unique(np.concatenate(found))], 0
-        run = np.unique(np.concatenate(found)).view(np.int64)
+                found, fresh = [unique(np.concatenate(found))], 0
+        run = unique(np.concatenate(found)).view(np.int64)
         for at in range(0, len(run), PORTION):
             some = run[at:at + PORTION]
             yield pa.record_batch([pa.repeat(place, len(some)), pa.array(some)], names=["place", "run"])

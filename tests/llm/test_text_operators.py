@@ -291,3 +291,17 @@ def test_chats_of_several_layouts_in_one_table(spark):
         found.setdefault(row.conv_id, []).append((row.turn, row.role, row.text))
     assert found == {1: [(0, "user", "a"), (1, "assistant", "b")], 2: [(0, "user", "c"), (1, "assistant", "d")],
                      3: [(0, "user", "e")], 4: [(0, "user", "f"), (1, "assistant", "g")], 5: [(0, "user", "h")]}
+
+
+def test_tables_of_the_suffix_tree_find_what_they_hold():
+    draw = np.random.default_rng(3)
+    for count in (0, 1, 5000):
+        keys = np.unique(draw.integers(0, 2**64, count, dtype=np.uint64))
+        wanted = np.concatenate([draw.permutation(keys), keys, draw.integers(0, 2**64, 100, dtype=np.uint64),
+                                 np.array([0, 2**64 - 1], np.uint64)])
+        places = {key: i for i, key in enumerate(keys.tolist())}
+        at, place = suffix_tree_lm.Table(keys, np.arange(len(keys))).find(wanted)
+        assert list(zip(at.tolist(), place.tolist())) == [
+            (i, places[key]) for i, key in enumerate(wanted.tolist()) if key in places]
+        assert suffix_tree_lm.unique(wanted).tolist() == sorted(set(wanted.tolist()))
+    assert not len(suffix_tree_lm.unique(wanted[:0]))
