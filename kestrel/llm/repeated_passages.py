@@ -23,30 +23,43 @@ from kestrel.llm.byte_text import BLOCK, documents_of, mixed, range_hashes, roll
 from kestrel.llm.components import stored
 from kestrel.sources.tables import read_table
 
-#: Bytes of an anchor.
-ANCHOR = 16
+#: Bytes of an anchor, and of the pieces that tell whether it is preferred.
+ANCHOR = 20
+PIECE = 4
 #: Bytes of text whose excerpts are sorted together.
 SHARE = 2 << 20
 
 
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of the ``width`` values from each place on."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values
+
+
 def excerpts(data: np.ndarray, offsets: np.ndarray, length: int
              ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Anchor, hash, text, start and number of the strings of ``length`` bytes that share an anchor.
 
     Strings in a row with one anchor form one excerpt; starts count from the start of the text.
+    Substrings whose smallest piece is in their middle are preferred as anchors. As two of these are
+    never close together, there are fewer excerpts than with the smallest hash alone.
     """
     low = np.uint64(2 * BLOCK - 1)
+    size = min(ANCHOR, length)
+    pieces = size - PIECE + 1
     for at in range(0, len(data) - length + 1, BLOCK - length):
         part = data[at:at + BLOCK]
         if len(part) < length:
             break
-        hashes = mixed(rolling_hashes(part, ANCHOR))
-        smallest = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)
-        reach, width = 1, length - ANCHOR + 1
-        while reach < width:
-            step = min(reach, width - reach)
-            smallest = np.minimum(smallest[:-step], smallest[step:])
-            reach += step
+        hashes = mixed(rolling_hashes(part, size))
+        piece = mixed(rolling_hashes(part, PIECE))
+        other = piece[pieces // 2:][:len(hashes)] != _smallest(piece, pieces)
+        rank = hashes >> np.uint64(1) | other.astype(np.uint64) << np.uint64(63)
+        smallest = _smallest(rank & ~low | np.arange(len(rank), dtype=np.uint64), length - size + 1)
         anchor = (smallest[:BLOCK - length] & low).astype(np.int64)
         new = np.concatenate([[True], anchor[1:] != anchor[:-1]])
         borders = offsets[np.searchsorted(offsets, at):np.searchsorted(offsets, at + len(new))] - at
@@ -58,7 +71,7 @@ def excerpts(data: np.ndarray, offsets: np.ndarray, length: int
         real = end > first + at
         first, end, text = first[real], end[real], text[real]
         # 48 bits tell anchors apart well enough, and anchors are most of what is shuffled.
-        yield (hashes[anchor[first]] >> np.uint64(16), range_hashes(part, first, end - at + length - 1),
+        yield (hashes[anchor[first]] & ~np.uint64(0xFFFF), range_hashes(part, first, end - at + length - 1),
                text, first + at - offsets[text], end - first - at)
 
 
@@ -141,7 +154,7 @@ def _runs(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def repeated_spans(texts: DataFrame, length: int, left_out: DataFrame) -> DataFrame:
     """Where documents repeat earlier ones: ``id``, ``start`` and ``stop``, in bytes.
 
-    ``texts`` has ``id`` and ``text``. Spans can overlap. Ids in ``left_out`` take no part, nor do
+    ``texts`` has ``id`` and ``text``; ``length`` is 8 at least. Spans can overlap. Ids in ``left_out`` take no part, nor do
     texts without an id.
     """
 
@@ -150,9 +163,10 @@ def repeated_spans(texts: DataFrame, length: int, left_out: DataFrame) -> DataFr
         for batch, data, offsets in documents_of(named):
             ids = batch.column(0).to_numpy()
             for key, digest, text, start, count in excerpts(data, offsets, length):
-                yield pa.record_batch([pa.array(digest.view(np.int64)), pa.array(key.view(np.int64)),
-                                       pa.array(ids[text]), pa.array(start * length + count)],
-                                      names=["digest", "key", "id", "place"])
+                # In this order the zero bytes of neighbouring columns compress together.
+                yield pa.record_batch([pa.array(ids[text]), pa.array(key.view(np.int64)),
+                                       pa.array(digest.view(np.int64)), pa.array(start * length + count)],
+                                      names=["id", "key", "digest", "place"])
 
     def borders(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         start, count = np.divmod(place, length)
@@ -205,12 +219,15 @@ def repeated_spans(texts: DataFrame, length: int, left_out: DataFrame) -> DataFr
                                     "stop": start + (end - begin + length - 1)[span]}))
         return pa.concat_tables(result)
 
+    if length < 8:
+        raise ValueError("repeats need at least 8 bytes")
     tasks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARE + 1
+    task = F.pmod(F.shiftright("key", 16), F.lit(tasks))
     # One sort by anchor, excerpt and id serves both windows.
     anchor = Window.partitionBy("key").orderBy("digest", "id").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     shared = (texts.join(left_out, "id", "left_anti").select("id", "text")
-              .mapInArrow(anchored, "digest long, key long, id long, place long")
+              .mapInArrow(anchored, "id long, key long, digest long, place long")
               .withColumn("several", F.min("id").over(anchor) < F.max("id").over(anchor))
               .withColumn("differ", F.min("digest").over(anchor) < F.max("digest").over(anchor))
               .where("several")
@@ -218,8 +235,7 @@ def repeated_spans(texts: DataFrame, length: int, left_out: DataFrame) -> DataFr
               # The first of excerpts that are all equal repeats nothing.
               .where("known or differ")
               .groupBy("id").agg(F.collect_list(F.when(F.col("known"), F.col("place"))).alias("known"),
-                                 F.collect_list(F.when(~F.col("known"), F.col("place") * tasks + F.col("key") % tasks))
-                                 .alias("unsure")))
+                                 F.collect_list(F.when(~F.col("known"), F.col("place") * tasks + task)).alias("unsure")))
     # A left join, as the one that trims the texts, so that both use one shuffle of the texts.
     return (texts.join(shared, "id", "left").select("id", "text", "known", "unsure")
             .mapInArrow(cut_out, "task long, id long, excerpt binary, starts array<long>, stops array<long>")

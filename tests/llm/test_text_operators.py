@@ -145,22 +145,23 @@ def test_suffix_arrays_find_the_first_owner_of_every_string():
             assert found.tolist() == [best[text[i:i + length]] for i in range(len(text) - length + 1)]
 
 
-def test_repeated_passages_equal_brute_force(documents, nothing, rows):
+@pytest.mark.parametrize("length", [50, 21, 12])
+def test_repeated_passages_equal_brute_force(documents, nothing, rows, length):
     texts = {i: (t or "").encode() for i, t, *_ in rows}
     first = {}
     for i, text in sorted(texts.items()):
-        for j in range(len(text) - 49):
-            first.setdefault(text[j:j + 50], i)
-    for row in without_repeats(documents).collect():
+        for j in range(len(text) - length + 1):
+            first.setdefault(text[j:j + length], i)
+    for row in without_repeats(documents, length).collect():
         text = texts[row.doc_id]
         gone = np.zeros(len(text), bool)
-        for j in range(len(text) - 49):
-            if first[text[j:j + 50]] < row.doc_id:
-                gone[j:j + 50] = True
+        for j in range(len(text) - length + 1):
+            if first[text[j:j + length]] < row.doc_id:
+                gone[j:j + length] = True
         assert (row.n_bytes, row.n_removed) == (len(text), gone.sum())
         assert row.n_spans == (np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum()
         assert row.kept == np.frombuffer(text, np.uint8)[~gone].tobytes().decode(errors="ignore")
-    assert without_repeats(nothing).count() == 0
+    assert without_repeats(nothing, length).count() == 0
 
 
 def test_balancing_keeps_count_and_size():
