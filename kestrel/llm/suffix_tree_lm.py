@@ -242,7 +242,8 @@ def _frequent_runs(texts: DataFrame, words: int) -> DataFrame:
 
 def _grown(frequent: DataFrame, known: DataFrame, slots: int) -> DataFrame:
     """The tree: for each ``run`` what it leaves to shorter contexts (``left``) if it is a kept
-    context, and its last word's probability (``follows``) if it is a kept context's follower.
+    context, and by how much it raises its last word's probability (``follows``) over what word
+    counts alone give it if it is a kept context's follower. Both are logarithms.
     """
     spark = known.sparkSession
     folder = new_work_dir(spark, "tree-steps")
@@ -253,12 +254,13 @@ def _grown(frequent: DataFrame, known: DataFrame, slots: int) -> DataFrame:
 
     frequent = step(frequent, "runs")
     free_shuffles(known)
-    below = known.select("run", "count", ((F.col("count") + 1) / F.lit(slots)).alias("chance"))
+    alone = (F.col("count") + 1) / F.lit(slots)
+    below = known.select("run", "count", alone.alias("chance"), alone.alias("alone"))
     lefts, follows = [], []
     for size in range(2, DEPTH + 2):
         rows = (frequent.where(F.col("size") == size).select("run", "context", "shorter", "count")
                 .join(below.select(F.col("run").alias("context"), F.col("count").alias("total")), "context")
-                .join(below.select(F.col("run").alias("shorter"), F.col("chance").alias("expected")), "shorter")
+                .join(below.select(F.col("run").alias("shorter"), F.col("chance").alias("expected"), "alone"), "shorter")
                 .withColumn("new", F.expr("count * ln(count / total / expected)") >= LEAST_GAIN))
         rows = step(rows.drop("shorter"), f"followers-{size}")
         left = (rows.where("new").groupBy("context", "total")
@@ -271,13 +273,13 @@ def _grown(frequent: DataFrame, known: DataFrame, slots: int) -> DataFrame:
             .where(F.expr("gain + (total - seen) * ln(left)") >= LEAST_GAIN).select("context", "left"), f"contexts-{size}")
         below = step(
             rows.drop("left").join(kept, "context", "left")
-            .select("run", "count", (F.col("new") & F.col("left").isNotNull()).alias("kept"),
+            .select("run", "count", "alone", (F.col("new") & F.col("left").isNotNull()).alias("kept"),
                     F.when(F.col("new") & F.col("left").isNotNull(), F.col("chance"))
                     .otherwise(F.coalesce("left", F.lit(1.0)) * F.col("expected")).alias("chance")), f"chances-{size}")
         lefts.append(kept.select(F.col("context").alias("run"), F.log10("left").alias("left"),
                                  F.lit(None).cast("double").alias("follows")))
         follows.append(below.where("kept").select("run", F.lit(None).cast("double").alias("left"),
-                                                  F.log10("chance").alias("follows")))
+                                                  F.log10(F.col("chance") / F.col("alone")).alias("follows")))
     entries = reduce(DataFrame.union, lefts + follows)
     tree = stored(entries.groupBy("run").agg(*(F.max(c).cast("float").alias(c) for c in ("left", "follows"))), "tree")
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
@@ -358,7 +360,7 @@ def score_texts(texts: DataFrame, learns: Column, id_col: str = "doc_id", text_c
                 hit, follower = follows.find(runs(tokens, size + 1)[at])
                 change[at + size] += left.values[place]
                 sure = at[hit] + size
-                change[sure] += follows.values[follower] - left.values[place[hit]] - base[sure]
+                change[sure] += follows.values[follower] - left.values[place[hit]]
                 open_[sure] = False
             count = batch.num_rows
             rare = np.flatnonzero(np.isnan(base))

@@ -250,6 +250,59 @@ def test_text_scores(spark, documents, nothing, rows):
     assert told.score > 0.2 * told.base_score
 
 
+def tree_scores(texts: dict[int, list[str]], learns: set[int]) -> dict[int, float]:
+    """Scores of texts given as words, by a suffix tree over plain tuples."""
+    count = Counter(tuple(t[i:i + n]) for k, t in texts.items() if k in learns for n in range(1, 5)
+                    for i in range(len(t) - n + 1))
+    slots = sum(c for run, c in count.items() if len(run) == 1) + sum(len(run) == 1 for run in count) + 1
+    chance = {run: (c + 1) / slots for run, c in count.items() if len(run) == 1}
+    left, follows = {}, {}
+    for n in (2, 3, 4):
+        fresh = {}
+        for run, c in count.items():
+            if len(run) == n and c >= 5 and c * np.log(c / count[run[:-1]] / chance[run[1:]]) >= 8:
+                fresh.setdefault(run[:-1], []).append(run)
+        for context, found in fresh.items():
+            total, seen = count[context], sum(count[run] for run in found)
+            rest = 1 - sum(count[run] - 0.5 for run in found) / total
+            told = {run: (count[run] - 0.5) / total + rest * chance[run[1:]] for run in found}
+            gain = sum(count[run] * np.log(told[run] / chance[run[1:]]) for run in found) + (total - seen) * np.log(rest)
+            if gain >= 8:
+                left[context] = rest
+                follows |= told
+        chance |= {run: follows.get(run, left.get(run[:-1], 1) * chance[run[1:]])
+                   for run, c in count.items() if len(run) == n and c >= 5}
+
+    def score(text: list[str], at: int) -> float:
+        share = 1.0
+        for n in range(min(3, at), 0, -1):
+            if tuple(text[at - n:at + 1]) in follows:
+                return share * follows[tuple(text[at - n:at + 1])]
+            share *= left.get(tuple(text[at - n:at]), 1)
+        return share * (count[(text[at],)] + 1) / slots
+
+    assert {len(context) for context in left} == {1, 2, 3}
+    return {k: sum(np.log10(score(t, i)) for i in range(len(t))) for k, t in texts.items()}
+
+
+@pytest.mark.parametrize("common", [1e-6, 0.1])
+def test_text_scores_equal_a_plain_suffix_tree(spark, monkeypatch, common):
+    """However few words are so common that every task knows them."""
+    monkeypatch.setattr(suffix_tree_lm, "COMMON", common)
+    draw = random.Random(8)
+    texts = {}
+    for k in range(40):
+        text = ["a", "b", "c"]
+        while len(text) < 400:  # mostly told by the three words before, after a "p" by that alone
+            told = sum(ord(w) * m for w, m in zip(text[-3:], (1, 3, 7))) % 12
+            text.append("z" if text[-1] == "p" else chr(97 + (told if draw.random() < 0.6 else draw.randrange(20))))
+        texts[k] = text
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")
+    expected = tree_scores({k: [*t, "\0"] for k, t in texts.items()}, set(range(5, 40)))
+    for row in suffix_tree_lm.score_texts(table, F.col("doc_id") >= 5).collect():
+        assert row.score == pytest.approx(expected[row.doc_id], rel=1e-5)
+
+
 def test_text_scores_keep_what_is_rare_in_a_large_corpus(spark):
     phrase = spark.createDataFrame([(i, "red green blue black " * 10) for i in range(5)], "doc_id long, text string")
     filler = spark.range(10, 40).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', 100000)").alias("text"))
