@@ -125,9 +125,13 @@ def retention(events: DataFrame, end: str = WINDOW_END) -> DataFrame:
 
 
 def bought_together(events: DataFrame) -> DataFrame:
-    """Every two items that a user bought both of, with support, confidences and lift."""
+    """Every two items that a user bought both of, with support, confidences and lift.
+
+    The purchases are stored once, as they are read four times.
+    """
+    shared_root(events.sparkSession)
     bought = (events.where((F.col("behavior") == "buy") & F.col("item_id").isNotNull())
-              .select("user_id", "item_id").distinct())
+              .select("user_id", "item_id").distinct().checkpoint(eager=True))
     items = bought.groupBy("item_id").agg(F.count(F.lit(1)).alias("buyers"))
     buyers = bought.select("user_id").distinct().count()
     other = bought.withColumnRenamed("item_id", "item_b")
