@@ -4,9 +4,10 @@ A document's sketch is a long row of bits, cut into words. Every shingle of the
 bit, so the number of words in which two sketches differ is never larger than the number of
 shingles that only one of the documents has. Documents similar enough can differ in a known number
 d of shingles at most. So, of the words of either sketch, put in an order that holds for all
-documents, one of the first d + 1 is the same in both: these words are the join keys. The order
-puts words with rare shingles first, so passages that many documents share seldom meet. Sketch
-lengths belong to bands of set sizes; a document joins each band in which a partner can be.
+documents, one of the first d + 1 is the same in both: these words are the join keys. A sketch has
+only a few more words than that, so each word covers several shingles and documents that merely share
+some passages seldom agree in one. The order puts words with rare shingles first. Sketch lengths
+belong to bands of set sizes; a document joins each band in which a partner can be.
 
 Groups that share keys are then compared exactly, by the sizes of their sets' intersections.
 """
@@ -52,24 +53,34 @@ def join_keys(shingles: np.ndarray, percent: int, frequency: np.ndarray) -> np.n
     size = len(shingles)
     differ = (100 - percent) * size // percent
     keys = []
-    band = size.bit_length() - 1
-    while band >= 0 and size * percent <= 100 * (2 ** (band + 1) - 1):
-        length = np.uint64(max(16, 2**band))
-        place = mixed(shingles, band + 1)
-        word = (place >> np.uint64(32)) % length
-        order = np.argsort(word)
-        word = word[order]
-        first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
-        # A word is held as the exclusive or of a random value for each of its set bits.
-        value = mixed(np.bitwise_xor.reduceat(mixed(place & np.uint64(0xFFFFFFFF))[order], first)
-                      + word[first] * _PLACES[0], band + 1)
-        rare = np.minimum.reduceat(
-            frequency[shingles >> np.uint64(64 - FREQUENCY_BITS)][order], first)
-        keys.append(value[np.lexsort((value, rare))[:differ + 1]])
-        if len(value) <= differ:  # too few words to tell partners by; such documents all meet
-            keys.append(mixed(np.array([band], np.uint64), 77))
-        band -= 1
-    return np.concatenate(keys)
+    band, least = 0, 1
+    while least <= size:
+        most = 3 * least // 2  # the band's sizes are those from least to most
+        if size * percent <= 100 * most:
+            keys += _band_keys(shingles, band, _sketch_words(most, percent), differ, frequency)
+        band, least = band + 1, most + 1
+    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+
+
+def _sketch_words(most: int, percent: int) -> int:
+    """Words of the sketches of a band: enough that more are filled than partners can differ in."""
+    return max(16, 7 * (100 - percent) * most // (5 * percent) + 12)
+
+
+def _band_keys(shingles: np.ndarray, band: int, length: int, differ: int, frequency: np.ndarray) -> list[np.ndarray]:
+    place = mixed(shingles, band + 1)
+    word = (place >> np.uint64(32)) % np.uint64(length)
+    order = np.argsort(word)
+    word = word[order]
+    first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+    # A word is held as the exclusive or of a random value for each of its set bits.
+    value = mixed(np.bitwise_xor.reduceat(mixed(place & np.uint64(0xFFFFFFFF))[order], first)
+                  + word[first] * _PLACES[0], band + 1)
+    rare = np.minimum.reduceat(frequency[shingles >> np.uint64(64 - FREQUENCY_BITS)][order], first)
+    keys = [value[np.lexsort((value, rare))[:differ + 1]]]
+    if len(value) <= differ:  # too few words to tell partners by; such documents all meet
+        keys.append(mixed(np.array([band], np.uint64), 77))
+    return keys
 
 
 def _signatures(documents: DataFrame, width: int) -> DataFrame:
@@ -101,37 +112,43 @@ def _candidates(documents: DataFrame, frequency: np.ndarray, width: int, percent
     shared = documents.sparkSession.sparkContext.broadcast(frequency)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[np.uint64] = set()
         for _, data, offsets in documents_of(batches, size=1 << 20):
             hashes, ends = words(data, offsets)
             keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
             for start, end in zip(ends[:-1], ends[1:]):
-                if end > start:
-                    found = shingle_set(hashes[start:end], width)
+                found = shingle_set(hashes[start:end], width)
+                node = found.sum(dtype=np.uint64)
+                if len(found) and node not in done:  # copies have the same keys
+                    done.add(node)
                     keys.append(join_keys(found, percent, shared.value))
-                    nodes.append(np.full(len(keys[-1]), found.sum(dtype=np.uint64)))
+                    nodes.append(np.full(len(keys[-1]), node))
             yield pa.record_batch([pa.array(np.concatenate(x).view(np.int64)) for x in (keys, nodes)],
                                   names=["key", "node"])
 
-    keys = documents.mapInArrow(keyed, "key long, node long")
+    # Dealt by key once, for the groups and for the join with them. Both want this filter, so both share it.
+    keys = (documents.mapInArrow(keyed, "key long, node long")
+            .where("key IS NOT NULL AND node IS NOT NULL").repartition("key"))
     group = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("most"))
     shared_keys = group.where("b < most").select("key", "b")
     return (keys.join(shared_keys, "key").where("node <> b")
             .select(F.col("node").alias("a"), "b").distinct())
 
 
-def _verified(members: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between documents of a candidate group whose sets really are similar enough.
 
-    ``members`` has ``id``, ``text`` and ``candidate``. Large groups are compared block by block,
-    and each block returns as few links as connect what it found.
+    ``members`` has ``id``, ``n_shingles`` and ``candidate``. Large groups are compared block by block,
+    and each block returns as few links as connect what it found. Blocks are dealt out before the texts
+    are fetched, so that sets are moved once.
     """
 
     def as_set(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in documents_of(batches):
             hashes, ends = words(data, offsets)
             sets = [shingle_set(hashes[a:b], width).tobytes() for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(sets, pa.binary())],
-                                  names=["id", "candidate", "shingles"])
+            yield pa.record_batch([batch.column(0), *batch.columns[2:], pa.array(sets, pa.binary())],
+                                  names=["id", *group, "shingles"])
 
     def compared(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
@@ -156,9 +173,11 @@ def _verified(members: DataFrame, width: int, percent: int) -> DataFrame:
         tied = np.flatnonzero(root != np.arange(len(sets)))
         return pa.table({"a": ids[tied], "b": ids[root[tied]]})
 
-    sets = members.mapInArrow(as_set, "id long, candidate long, shingles binary")
-    return (block_pairs(sets, ["candidate"], BLOCK_ROWS, F.octet_length("shingles"), BLOCK_BYTES)
-            .groupBy("candidate", "low", "high").applyInArrow(compared, "a long, b long"))
+    group = ["candidate", "low", "high"]
+    dealt = block_pairs(members, ["candidate"], BLOCK_ROWS, 8 * F.col("n_shingles"), BLOCK_BYTES)
+    sets = (texts.join(dealt, "id").select("id", "text", *group)
+            .mapInArrow(as_set, "id long, candidate long, low long, high long, shingles binary"))
+    return sets.groupBy(group).applyInArrow(compared, "a long, b long")
 
 
 def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80,
@@ -183,8 +202,8 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80,
     distinct = signed.where("n_shingles > 0").groupBy(which).agg(F.min("id").alias("id"))
     near = connected_components(_candidates(texts, frequency, width, percent))
     members = (distinct.join(near, F.col("set_a") == F.col("node"))
-               .select("id", F.col("component").alias("candidate")))
-    links = _verified(texts.join(members, "id"), width, percent)
+               .select("id", "n_shingles", F.col("component").alias("candidate")))
+    links = _verified(texts, members, width, percent)
     found = connected_components(links)
     groups = (distinct.join(found, F.col("id") == F.col("node"), "left")
               .select(*which, F.coalesce("component", "id").alias("component")))

@@ -18,7 +18,7 @@ from kestrel.llm.language_id import identify_languages, train_network
 from kestrel.llm.piece_encoding import PieceCodec, decode, encode, round_trip_digests
 from kestrel.llm.repeated_passages import first_owners, without_repeats
 from kestrel.llm.resources import tokenizer_file
-from kestrel.llm.sketch_join import similar_documents
+from kestrel.llm.sketch_join import FREQUENCY_BITS, join_keys, similar_documents
 from kestrel.llm.source_mixing import balance, mix_sources, settle
 from kestrel.llm.token_counts import TokenCounter, count_tokens
 
@@ -123,6 +123,17 @@ def test_similar_documents_equal_brute_force(documents, nothing, rows):
     assert similar_documents(nothing).count() == 0
 
 
+def test_documents_that_share_only_a_passage_are_no_candidates():
+    """Long documents with a tenth of their shingles in common seldom have a join key in common."""
+    draw = np.random.default_rng(4)
+    passage = draw.integers(0, 2**64, 150, np.uint64)
+    frequency = np.ones(2**FREQUENCY_BITS, np.int64)
+    keys = [set(join_keys(np.unique(np.concatenate([passage, draw.integers(0, 2**64, 1200 + 5 * i, np.uint64)])),
+                          85, frequency).tolist()) for i in range(40)]
+    meeting = sum(bool(a & b) for i, a in enumerate(keys) for b in keys[:i])
+    assert meeting < 0.2 * 40 * 39 / 2
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(1).sample(range(300), 300)
     links = spark.createDataFrame(list(zip(order, order[1:])) + [(900, 901), (901, 901)], "a long, b long")
