@@ -1,9 +1,10 @@
 """Near-duplicate vectors: cells by spherical k-means, then cosines within cells.
 
 Cell centres are fitted on a bounded sample. Every vector lives in the cell of its nearest centre
-and also visits each cell whose border is within half the angle of near-duplicates. Of two of these in
-different cells, one thus always visits the other's, and no link is lost. Within a cell, blocks of vectors
-are multiplied with each other.
+and also visits each earlier cell whose border is within the angle of near-duplicates. Of two of these in
+different cells, the one in the later cell thus always visits the other's, and no link is lost or found
+twice. The vectors of a label are dealt out in large blocks, and cells are formed within a task, so a
+vector is moved once for each block of its label and not for each cell.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +24,14 @@ from kestrel.llm.vector_search import finite
 #: Vectors to fit the centres on, passes of the fit, and the most centres there are.
 CENTRE_SAMPLE = 20_000
 PASSES = 10
-MOST_CENTRES = 4096
-#: Vectors wanted in a cell, and those compared at once.
+MOST_CENTRES = 64
+#: Vectors wanted in a cell.
 CELL_ROWS = 2000
-BLOCK_ROWS = 1000
+#: Vectors in a block, and bytes of their components as doubles.
+BLOCK_ROWS = 1 << 16
+BLOCK_BYTES = 32 << 20
+#: Vectors of a cell, and those they meet, that are multiplied at once.
+TILE = (1024, 4096)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -47,54 +53,55 @@ def spherical_centres(sample: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
-def cells_of(vectors: np.ndarray, centres: np.ndarray, least: float) -> list[np.ndarray]:
-    """The cells that each vector lives in or visits to meet all vectors of cosine ``least`` or more.
+def cells_of(vectors: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The cell that each unit vector lives in, and which earlier ones it visits (a column for each cell).
 
-    The border of two cells is a plane through the origin. Vectors on both sides of it are at least the
-    sum of their angles to it apart, so one of two near-duplicates is within half their angle.
+    The border of two cells is a plane through the origin. Vectors on both sides of it are at least as far
+    apart as either is from it, so those of cosine ``least`` or more are within their angle of it.
     """
-    near = unit(vectors) @ centres.T
+    near = vectors @ centres.T
     home = near.argmax(axis=1)
     apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[home]
     above = near[np.arange(len(near)), home][:, None] - near
-    return [np.flatnonzero(row) for row in above <= np.sin(np.arccos(least) / 2) * apart + 1e-9]
+    reach = np.sin(np.arccos(least)) if least > 0 else 1
+    return home, (above <= reach * apart + 1e-9) & (np.arange(len(centres)) < home[:, None])
 
 
-def _in_cells(vectors: DataFrame, centres: dict[int, np.ndarray], least: float) -> DataFrame:
-    """One row for each cell that a vector lives in or visits, with the list of all its cells."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.column(1).to_pylist()
-            lengths = np.array([len(row) for row in rows])
-            cells: list[list[int]] = [[0]] * len(rows)  # for lengths that the sample lacked
-            for length in set(lengths.tolist()) & set(shared.value):
-                at = np.flatnonzero(lengths == length)
-                for i, near in zip(at, cells_of(np.array([rows[i] for i in at]), shared.value[length], least)):
-                    cells[i] = near.tolist()
-            yield batch.append_column("cells", pa.array(cells, pa.list_(pa.int64())))
+def _linked(vectors: np.ndarray, living: np.ndarray, visiting: np.ndarray, least: float
+            ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of cosine ``least`` or more of a cell's own vectors, and of these with visiting ones."""
+    met = np.concatenate([living, visiting])
+    for i in range(0, len(living), TILE[0]):
+        rows = living[i:i + TILE[0]]
+        for j in range(i, len(met), TILE[1]):
+            columns = met[j:j + TILE[1]]
+            left, right = np.nonzero(np.triu(vectors[rows] @ vectors[columns].T >= least, i - j + 1))
+            yield rows[left], columns[right]
 
-    assigned_rows = vectors.mapInArrow(
-        assigned, "id long, v array<double>, label long, copies long, cells array<long>")
-    return assigned_rows.withColumn("cell", F.explode("cells")).withColumn("length", F.size("v"))
 
-
-def _compared(least: float):
+def _compared(least: float, shared: Broadcast):
     def compared(table: pa.Table) -> pa.Table:
         ids, own, copies = (table[c].to_numpy() for c in ("id", "own", "copies"))
-        cell, cells = table["cell"][0].as_py(), table["cells"].to_pylist()
-        vectors = unit(np.array(table["v"].to_pylist()))
-        left, right = np.nonzero(np.triu(vectors @ vectors.T >= least, 1))
+        vectors = unit(table["v"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1).astype(float))
+        # Lengths that the sample lacked have one cell.
+        centres = shared.value.get(vectors.shape[1], vectors[:1])
+        home, visits = cells_of(vectors, centres, least)
         crossing = table["low"][0].as_py() != table["high"][0].as_py()
-        # Two vectors can meet in several cells and blocks; the first cell in which they do counts.
-        first = np.array([min(set(cells[a]) & set(cells[b])) == cell and (own[a] != own[b]) == crossing
-                          for a, b in zip(left, right)], bool)
-        left, right = left[first], right[first]
         links = np.zeros(len(ids), np.int64)
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        root = local_components(len(ids), left, right)
+        ties = [np.zeros((2, 0), np.int64)]
+        for cell in range(len(centres)):
+            for left, right in _linked(vectors, np.flatnonzero(home == cell), np.flatnonzero(visits[:, cell]), least):
+                if crossing:  # pairs within a block are found where it meets itself
+                    apart = own[left] != own[right]
+                    left, right = left[apart], right[apart]
+                if len(left):
+                    np.add.at(links, left, copies[right])
+                    np.add.at(links, right, copies[left])
+                    # As many ties as connect what was found are enough.
+                    some, place = np.unique(np.concatenate([left, right]), return_inverse=True)
+                    root = local_components(len(some), *place.reshape(2, -1))
+                    ties.append(np.stack([some, some[root]]))
+        root = local_components(len(ids), *np.concatenate(ties, axis=1))
         linked = np.flatnonzero(links)
         return pa.table({"a": ids[linked], "b": ids[root[linked]], "links": links[linked]})
     return compared
@@ -111,8 +118,10 @@ def duplicate_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "ve
     columns are ignored.
     """
     comparable = finite(F.col(vector_col)) & F.exists(vector_col, lambda x: x != 0) & F.col(label_col).isNotNull()
+    kind = dict(vectors.dtypes)[vector_col]
+    kind = kind if kind == "array<float>" else "array<double>"
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("long").alias("label"),
-                          F.when(comparable, F.col(vector_col).cast("array<double>")).alias("v"))
+                          F.when(comparable, F.col(vector_col).cast(kind)).alias("v"))
     distinct = stored(rows.where("v is not null").groupBy("label", "v")
                       .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
                       .select("id", "v", "label", "copies"), "vectors")
@@ -123,10 +132,12 @@ def duplicate_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "ve
         some = np.array([v for v in sample if len(v) == length])
         centres[length] = spherical_centres(some, min(MOST_CENTRES, -(-count // CELL_ROWS)))
 
-    group = ["label", "length", "cell"]
-    found = stored(block_pairs(_in_cells(distinct, centres, least), group, BLOCK_ROWS)
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+    group = ["label", "length"]
+    found = stored(block_pairs(distinct.withColumn("length", F.size("v")), group, BLOCK_ROWS,
+                               8 * F.col("length"), BLOCK_BYTES)
                    .groupBy(*group, "low", "high")
-                   .applyInArrow(_compared(least), "a long, b long, links long"), "links")
+                   .applyInArrow(_compared(least, shared), "a long, b long, links long"), "links")
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("a", "b")).withColumnRenamed("node", "id")
     reached = (distinct.join(links, "id", "left").join(groups, "id", "left")

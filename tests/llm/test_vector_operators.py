@@ -79,3 +79,37 @@ def test_duplicate_vectors(plain, vectors, monkeypatch, cell_rows):
         assert found[i] == (linked[i].sum(), group[i], group[i] == i)
     assert all(found[i] == (0, i, True) for i in found if i >= 1000)
     assert duplicate_vectors(vectors.limit(0)).count() == 0
+
+
+def test_duplicate_vectors_in_several_blocks(spark, monkeypatch):
+    """Links within and between blocks count once, also where the product is cut into tiles."""
+    draw = np.random.default_rng(8)
+    near = np.repeat(draw.normal(size=(30, 8)), 10, axis=0) + 0.12 * draw.normal(size=(300, 8))
+    monkeypatch.setattr(vector_duplicates, "BLOCK_ROWS", 70)
+    monkeypatch.setattr(vector_duplicates, "CELL_ROWS", 60)
+    monkeypatch.setattr(vector_duplicates, "TILE", (8, 32))
+    unit = near / np.linalg.norm(near, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    np.fill_diagonal(linked, False)
+    group = local_components(len(near), *np.nonzero(linked))
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(near)], "vec_id long, embedding array<double>, label int")
+    found = {(r.vec_id, r.n_links, r.component_id) for r in duplicate_vectors(table).collect()}
+    assert found == {(i, linked[i].sum(), group[i]) for i in range(len(near))}
+
+
+def test_vectors_are_moved_once_for_each_block_of_their_label(spark, monkeypatch):
+    """However many cells a vector visits."""
+    moved = []
+    pairs = vector_duplicates.block_pairs
+
+    def counted(*args):
+        dealt = pairs(*args)
+        moved.append(dealt.count())
+        return dealt
+
+    monkeypatch.setattr(vector_duplicates, "block_pairs", counted)
+    monkeypatch.setattr(vector_duplicates, "CELL_ROWS", 50)
+    loose = np.random.default_rng(9).normal(size=(1500, 16))
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(loose)], "vec_id long, embedding array<double>, label int")
+    duplicate_vectors(table).count()
+    assert moved == [1500]
