@@ -60,10 +60,14 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_pause(rows: DataFrame, keys: list[str], start: str, end: str, name: str, minutes: int) -> DataFrame:
-    """Number each key's rows by stretch in ``name``; a pause of more than ``minutes`` starts the next."""
+    """Number each key's rows by stretch in ``name``; a pause of more than ``minutes`` starts the next.
+
+    Rows may overlap: a pause counts from the latest end so far.
+    """
     pause = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
     order = Window.partitionBy(*keys).orderBy(start)
-    new = F.coalesce(F.col(start) > F.lag(end).over(order) + pause, F.lit(True))
+    latest = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.coalesce(F.col(start) > latest + pause, F.lit(True))
     return rows.withColumn("new", new).withColumn(name, F.sum(F.col("new").cast("long")).over(
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("new")
 
@@ -88,18 +92,21 @@ def visit_parts(events: DataFrame, minutes: int = 30) -> DataFrame:
     """The stretches of visits that lie within one date: ``user_id, date, stretch, start_ts, end_ts``,
     the different ``carted`` items, whether anything was ``filled`` into the cart and ``bought``."""
     cart, flags = F.col("behavior") == "cart", [F.max(c).alias(c) for c in ("filled", "bought")]
-    seconds = events.groupBy("user_id", "date", "ts").agg(
-        F.collect_set(F.when(cart, F.col("item_id"))).alias("carted"),
+    # Events of one second are one row, and one more for each item that it put into the cart.
+    seconds = events.groupBy("user_id", "date", "ts", F.when(cart, F.col("item_id")).alias("item")).agg(
         F.coalesce(F.bool_or(cart), F.lit(False)).alias("filled"),
         F.coalesce(F.bool_or(F.col("behavior") == "buy"), F.lit(False)).alias("bought"))
     return (_by_pause(seconds, ["user_id", "date"], "ts", "ts", "stretch", minutes)
             .groupBy("user_id", "date", "stretch")
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
-                 F.array_distinct(F.flatten(F.collect_list("carted"))).alias("carted"), *flags))
+                 F.collect_set("item").alias("carted"), *flags))
 
 
 def abandoned_visits(parts: DataFrame, minutes: int = 30) -> DataFrame:
-    """Visits that filled a cart but bought nothing, from their parts, which may meet at midnight."""
+    """Visits that filled a cart but bought nothing, from their parts.
+
+    Parts may meet at midnight, and overlap if they come from different batches of events.
+    """
     items = F.size(F.array_distinct(F.flatten(F.collect_list("carted")))).cast("long")
     return (_by_pause(parts, ["user_id"], "start_ts", "end_ts", "session", minutes)
             .groupBy("user_id", "session")

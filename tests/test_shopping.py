@@ -124,3 +124,13 @@ def test_long_classifier_history(spark, small_dir):
     assert [r.step for r in rows] == [1, 2, 3]
     assert rows[0].loss == pytest.approx(rows[0].documents * 0.6931471805599453)
     assert all(r.cost == r.loss + r.penalty for r in rows)
+
+
+def test_parts_of_visits_may_overlap(spark):
+    # Made-up parts of one visit, as two batches of events give them; item b is carted in both.
+    parts = spark.sql("""SELECT 'u' AS user_id, minute_0 + make_dt_interval(0, 0, a) AS start_ts,
+        minute_0 + make_dt_interval(0, 0, b) AS end_ts, carted, size(carted) > 0 AS filled, false AS bought
+        FROM VALUES (0, 50, array('a', 'b')), (10, 10, array('b')), (75, 75, array()) AS t(a, b, carted),
+             (SELECT timestamp_ntz'2017-11-25 08:00:00' AS minute_0)""")
+    found = [((r.end_ts - r.start_ts).seconds, r.cart_items) for r in sh.abandoned_visits(parts).collect()]
+    assert found == [(75 * 60, 2)]
