@@ -1,26 +1,22 @@
 """The clickstream preparation and its daily and hourly reports as restartable streams.
 
 The raw log is read with Structured Streaming's file source (one or more files per
-micro-batch). Each micro-batch is handled in ``foreachBatch``:
-
-1. rows are filtered (positive epoch, inside the window) and de-duplicated within the
-   batch, then converted;
-2. rows already written by earlier batches are removed with a NULL-safe anti-join against
-   the prepared table, read only for the dates the batch touches (the table is partitioned
-   by ``date`` and ``batch_id``), so a copy arriving in a later batch, however late, is
-   still dropped;
-3. the remaining rows are written to the partitions ``batch_id = <this batch>`` with
-   dynamic partition overwrite, so a batch that is replayed after a failure rewrites exactly
-   its own rows;
-4. report tables (daily traffic, hourly behaviour, the parts of visits within a date) are recomputed for the touched dates
-   from the rows read in step 2 plus the batch's new rows (exactly what the table now holds
-   for those dates, so the table is read once per batch) and overwrite those date
-   partitions.
-
-The stream checkpoint records which files each batch read, so a stopped job resumes with
-the next unread file; together with steps 2 and 3 every row lands exactly once. Late rows
-are never dropped: no watermark discards them, and the only state is the prepared table
-itself, which lives in the shared folder and survives lost executors.
+micro-batch):
+
+1. rows are filtered (positive epoch, inside the window) and de-duplicated against everything
+   the stream has seen. The rows seen are the stream's state, kept in RocksDB and in the
+   checkpoint, so a batch looks up its own rows only and never reads earlier ones again. No
+   watermark ends the state: a copy is dropped and a late row kept, however late they arrive;
+2. each micro-batch's new rows are converted and written to the partitions
+   ``batch_id = <this batch>`` with dynamic partition overwrite, so a batch that is replayed
+   after a failure rewrites exactly its own rows;
+3. every report is first worked out over the batch's new rows alone and stored as that batch's
+   part (visitors per date, behaviours per hour, stretches of visits). Parts are much smaller
+   than the rows. The daily and hourly tables are then refreshed from the parts of the touched
+   dates.
+
+The stream checkpoint records which files each batch read and the state after it, so a stopped
+job resumes with the next unread file and every row lands exactly once.
 """
 
 from __future__ import annotations
@@ -31,8 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.functions.columns import behavior_counts, epoch_to_wall_clock
-from kestrel.operators.profile import distinct_rows
+from kestrel.functions.columns import BEHAVIORS, behavior_counts, epoch_to_wall_clock
 from kestrel.plans.clickstream import (
     PREPARED_COLUMNS,
     SHOP_TZ,
@@ -45,6 +40,13 @@ from kestrel.session import new_work_dir
 
 RAW_SCHEMA = "user_id bigint, item_id bigint, category_id bigint, behavior string, epoch bigint"
 KEY_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "epoch"]
+#: The rows seen are kept on disk, with a bounded part of them in memory; a batch stores its changes only.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 PREPARED_TABLE_SCHEMA = ("user_id string, item_id string, category_id string, behavior string, "
                          "ts timestamp_ntz, time string, epoch bigint, date date, batch_id bigint")
 
@@ -78,10 +80,15 @@ def read_prepared_table(spark: SparkSession, path: str) -> DataFrame:
     return _read_output(spark, path, PREPARED_TABLE_SCHEMA).select(*PREPARED_COLUMNS)
 
 
-def daily_traffic(events: DataFrame) -> DataFrame:
-    """pv events and distinct users per date."""
-    return events.groupBy("date").agg(F.count_if(F.col("behavior") == "pv").alias("page_views"),
-                                      F.count_distinct("user_id").alias("visitors"))
+def visitor_days(events: DataFrame) -> DataFrame:
+    """pv events per date and user."""
+    return events.groupBy("date", "user_id").agg(F.count_if(F.col("behavior") == "pv").alias("page_views"))
+
+
+def daily_traffic(days: DataFrame) -> DataFrame:
+    """pv events and distinct users per date, from the :func:`visitor_days` of any number of batches."""
+    return days.groupBy("date").agg(F.sum("page_views").alias("page_views"),
+                                    F.count_distinct("user_id").alias("visitors"))
 
 
 def hourly_behavior(events: DataFrame) -> DataFrame:
@@ -89,55 +96,52 @@ def hourly_behavior(events: DataFrame) -> DataFrame:
     return events.groupBy("date", F.hour("ts").cast("int").alias("hour")).agg(*behavior_counts())
 
 
-REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "daily_traffic": daily_traffic,
-    "hourly_behavior": hourly_behavior,
-    "visit_parts": visit_parts,
+def hourly_totals(parts: DataFrame) -> DataFrame:
+    """The :func:`hourly_behavior` of several batches, added up."""
+    return parts.groupBy("date", "hour").agg(*(F.sum(b).alias(b) for b in BEHAVIORS))
+
+
+#: Per report, what is worked out over a batch's new rows, and how such parts make up the report.
+#: Parts of visits are used as they are.
+REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame] | None]] = {
+    "daily_traffic": (visitor_days, daily_traffic),
+    "hourly_behavior": (hourly_behavior, hourly_totals),
+    "visit_parts": (visit_parts, None),
 }
 
 
-def make_batch_handler(prepared_path: str, reports: dict[str, str] | None = None,
-                       start: str = WINDOW_START, end: str = WINDOW_END, tz: str = SHOP_TZ):
-    """The ``foreachBatch`` function: append one micro-batch to the prepared table exactly
-    once and refresh the named report tables (``{report name: output path}``) for the dates
-    it touched."""
+def make_batch_handler(prepared_path: str, reports: dict[str, str] | None = None, tz: str = SHOP_TZ):
+    """The ``foreachBatch`` function: append one micro-batch of rows not seen before to the prepared
+    table exactly once and refresh the named report tables (``{report name: output path}``) for the
+    dates it touched."""
     reports = dict(reports or {})
 
+    def write(rows: DataFrame, path: str, *partitions: str) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partitions).parquet(path))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = _convert(distinct_rows(windowed_raw(batch, start, end, tz)), tz).persist()
-        earlier = None
-        try:
-            dates = [r["date"] for r in fresh.select("date").distinct().collect()]
-            if not dates:
-                return
-            new_rows = fresh
-            if _path_exists(spark, prepared_path):
-                earlier = (spark.read.schema(PREPARED_TABLE_SCHEMA).parquet(prepared_path)
-                           .where(F.col("date").isin(dates) & (F.col("batch_id") < batch_id)))
-                if reports:
-                    # Read once: the same rows feed the anti-join and the report refresh.
-                    earlier = earlier.persist()
-                keys = earlier.select(*KEY_COLUMNS)
-                same = [fresh[c].eqNullSafe(keys[c]) for c in KEY_COLUMNS]
-                cond = same[0]
-                for c in same[1:]:
-                    cond = cond & c
-                new_rows = fresh.join(keys, on=cond, how="left_anti")
-            stamped = new_rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("date", "batch_id").parquet(prepared_path))
-            if reports:
-                # The touched dates' rows up to this batch: the earlier rows plus this batch's
-                # new rows, which is what the table now holds for those dates.
-                upto = stamped if earlier is None else earlier.unionByName(stamped)
-                for name, out in reports.items():
-                    (REPORTS[name](upto).write.mode("overwrite")
-                     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(out))
-        finally:
-            fresh.unpersist()
-            if earlier is not None:
-                earlier.unpersist()
+        stamp = F.lit(batch_id).cast("bigint")
+        # The batch is read only here: reading it is what moves the stream's state on.
+        write(_convert(batch, tz).withColumn("batch_id", stamp), prepared_path, "date", "batch_id")
+        if not reports:
+            return
+        new_rows = (spark.read.schema(PREPARED_TABLE_SCHEMA).parquet(prepared_path)
+                    .where(F.col("batch_id") == batch_id))
+        dates = [r["date"] for r in new_rows.select("date").distinct().collect()]
+        if not dates:
+            return
+        for name, out in reports.items():
+            part, total = REPORTS[name]
+            parts = part(new_rows).withColumn("batch_id", stamp)
+            if total is None:
+                write(parts, out, "date", "batch_id")
+                continue
+            write(parts, f"{out}_parts", "date", "batch_id")
+            upto = (spark.read.schema(parts.schema).parquet(f"{out}_parts")
+                    .where(F.col("date").isin(dates) & (F.col("batch_id") <= batch_id)))
+            write(total(upto), out, "date")
 
     return handle
 
@@ -155,10 +159,22 @@ def start_prepare_stream(spark: SparkSession, source_dir: str, prepared_path: st
               .option("maxFilesPerTrigger", int(files_per_batch))
               .option("pathGlobFilter", file_glob)
               .parquet(source_dir))
-    writer = (source.writeStream.foreachBatch(make_batch_handler(prepared_path, reports, start, end, tz))
+    unseen = windowed_raw(source, start, end, tz).dropDuplicates(KEY_COLUMNS)
+    writer = (unseen.writeStream.foreachBatch(make_batch_handler(prepared_path, reports, tz))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    # A query keeps the settings it was started with; the session gets its own back.
+    before = {name: spark.conf.get(name, None) for name in STATE_CONF}
+    try:
+        for name, value in STATE_CONF.items():
+            spark.conf.set(name, value)
+        return writer.start()
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_available(spark: SparkSession, source_dir: str, work_dir: str, file_glob: str = "*.parquet",
@@ -217,4 +233,4 @@ def stream_abandoned_visits_job(spark: SparkSession, data_dir: str, work_dir: st
     path = _run_log(spark, data_dir, work_dir, "visit_parts")["visit_parts"]
     return abandoned_visits(_read_output(spark, path, (
         "user_id string, stretch bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, carted array<string>, "
-        "filled boolean, bought boolean, date date")))
+        "filled boolean, bought boolean, date date, batch_id bigint")))

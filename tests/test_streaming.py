@@ -4,6 +4,7 @@ stops and restarts, with copies of rows spread over different batches."""
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -53,3 +54,32 @@ def test_stream_with_restart_equals_batch(spark, small_dir):
     parts = spark.read.parquet(paths["visit_parts"])
     assert_same_rows(spark_rows(abandoned_visits(parts)),
                      duck_rows(duck_connection(small_dir), ABANDONED_VISITS_SQL))
+
+
+def _stream_rows(spark, staged, work, name, rows, reports=("daily_traffic", "visit_parts")):
+    """Put one more file of made-up events into the log and stream it."""
+    columns = zip(*rows)
+    pq.write_table(pa.table({c: pa.array(v, pa.string() if c == "behavior" else pa.int64())
+                             for c, v in zip(ck.RAW_COLUMNS, columns)}), f"{staged}/{name}.parquet")
+    return st.run_available(spark, staged, work, reports=reports)
+
+
+def test_a_batch_does_not_read_earlier_rows_again(spark):
+    staged, work = (tempfile.mkdtemp(prefix="kestrel-stream-") for _ in range(2))
+    start = 1511600000  # 2017-11-25 16:53:20 in the shop's zone
+    first = [(1, 10, 5, "pv", start), (1, 10, 5, "pv", start + 1500), (1, None, 5, "pv", start + 3000)]
+    paths = _stream_rows(spark, staged, work, "a", first)
+    # Deliberately corrupted for the test: whoever reads the first batch's rows again fails.
+    written = list(Path(paths["prepared"]).glob("date=*/batch_id=0/*.parquet"))
+    assert written
+    for file in written:
+        file.write_bytes(b"made up for the test")
+    # Copies of both earlier rows, one with a NULL, and two events of the same visit.
+    _stream_rows(spark, staged, work, "b", [
+        first[0], first[2], (1, 11, 5, "cart", start + 600), (1, 12, 5, "pv", start + 4500), (2, 10, 5, "pv", start)])
+    new = spark.read.parquet(*map(str, Path(paths["prepared"]).glob("date=*/batch_id=1")))
+    assert sorted((r.user_id, r.item_id) for r in new.collect()) == [("1", "11"), ("1", "12"), ("2", "10")]
+    daily = spark.read.parquet(paths["daily_traffic"]).select("page_views", "visitors").collect()
+    assert [tuple(r) for r in daily] == [(5, 2)]
+    visits = abandoned_visits(spark.read.parquet(paths["visit_parts"])).collect()
+    assert [(r.user_id, (r.end_ts - r.start_ts).seconds, r.cart_items) for r in visits] == [("1", 4500, 1)]
