@@ -83,3 +83,15 @@ def test_a_batch_does_not_read_earlier_rows_again(spark):
     assert [tuple(r) for r in daily] == [(5, 2)]
     visits = abandoned_visits(spark.read.parquet(paths["visit_parts"])).collect()
     assert [(r.user_id, (r.end_ts - r.start_ts).seconds, r.cart_items) for r in visits] == [("1", 4500, 1)]
+
+
+def test_hours_add_up_over_batches_without_the_earlier_rows(spark):
+    staged, work = (tempfile.mkdtemp(prefix="kestrel-stream-") for _ in range(2))
+    start = 1511600000  # 2017-11-25 16:53:20 in the shop's zone
+    first = [(1, 10, 5, "pv", start), (1, 10, 5, "buy", start + 1500)]
+    paths = _stream_rows(spark, staged, work, "a", first, ("hourly_behavior",))
+    for file in Path(paths["prepared"]).glob("date=*/batch_id=0/*.parquet"):
+        file.write_bytes(b"made up for the test")  # deliberately corrupted for the test
+    _stream_rows(spark, staged, work, "b", [*first, (2, 10, 5, "pv", start)], ("hourly_behavior",))
+    hourly = spark.read.parquet(paths["hourly_behavior"]).select("hour", "pv", "fav", "cart", "buy").collect()
+    assert sorted(map(tuple, hourly)) == [(16, 2, 0, 0, 0), (17, 0, 0, 0, 1)]
