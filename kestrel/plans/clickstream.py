@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType, TimestampNTZType, DateType
 
 from kestrel.functions.columns import (
+    BEHAVIORS,
     behavior_counts,
     epoch_to_wall_clock,
     wall_clock_to_epoch_bounds,
@@ -267,17 +268,18 @@ def category_conversion(events: DataFrame) -> DataFrame:
     """Per category: behaviour counts, distinct buyers, distinct items and view-to-buy
     conversion (buy / pv as a fraction, NULL without views).
 
-    The two distinct counts are computed from one (category, user, item) pre-aggregation
-    rather than two separate distinct aggregations."""
+    Behaviours are counted per item first, so no task holds a row for each user's items. Buyers come
+    from the purchases alone, which are few."""
     cat = events.where(F.col("category_id").isNotNull())
-    per_pair = cat.groupBy("category_id", "user_id", "item_id").agg(*behavior_counts())
-    return (per_pair.groupBy("category_id").agg(
-        F.sum("pv").cast("bigint").alias("pv"), F.sum("fav").cast("bigint").alias("fav"),
-        F.sum("cart").cast("bigint").alias("cart"), F.sum("buy").cast("bigint").alias("buy"),
-        F.count_distinct(F.when(F.col("buy") > 0, F.col("user_id"))).alias("buyers"),
-        F.count_distinct("item_id").alias("items"))
-        .withColumn("view_to_buy", F.try_divide(F.col("buy").cast("double"), F.col("pv")))
-        .orderBy(F.col("buy").desc(), F.col("category_id")))
+    per_item = cat.groupBy("category_id", "item_id").agg(*behavior_counts())
+    counts = per_item.groupBy("category_id").agg(
+        *(F.sum(b).alias(b) for b in BEHAVIORS), F.count("item_id").alias("items"))
+    buyers = (cat.where(F.col("behavior") == "buy").select("category_id", "user_id").distinct()
+              .groupBy("category_id").agg(F.count("user_id").alias("buyers")))
+    return (counts.join(buyers, "category_id", "left")
+            .select("category_id", *BEHAVIORS, F.coalesce("buyers", F.lit(0)).alias("buyers"), "items",
+                    F.try_divide(F.col("buy").cast("double"), F.col("pv")).alias("view_to_buy"))
+            .orderBy(F.col("buy").desc(), F.col("category_id")))
 
 
 def traffic_conversion_report(events: DataFrame) -> DataFrame:

@@ -125,3 +125,14 @@ def test_intent_model_gradient_vanishes(spark, small_dir):
     assert all(abs(g) <= 1e-4 * s for g, s in zip(grad, scale))
     test_rows = rows.where("split = 'test'").count()
     assert predictions.count() == test_rows
+
+
+def test_category_conversion_keeps_no_row_per_user_and_item(spark, capsys):
+    # Made-up events: category a has a NULL item and one buyer of two items, b was never viewed.
+    events = spark.createDataFrame([
+        ("u", "i", "a", "pv"), ("u", "i", "a", "buy"), ("u", "j", "a", "buy"), ("v", None, "a", "pv"), ("v", "k", "b", "cart"),
+        ("v", "k", None, "buy")], "user_id string, item_id string, category_id string, behavior string")
+    found = ck.category_conversion(events)
+    assert [tuple(r) for r in found.collect()] == [("a", 2, 0, 0, 2, 1, 2, 1.0), ("b", 0, 0, 1, 0, 0, 1, None)]
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out  # two distinct counts at once would double every row
