@@ -1,13 +1,18 @@
-"""Connected components of links that are too many for one machine, and stored steps."""
+"""Connected components of links that are too many for one machine, stored steps and a test for ids."""
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.session import new_work_dir
 
+#: Bits for each id of a quick test, and for all of them: 16 MB however many ids there are.
+BITS_PER_ID = 16
+MOST_BITS = 1 << 27
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back.
@@ -19,6 +24,33 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def probably_in(ids: DataFrame, column: str) -> Column:
+    """True where the long ``column`` holds one of ``ids``, and for a small share of other values.
+
+    A join that needs few rows of a large table can leave most others where they are. ``ids`` has one
+    column of the same type and is read twice.
+    """
+    bits = min(MOST_BITS, max(1 << 15, 1 << (BITS_PER_ID * ids.count()).bit_length()))
+
+    def bit(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(bits))
+
+    number = bit(ids.columns[0]) + 1  # such bitmaps count from 1
+    maps = (ids.groupBy(F.bitmap_bucket_number(number).alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")).collect())
+    held = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for row in maps:
+        held[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(held.ravel())
+
+    @F.pandas_udf("boolean")
+    def is_set(place: pd.Series) -> pd.Series:
+        place = place.to_numpy()
+        return pd.Series(shared.value[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1)
+
+    return is_set(bit(column))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node reaches: columns ``node`` and ``component``.
 

@@ -22,7 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.byte_text import documents_of, mixed, words
-from kestrel.llm.components import block_pairs, connected_components, local_components, stored
+from kestrel.llm.components import (
+    block_pairs,
+    connected_components,
+    local_components,
+    probably_in,
+    stored,
+)
 from kestrel.sources.tables import read_table
 
 #: Buckets in which the documents' shingles are counted to tell rare ones from frequent ones.
@@ -140,7 +146,7 @@ def _verified(texts: DataFrame, members: DataFrame, width: int, percent: int) ->
 
     ``members`` has ``id``, ``n_shingles`` and ``candidate``. Large groups are compared block by block,
     and each block returns as few links as connect what it found. Blocks are dealt out before the texts
-    are fetched, so that sets are moved once.
+    are fetched, so that sets are moved once. Texts that are in no candidate group mostly stay where they are.
     """
 
     def as_set(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +181,7 @@ def _verified(texts: DataFrame, members: DataFrame, width: int, percent: int) ->
 
     group = ["candidate", "low", "high"]
     dealt = block_pairs(members, ["candidate"], BLOCK_ROWS, 8 * F.col("n_shingles"), BLOCK_BYTES)
-    sets = (texts.join(dealt, "id").select("id", "text", *group)
+    sets = (texts.where(probably_in(members.select("id"), "id")).join(dealt, "id").select("id", "text", *group)
             .mapInArrow(as_set, "id long, candidate long, low long, high long, shingles binary"))
     return sets.groupBy(group).applyInArrow(compared, "a long, b long")
 
@@ -201,8 +207,8 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80,
     which = ["n_shingles", "set_a", "set_b"]
     distinct = signed.where("n_shingles > 0").groupBy(which).agg(F.min("id").alias("id"))
     near = connected_components(_candidates(texts, frequency, width, percent))
-    members = (distinct.join(near, F.col("set_a") == F.col("node"))
-               .select("id", "n_shingles", F.col("component").alias("candidate")))
+    members = stored(distinct.join(near, F.col("set_a") == F.col("node"))
+                     .select("id", "n_shingles", F.col("component").alias("candidate")), "members")
     links = _verified(texts, members, width, percent)
     found = connected_components(links)
     groups = (distinct.join(found, F.col("id") == F.col("node"), "left")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm import chat_format, suffix_tree_lm
 from kestrel.llm.byte_text import BLOCK, words
-from kestrel.llm.components import connected_components
+from kestrel.llm.components import connected_components, probably_in
 from kestrel.llm.language_id import identify_languages, train_network
 from kestrel.llm.piece_encoding import PieceCodec, decode, encode, round_trip_digests
 from kestrel.llm.repeated_passages import first_owners, without_repeats
@@ -141,6 +141,14 @@ def test_components_of_a_long_chain(spark):
     assert found == {**dict.fromkeys(range(300), 0), 900: 900, 901: 900}
 
 
+@pytest.mark.parametrize("count", [0, 1, 5000])
+def test_quick_test_for_ids_misses_none(spark, count):
+    ids = spark.range(count).select((F.col("id") * 37 - 900).alias("id"))
+    found = {row.id for row in spark.range(-900, 190_000).where(probably_in(ids, "id")).collect()}
+    known = {row.id for row in ids.collect()}
+    assert known <= found and len(found - known) < 20_000
+
+
 def test_suffix_arrays_find_the_first_owner_of_every_string():
     draw = random.Random(1)
     for _ in range(100):
