@@ -41,11 +41,13 @@ from kestrel.session import new_work_dir
 RAW_SCHEMA = "user_id bigint, item_id bigint, category_id bigint, behavior string, epoch bigint"
 KEY_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "epoch"]
 #: The rows seen are kept on disk, with a bounded part of them in memory; a batch stores its changes only.
+#: Counting the rows seen would look each new one up once more.
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 PREPARED_TABLE_SCHEMA = ("user_id string, item_id string, category_id string, behavior string, "
                          "ts timestamp_ntz, time string, epoch bigint, date date, batch_id bigint")

@@ -56,6 +56,15 @@ def test_stream_with_restart_equals_batch(spark, small_dir):
                      duck_rows(duck_connection(small_dir), ABANDONED_VISITS_SQL))
 
 
+def test_stream_does_not_count_the_rows_it_has_seen(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="kestrel-stream-work-")
+    pq.write_table(_split_log(spark, small_dir, 1)[0], f"{work}/part.parquet")
+    query = st.start_prepare_stream(spark, work, f"{work}/prepared", f"{work}/checkpoint")
+    query.awaitTermination()
+    seen = [p["stateOperators"][0] for p in query.recentProgress if p["stateOperators"]]
+    assert sum(s["numRowsUpdated"] for s in seen) > 0 and all(s["numRowsTotal"] <= 0 for s in seen)
+
+
 def _stream_rows(spark, staged, work, name, rows, reports=("daily_traffic", "visit_parts")):
     """Put one more file of made-up events into the log and stream it."""
     columns = zip(*rows)
