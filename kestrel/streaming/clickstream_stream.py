@@ -87,8 +87,13 @@ def visitor_days(events: DataFrame) -> DataFrame:
     return events.groupBy("date", "user_id").agg(F.count_if(F.col("behavior") == "pv").alias("page_views"))
 
 
-def daily_traffic(days: DataFrame) -> DataFrame:
-    """pv events and distinct users per date, from the :func:`visitor_days` of any number of batches."""
+def daily_traffic(events: DataFrame) -> DataFrame:
+    """pv events and distinct users per date."""
+    return daily_totals(visitor_days(events))
+
+
+def daily_totals(days: DataFrame) -> DataFrame:
+    """The :func:`daily_traffic` from the :func:`visitor_days` of any number of batches."""
     return days.groupBy("date").agg(F.sum("page_views").alias("page_views"),
                                     F.count_distinct("user_id").alias("visitors"))
 
@@ -106,7 +111,7 @@ def hourly_totals(parts: DataFrame) -> DataFrame:
 #: Per report, what is worked out over a batch's new rows, and how such parts make up the report.
 #: Parts of visits are used as they are.
 REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame] | None]] = {
-    "daily_traffic": (visitor_days, daily_traffic),
+    "daily_traffic": (visitor_days, daily_totals),
     "hourly_behavior": (hourly_behavior, hourly_totals),
     "visit_parts": (visit_parts, None),
 }
