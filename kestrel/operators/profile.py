@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows of a table that one task looks through for copies.
+ROWS_PER_TASK = 1_000_000
+
 
 def _one_row_per_column(wide: DataFrame, columns: list[str], fields: list[str]) -> DataFrame:
     """Turn one aggregated row with ``<field>__<column>`` names into one row per column."""
@@ -62,12 +65,23 @@ def profile_describe(df: DataFrame, columns: list[str]) -> DataFrame:
     return _one_row_per_column(wide, columns, ["count", "mean", "stddev", "min", "max"])
 
 
+def tasks_for(df: DataFrame) -> int | None:
+    """How many tasks should share the rows of a large table, so that each holds ``ROWS_PER_TASK`` at
+    most however large it is. None if the session's number of shuffle partitions is enough."""
+    tasks = 0 if df.isStreaming else -(-df.count() // ROWS_PER_TASK)
+    return tasks if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows with exact duplicates removed (NULLs compare equal), optionally over a
     projection. The shuffle is on all chosen columns, so no single hot value of one column
-    concentrates the work, and copies are merged map-side before the shuffle."""
+    concentrates the work. Copies are merged map-side before the shuffle; only a table whose rows
+    would fill the memory of a task is first dealt out to more tasks."""
     if columns:
         df = df.select(*columns)
+    tasks = tasks_for(df)
+    if tasks:
+        df = df.repartition(tasks, *[F.col(f"`{c}`") for c in df.columns])
     return df.distinct()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import BEHAVIORS, behavior_counts
-from kestrel.operators.profile import distinct_rows
+from kestrel.operators.profile import distinct_rows, tasks_for
 from kestrel.operators.ranking import global_dense_rank, global_ntile
 from kestrel.plans.clickstream import (
     AS_OF,
@@ -72,18 +72,22 @@ def _by_pause(rows: DataFrame, keys: list[str], start: str, end: str, name: str,
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("new")
 
 
-def sessions(events: DataFrame, minutes: int = 30) -> DataFrame:
+def sessions(events: DataFrame, minutes: int = 30, tasks: int | None = None) -> DataFrame:
     """Visits of each user; a pause of more than ``minutes`` starts the next one.
 
     Events of one second are first counted together, wherever they are, and then joined to stretches
     within a day: a very busy user has at most 86,400 rows in a task. Only stretches are ordered per user.
+    Each step is shared by ``tasks`` tasks, or as many as the session sets.
     """
-    seconds = events.groupBy("user_id", "date", "ts").agg(F.count(F.lit(1)).alias("events"), *behavior_counts())
+    def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.repartition(tasks, *keys) if tasks else rows
+
+    seconds = dealt(events, "user_id", "date", "ts").groupBy("user_id", "date", "ts").agg(F.count(F.lit(1)).alias("events"), *behavior_counts())
     counts = [F.sum(c).alias(c) for c in ("events", *BEHAVIORS)]
-    stretches = (_by_pause(seconds, ["user_id", "date"], "ts", "ts", "stretch", minutes)
+    stretches = (_by_pause(dealt(seconds, "user_id", "date"), ["user_id", "date"], "ts", "ts", "stretch", minutes)
                  .groupBy("user_id", "date", "stretch")
                  .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), *counts))
-    return (_by_pause(stretches, ["user_id"], "start_ts", "end_ts", "session", minutes)
+    return (_by_pause(dealt(stretches, "user_id"), ["user_id"], "start_ts", "end_ts", "session", minutes)
             .groupBy("user_id", "session")
             .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), *counts))
 
@@ -173,7 +177,7 @@ def rfm_score(events: DataFrame, order_values: DataFrame, as_of: str = AS_OF, ti
 
 def sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shopper's visits, with a pause of more than 30 minutes between them."""
-    return sessions(_events(spark, data_dir))
+    return sessions(_events(spark, data_dir), tasks=tasks_for(read_behavior_log(spark, data_dir)))
 
 
 def retention_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from decimal import Decimal, InvalidOperation
 
 import pytest
 
+from kestrel.operators import profile
 from kestrel.plans import clickstream as ck
 from kestrel.plans import corpus as cp
 from kestrel.plans import shopping as sh
@@ -44,6 +45,17 @@ def test_sessions(events, by_user):
     assert found == expected
 
 
+def test_more_tasks_share_a_larger_log(spark, small_dir, events, monkeypatch):
+    log = ck.read_behavior_log(spark, small_dir)
+    monkeypatch.setattr(profile, "ROWS_PER_TASK", log.count() // 9)
+    distinct = profile.distinct_rows(log)
+    assert distinct.rdd.getNumPartitions() >= 9
+    assert sorted(map(repr, distinct.collect())) == sorted(map(repr, log.distinct().collect()))
+    visits = sh.sessions_job(spark, small_dir)
+    assert visits.rdd.getNumPartitions() >= 9
+    assert set(visits.collect()) == set(sh.sessions(events).collect())
+
+
 def test_retention(events, by_user):
     days = {user: {r.date for r in rows} for user, rows in by_user.items()}
     rows = sh.retention(events).collect()
