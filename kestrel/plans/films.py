@@ -2,8 +2,8 @@
 
 Scale notes: the catalogue has a fixed size however many ratings there are, so per-film numbers may be
 sent to every task, and there are at most as many film pairs as the catalogue allows. Ratings grow
-without bound: a rater with very many is split over tasks, and products are summed up within each task
-before they are shuffled. Bounds on the similarity by the films' numbers of raters were measured and
+without bound: films are dealt out in pairs of blocks, so that one task finishes the sums of its film
+pairs and passes on only the strongest; ratings are moved, not sums. Bounds on the similarity by the films' numbers of raters were measured and
 rule out only one common rating in twenty-five, so every pair with a common rater is worked out.
 """
 
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ from kestrel.operators.ranking import numbered, top_k_per_group
 from kestrel.session import shared_root
 from kestrel.sources.tables import read_table
 
-#: A rater's ratings that one task pairs with all the rater's others.
-RATINGS_PER_SPLIT = 512
+#: Films in a block, and so the most ratings of a rater that are paired with as many others at a time.
+RATINGS_PER_SPLIT = 1024
 #: Settings of the factor model: factors, passes, and how strongly factors and offsets are held back.
 FACTORS = 8
 PASSES = 8
@@ -57,6 +58,58 @@ def latest_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
             .join(known, "movie_id", "left_semi"))
 
 
+def _of_two_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, bool]]:
+    """Ratings of whole raters for one pair of blocks, and whether they are the last of this pair."""
+    held = np.zeros((0, 8), np.int64)
+    for batch in batches:
+        held = np.concatenate([held, np.column_stack([c.to_numpy() for c in batch.columns])])
+        starts = np.flatnonzero((held[1:, :3] != held[:-1, :3]).any(axis=1)) + 1
+        if len(starts):
+            done, held = held[:starts[-1]], held[starts[-1]:]
+            ends = np.flatnonzero((done[1:, :2] != done[:-1, :2]).any(axis=1)) + 1
+            *ended, rest = np.split(done, ends)
+            yield from ((part, True) for part in ended)
+            yield rest, bool((rest[-1, :2] != held[0, :2]).any())
+    if len(held):
+        yield held, True
+
+
+def _strongest_pairs(batches: Iterator[pa.RecordBatch], size: int, k: int) -> Iterator[pa.RecordBatch]:
+    """For every film of two blocks, those of the other that can be among its ``k`` most similar.
+
+    Sums are whole numbers. Films that rounding can't tell from the last of the ``k`` are kept too.
+    """
+    common, dot = np.zeros((2, size * size))
+    ids, norms = np.zeros((2, 2, size), np.int64)
+    for rows, last in _of_two_blocks(batches):
+        low, high = rows[0, :2]
+        sides = [rows[rows[:, 3] == block] for block in (low, high)]
+        for side, (_, _, _, _, place, _, film, norm) in enumerate(part.T for part in sides):
+            ids[side, place], norms[side, place] = film, norm
+        one, other = sides
+        first, end = (np.searchsorted(other[:, 2], one[:, 2], way) for way in ("left", "right"))
+        met = end - first
+        left = np.repeat(np.arange(len(one)), met)
+        right = np.arange(len(left)) + np.repeat(first - np.cumsum(met) + met, met)
+        pair = one[left, 4] * size + other[right, 4]
+        common += np.bincount(pair, minlength=size * size)
+        dot += np.bincount(pair, one[left, 5] * other[right, 5], size * size)
+        if not last:
+            continue
+        for side in range(1 + (low < high)):
+            raters, sums = (x.reshape(size, size).T if side else x.reshape(size, size) for x in (common, dot))
+            strength = np.where(raters > 0, sums**2 / np.maximum(norms[1 - side], 1), -1.0)
+            if low == high:
+                np.fill_diagonal(strength, -1.0)
+            least = np.partition(strength, -k, axis=1)[:, -k] if k < size else np.zeros(size)
+            film, similar = np.nonzero((strength >= 0) & (strength >= least[:, None] * (1 - 1e-9)))
+            columns = [ids[side, film], ids[1 - side, similar], raters[film, similar].astype(np.int64),
+                       sums[film, similar].astype(np.int64), norms[side, film], norms[1 - side, similar]]
+            yield pa.record_batch([pa.array(c) for c in columns],
+                                  names=["movie_id", "similar_id", "common_raters", "dot", "norm", "similar_norm"])
+        common[:], dot[:], ids[:], norms[:] = 0, 0, 0, 0
+
+
 def similar_films(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """Per film, the ``k`` films whose ratings point most nearly the same way (cosine).
 
@@ -66,21 +119,20 @@ def similar_films(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFra
     shared_root(ratings.sparkSession)
     rated = (latest_ratings(ratings, movies)
              .select("user_id", "movie_id", F.round(2 * F.col("rating")).cast("long").alias("r")).checkpoint())
-    norms = rated.groupBy("movie_id").agg(F.sum(F.col("r") * F.col("r")).alias("norm"))
-    splits = rated.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / RATINGS_PER_SPLIT).alias("splits"))
-    dealt = rated.join(splits, "user_id")
-    one = dealt.withColumn("split", F.pmod(F.xxhash64("movie_id"), F.col("splits"))).drop("splits")
-    other = dealt.select("user_id", F.col("movie_id").alias("similar_id"), F.col("r").alias("s"),
-                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("splits") - 1)).alias("split"))
-    pairs = (one.join(other, ["user_id", "split"]).where("movie_id < similar_id")
-             .groupBy("movie_id", "similar_id")
-             .agg(F.count(F.lit(1)).alias("common_raters"), F.sum(F.col("r") * F.col("s")).alias("dot")))
-    both_ways = F.explode(F.array(F.struct("movie_id", "similar_id"), F.struct(
-        F.col("similar_id").alias("movie_id"), F.col("movie_id").alias("similar_id"))))
-    pairs = (pairs.select(both_ways.alias("pair"), "common_raters", "dot")
-             .select("pair.*", "common_raters", "dot")
-             .join(norms, "movie_id")
-             .join(norms.select(F.col("movie_id").alias("similar_id"), F.col("norm").alias("similar_norm")), "similar_id"))
+    films, count = numbered(rated.groupBy("movie_id").agg(F.sum(F.col("r") * F.col("r")).alias("norm")), ["movie_id"], "number")
+    size, number = RATINGS_PER_SPLIT, F.col("number") - 1
+    rated = rated.join(films, "movie_id").select(
+        "user_id", "movie_id", "r", "norm", F.floor(number / size).alias("own"), (number % size).alias("place"))
+    # A film meets those of another block only for raters who rated some of these.
+    others = rated.groupBy("user_id").agg(F.collect_set("own").alias("others"))
+    dealt = rated.join(others, "user_id").withColumn("other", F.explode("others")).select(
+        F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "user_id", "own", "place", "r",
+        "movie_id", "norm")
+    blocks = -(-count // size)
+    pairs = (dealt.repartition(max(1, blocks * (blocks + 1) // 2), "low", "high")
+             .sortWithinPartitions("low", "high", "user_id").mapInArrow(
+                 lambda batches: _strongest_pairs(batches, size, k),
+                 "movie_id long, similar_id long, common_raters long, dot long, norm long, similar_norm long"))
     # For one film, dot^2 / similar_norm orders like the cosine; as decimals it keeps ties exact.
     dot = F.col("dot").cast("decimal(10,0)")
     best = top_k_per_group(pairs.withColumn("strength", dot * dot / F.col("similar_norm").cast("decimal(16,0)")),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -26,6 +28,26 @@ def test_similar_films_order_ties_exactly(spark, catalogue, monkeypatch):
     assert max(rank for _, rank in found) == 4 and all(movie not in (5, 99) for movie, _ in found)
 
 
+def test_similar_films_shuffle_no_sums(spark, catalogue, monkeypatch):
+    """With several blocks of films and several portions of made-up ratings, against one plain product."""
+    monkeypatch.setattr(films, "RATINGS_PER_SPLIT", 16)
+    draw = np.random.default_rng(8)
+    stars = draw.integers(1, 11, (400, 40)) * (draw.random((400, 40)) < 0.8)
+    table = spark.createDataFrame([(int(u), int(m), float(stars[u, m]) / 2, 1) for u, m in np.argwhere(stars)],
+                                  "user_id long, movie_id long, rating double, rated_at long")
+    found = films.similar_films(table, catalogue, 3)
+    cosine = stars.T @ stars / np.sqrt(np.outer((stars**2).sum(axis=0), (stars**2).sum(axis=0)))
+    np.fill_diagonal(cosine, 0)
+    rows = {(r.movie_id, r["rank"]): r for r in found.collect()}
+    assert len(rows) == 3 * 40
+    for (film, rank), row in rows.items():
+        assert row.similar_id == np.argsort(-cosine[film])[rank - 1]
+        assert row.common_raters == (stars[:, film] * stars[:, row.similar_id] > 0).sum()
+        assert row.similarity == pytest.approx(cosine[film, row.similar_id])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*similar_id", plan)
+
+
 @pytest.fixture(scope="module")
 def tastes(spark):
     """Two groups of made-up raters who like opposite halves of the catalogue."""
